@@ -1,0 +1,5 @@
+"""Streaming counterparts of the reports.
+
+The reports read complete tables; see :mod:`cityscope.streaming.arrivals` for
+keeping the typed crime table current as new count records arrive.
+"""
