@@ -1,5 +1,7 @@
 """Streaming counterparts of the reports.
 
-The reports read complete tables; see :mod:`cityscope.streaming.arrivals` for
-keeping the typed crime table current as new count records arrive.
+The reports answer questions over complete tables, chosen by year range, so
+they run as batch jobs; none of them keeps state between runs. New count
+records are brought in by re-running the ingest job, whose year partitioning
+lets the reports prune to the years they ask about.
 """
