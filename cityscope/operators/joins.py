@@ -26,8 +26,20 @@ def locate_population(population: DataFrame, coordinates: DataFrame, key: str =
 
 def attach_coordinates(ranked: DataFrame, coordinates: DataFrame, key: str = KEY) -> DataFrame:
     """Look up the location of already ranked rows; rows without one vanish
-    and are not replaced."""
-    return inner_on_key(ranked, coordinates.select(key, "latitude", "longitude"), key)
+    and are not replaced.
+
+    The location side is cut to non-NULL names and matched with a NULL-safe
+    equality, which gives the same pairs as a plain equi-join. Written this
+    way the optimizer infers no ``IS NOT NULL`` filter on the ranked side, so
+    the ranked side's aggregation stays identical to the one its top-N cut
+    value was computed from, and the two share one shuffle instead of reading
+    the fact table twice.
+    """
+    located = coordinates.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_loc_key"), "latitude", "longitude"
+    )
+    joined = ranked.join(located, ranked[key].eqNullSafe(located["_loc_key"]), "inner")
+    return joined.drop("_loc_key")
 
 
 def attach_population(totals: DataFrame, population: DataFrame, key: str = KEY) -> DataFrame:

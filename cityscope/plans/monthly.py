@@ -98,9 +98,11 @@ def monthly_profile_all_types(
 ) -> DataFrame:
     """The filled record profile of every non-NULL crime type in one pass.
 
-    The per-(type, month) counts are computed once; each type then gets its
-    twelve placeholder months from a generator (``explode``), not from a
-    cross product, and a second small aggregation merges them.
+    Records are counted per (type, month); a second aggregation gathers each
+    type's observed months -- a short list, one entry per distinct month value
+    -- and array functions add a zero entry for each calendar month the type
+    lacks before the list is exploded back into rows. One scan, no join and
+    no cross product.
     """
     rows = filter_year_range(incidents, start_year, end_year).where(
         F.col("crime_type").isNotNull()
@@ -108,20 +110,23 @@ def monthly_profile_all_types(
     counted = rows.groupBy("crime_type", "month").agg(
         F.count("incidents_count").alias("i_c")
     )
-    fillers = (
-        counted.select("crime_type")
-        .distinct()
-        .select(
-            "crime_type",
-            F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"),
-            F.lit(0).cast("long").alias("i_c"),
-        )
+
+    def entry(month, count):
+        return F.struct(month.alias("month"), count.alias("i_c"))
+
+    per_type = counted.groupBy("crime_type").agg(
+        F.collect_list(entry(F.col("month"), F.col("i_c"))).alias("seen")
     )
-    return (
-        counted.unionByName(fillers)
-        .groupBy("crime_type", "month")
-        .agg(F.sum("i_c").alias("i_c"))
+    gaps = F.transform(
+        F.filter(
+            F.sequence(F.lit(1), F.lit(12)),
+            lambda m: ~F.exists("seen", lambda s: s["month"].eqNullSafe(m)),
+        ),
+        lambda m: entry(m, F.lit(0).cast("long")),
     )
+    return per_type.select(
+        "crime_type", F.explode(F.concat("seen", gaps)).alias("_e")
+    ).select("crime_type", F.col("_e.month").alias("month"), F.col("_e.i_c").alias("i_c"))
 
 
 _MATCHING = """
