@@ -2,8 +2,8 @@
 report as a lazy DataFrame.
 
 Every job takes the Spark session and the folder holding the tables
-(``crime_incidents``, ``population``, ``coordinates``, stored as
-``<name>.parquet``), plus the report's parameters with the defaults below.
+(``crime_incidents``, ``population``, ``coordinates``, either raw as
+``<name>.parquet`` or as ingested typed tables ``<name>/``), plus the report's parameters with the defaults below.
 Report sizes and year ranges are checked before any table is read. The ingest
 jobs write typed tables and return them as stored.
 """
@@ -33,20 +33,26 @@ N = 10
 MAP_LIMIT = 5
 
 
-def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
-    return f"{root.rstrip('/')}/{name}{suffix}"
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``: the raw ``<name>.parquet``
+    file or folder if present, otherwise the ingested table ``<name>/``."""
+    raw = f"{root.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(raw)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return raw if fs.exists(path) else f"{root.rstrip('/')}/{name}"
 
 
 def read_incidents(spark: SparkSession, root: str) -> DataFrame:
-    return scan_table(spark, table_path(root, "crime_incidents"), TABLE_SCHEMAS["crime_incidents"])
+    return scan_table(spark, table_path(spark, root, "crime_incidents"), TABLE_SCHEMAS["crime_incidents"])
 
 
 def read_population(spark: SparkSession, root: str) -> DataFrame:
-    return scan_table(spark, table_path(root, "population"), TABLE_SCHEMAS["population"])
+    return scan_table(spark, table_path(spark, root, "population"), TABLE_SCHEMAS["population"])
 
 
 def read_coordinates(spark: SparkSession, root: str) -> DataFrame:
-    return scan_table(spark, table_path(root, "coordinates"), TABLE_SCHEMAS["coordinates"])
+    return scan_table(spark, table_path(spark, root, "coordinates"), TABLE_SCHEMAS["coordinates"])
 
 
 def _years(start_year: int, end_year: int) -> None:
@@ -58,7 +64,7 @@ def _years(start_year: int, end_year: int) -> None:
 
 def _ingest(spark: SparkSession, root: str, name: str, target: str | None) -> DataFrame:
     target = target or f"{shared_folder(spark)}/cityscope/tables/{name}"
-    return ingest_table(spark, name, table_path(root, name), target)
+    return ingest_table(spark, name, f"{root.rstrip('/')}/{name}.parquet", target)
 
 
 def ingest_crime_incidents(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

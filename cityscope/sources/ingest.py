@@ -23,12 +23,34 @@ from cityscope.sources.tables import conform, scan_table
 # Partition columns of the stored tables.
 PARTITIONING = {"crime_incidents": ["year"], "population": [], "coordinates": []}
 
+# Order of the rows inside each written file. The writer sorts each task's
+# rows by the partition column anyway; extending that sort groups equal crime
+# types (and names) into the same Parquet row groups, so the reports'
+# ``crime_type = ...`` predicates skip row groups by their min/max statistics.
+# It is a sort within each task -- no shuffle.
+FILE_ORDER = {
+    "crime_incidents": ["year", "crime_type", "neighbourhood_name"],
+    "population": [],
+    "coordinates": [],
+}
+
 
 def store_table(
-    df: DataFrame, target: str, schema: T.StructType, partition_by: list[str] | None = None
+    df: DataFrame,
+    target: str,
+    schema: T.StructType,
+    partition_by: list[str] | None = None,
+    order_by: list[str] | None = None,
 ) -> DataFrame:
     """Write ``df`` (already conformed to ``schema``) to ``target``, replacing
-    any earlier copy, and return the stored table read back."""
+    any earlier copy, and return the stored table read back.
+
+    Each task writes its own rows: there is no shuffle before the write, so a
+    task whose split holds one month of records writes one file per year it
+    meets.
+    """
+    if order_by:
+        df = df.sortWithinPartitions(*order_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -49,10 +71,12 @@ def ingest_table(
     """Ingest input table ``name`` from ``source`` into ``target``."""
     schema = TABLE_SCHEMAS[name]
     df = scan_table(spark, source, schema, format=format)
-    return store_table(df, target, schema, PARTITIONING[name])
+    return store_table(df, target, schema, PARTITIONING[name], FILE_ORDER[name])
 
 
 def ingest_frame(df: DataFrame, name: str, target: str) -> DataFrame:
     """Ingest an already loaded frame of input table ``name`` into ``target``."""
     schema = TABLE_SCHEMAS[name]
-    return store_table(conform(df, schema, source=name), target, schema, PARTITIONING[name])
+    return store_table(
+        conform(df, schema, source=name), target, schema, PARTITIONING[name], FILE_ORDER[name]
+    )

@@ -148,3 +148,24 @@ def test_sqlite_value_of_wrong_type_fails(spark, scratch):
     con.close()
     with pytest.raises(Exception, match="cannot read|could not convert"):
         read_database_table(spark, db, "coordinates").collect()
+
+
+def test_reports_read_stored_tables_with_partition_pruning(spark, scratch, data_dir):
+    import contextlib
+    import io
+
+    from cityscope import jobs
+
+    raw = os.path.join(data_dir, "sf0.001")
+    stored = f"{scratch}/stored"
+    jobs.ingest_crime_incidents(spark, raw, f"{stored}/crime_incidents")
+    jobs.ingest_population(spark, raw, f"{stored}/population")
+    jobs.ingest_coordinates(spark, raw, f"{stored}/coordinates")
+    for name in ("crime_hotspots", "crime_rate_ranking", "monthly_profile", "population_extremes"):
+        a = rows_of(getattr(jobs, name)(spark, raw))
+        b = rows_of(getattr(jobs, name)(spark, stored))
+        assert a == b, name
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.crime_hotspots(spark, stored).explain("formatted")
+    assert "PartitionFilters: [isnotnull(year" in out.getvalue()
