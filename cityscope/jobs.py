@@ -29,7 +29,7 @@ START_YEAR = 2012
 END_YEAR = 2018
 CRIME_TYPE = "Assault"
 N = 10
-# The original maps drew at most this many hotspot and crime-rate markers.
+# Legacy map layers drew at most this many hotspot and crime-rate markers.
 MAP_LIMIT = 5
 
 
@@ -121,7 +121,7 @@ def monthly_profile_legacy_label(
     crime_type: str = CRIME_TYPE,
 ) -> DataFrame:
     """The record profile with filled months labelled ``Homicide``, as the
-    original chart labelled them."""
+    legacy chart labelled them."""
     _years(start_year, end_year)
     return monthly_plans.monthly_profile(
         read_incidents(spark, root), start_year, end_year, crime_type, fill_label="Homicide"

@@ -3,7 +3,7 @@
 A marker row carries a position, a popup label, a circle radius, stroke and
 fill colours and the map view (centre and zoom) it belongs to, so any map
 client can draw it. Without a ``limit`` every report row gets a marker; with
-one, only the first ``limit`` rows in the report's order do, as the original
+one, only the first ``limit`` rows in the report's order do, as the legacy
 maps showed.
 """
 

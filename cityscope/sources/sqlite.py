@@ -1,6 +1,6 @@
 """Parallel reader for tables in a SQLite database file.
 
-The original application keeps its three tables in one SQLite file. This
+Legacy deployments keep the three tables in one SQLite database file. This
 Python data source (format ``"sqlite"``) reads such a table on the executors:
 the driver only asks SQLite for the table's rowid bounds and splits them into
 ranges; every task then opens the file read-only and reads its own range.

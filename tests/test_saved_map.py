@@ -1,4 +1,4 @@
-"""The population map saved by the original application: ten markers, five
+"""A saved legacy population map: ten markers, five
 per side, whose sides, positions, totals and radii the report must reproduce."""
 
 from cityscope.plans import markers, population
