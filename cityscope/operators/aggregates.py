@@ -13,23 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_by(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
-    """Number of non-NULL ``col`` values per group."""
-    return df.groupBy(*keys).agg(F.count(col).alias(alias))
-
-
 def sum_by(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
     """Sum of non-NULL ``col`` per group; NULL when a group has only NULLs."""
     return df.groupBy(*keys).agg(F.sum(col).alias(alias))
 
 
-def sum_by_category(
-    df: DataFrame, key: str, category: str, col: str, alias: str
-) -> DataFrame:
-    """Sum of ``col`` per key and category."""
-    return sum_by(df, [key, category], col, alias)
-
-
 def one_per_key(df: DataFrame, key: str, col: str, alias: str) -> DataFrame:
     """One value per key: the largest ``col`` among the key's rows."""
     return df.groupBy(key).agg(F.max(col).alias(alias))
@@ -54,21 +42,25 @@ def first_by_order(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[tuple[str, bool]],
-    values: Sequence[str],
+    values: Sequence[tuple[str, str]],
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per group of ``keys``, the ``values`` of the row that sorts first.
-
-    ``order`` lists ``(column, descending)`` pairs, each with NULLs last; a
-    descending column must be numeric. The pick is one ``min`` over a struct,
-    so it is an ordinary partial/final aggregate -- no window sort, and a
-    large group never has to sit in one task.
+    """Per group of ``keys``, the values of the row that sorts first.
+
+    ``order`` lists ``(column, descending)`` pairs, each with NULLs last (a
+    descending column must be numeric); ``values`` lists ``(column, alias)``
+    pairs taken from the first row; ``also`` are further aggregate columns
+    computed in the same pass. The pick is one ``min`` over a struct, so it is
+    an ordinary partial/final aggregate: no window, and a large group never has
+    to sit whole in one task. Ties in ``order`` go to the smallest ``values``.
     """
     fields: list[Column] = []
     for i, (col, descending) in enumerate(order):
         null_flag, value = sort_key(col, descending)
         fields += [null_flag.alias(f"_n{i}"), value.alias(f"_v{i}")]
-    fields += [F.col(v).alias(f"_x{j}") for j, v in enumerate(values)]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
+    fields += [F.col(col).alias(f"_x{j}") for j, (col, _) in enumerate(values)]
+    best = df.groupBy(*keys).agg(*also, F.min(F.struct(*fields)).alias("_best"))
+    kept = [c for c in best.columns if c != "_best"]
     return best.select(
-        *keys, *[F.col(f"_best._x{j}").alias(v) for j, v in enumerate(values)]
+        *kept, *[F.col(f"_best._x{j}").alias(alias) for j, (_, alias) in enumerate(values)]
     )

@@ -33,10 +33,6 @@ def ordering(col: str, descending: bool) -> Column:
     return F.desc_nulls_last(col) if descending else F.asc_nulls_last(col)
 
 
-def sort_rows(df: DataFrame, *order: Column) -> DataFrame:
-    return df.orderBy(*order)
-
-
 def nth_value(df: DataFrame, by: str, n: int, descending: bool = True) -> Column:
     """Scalar subquery: the value at place ``n`` of ``by``, NULLs last.
 

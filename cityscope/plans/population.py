@@ -12,6 +12,7 @@ from cityscope.operators.filters import (
     row_total,
 )
 from cityscope.operators.joins import locate_population
+from cityscope.operators.sets import stack_sides
 from cityscope.operators.ranking import (
     bottom_n_with_ties,
     check_n,
@@ -91,9 +92,13 @@ def population_extremes_by_union(
     tie-keeping cuts stacked together (kept as a cross-check of the single-pass
     plan)."""
     candidates = located_population(population, coordinates)
-    most = top_n_with_ties(candidates, "total", n).select(F.lit("most").alias("side"), "*")
-    least = bottom_n_with_ties(candidates, "total", n).select(F.lit("least").alias("side"), "*")
-    return most.unionByName(least)
+    return stack_sides(
+        "side",
+        {
+            "most": top_n_with_ties(candidates, "total", n),
+            "least": bottom_n_with_ties(candidates, "total", n),
+        },
+    )
 
 
 def population_ranks(population: DataFrame, coordinates: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityscope.functions.expressions import per_capita
-from cityscope.operators.aggregates import sort_key, sum_by
+from cityscope.operators.aggregates import first_by_order, sum_by
 from cityscope.operators.filters import filter_year_range
 from cityscope.operators.joins import attach_coordinates, attach_population
 from cityscope.operators.ranking import check_n, top_n_exact, top_n_per_group_exact
@@ -49,25 +49,12 @@ def _dominant(type_totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of ``keys``: the sum over all types (``total_incidents``), the
     dominant type (largest sum, NULL sums last, ties by type in code-point
     order, NULL type last) and that type's sum (``type_incidents``)."""
-    null_sum, neg_sum = sort_key("total_incidents", descending=True)
-    null_type, type_value = sort_key("crime_type", descending=False)
-    best = F.min(
-        F.struct(
-            null_sum.alias("_a"),
-            neg_sum.alias("_b"),
-            null_type.alias("_c"),
-            type_value.alias("_d"),
-            F.col("total_incidents").alias("_s"),
-        )
-    )
-    grouped = type_totals.groupBy(*keys).agg(
-        F.sum("total_incidents").alias("total_incidents"), best.alias("_best")
-    )
-    return grouped.select(
-        *keys,
-        "total_incidents",
-        F.col("_best._d").alias("crime_type"),
-        F.col("_best._s").alias("type_incidents"),
+    return first_by_order(
+        type_totals,
+        keys,
+        order=[("total_incidents", True), ("crime_type", False)],
+        values=[("crime_type", "crime_type"), ("total_incidents", "type_incidents")],
+        also=[F.sum("total_incidents").alias("total_incidents")],
     )
 
 
