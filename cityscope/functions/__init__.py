@@ -6,6 +6,7 @@ from cityscope.functions.expressions import (
     linear_radius,
     marker_label,
     per_capita,
+    spelling_key,
     stepped_radius,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "linear_radius",
     "marker_label",
     "per_capita",
+    "spelling_key",
     "stepped_radius",
 ]

@@ -1,10 +1,14 @@
-"""Scalar expressions, all built from Spark's own functions so they stay
-inside whole-stage code generation."""
+"""Scalar expressions. All but the spelling key are built from Spark's own
+functions, so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: Column | str) -> Column:
@@ -48,3 +52,20 @@ def marker_label(*parts: Column | str, sep: str, suffix: str = "") -> Column:
     place empty rather than voiding the label."""
     texts = [F.coalesce(_col(p).cast("string"), F.lit("")) for p in parts]
     return F.concat(F.concat_ws(sep, *texts), F.lit(suffix))
+
+
+@F.pandas_udf(T.StringType())
+def _nfc(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+
+
+def spelling_key(value: Column | str, fold: str = "upper") -> Column:
+    """A comparison key that ignores spelling noise: Unicode canonical
+    composition (NFC, so ``E`` + combining acute equals ``É``), leading and
+    trailing spaces, runs of inner white space and letter case.
+
+    Composition has no Spark built-in, so it runs as an Arrow-batched pandas
+    UDF; apply the key to distinct values (after aggregation), not to raw rows.
+    """
+    spaced = F.regexp_replace(F.trim(_nfc(_col(value))), r"\s+", " ")
+    return F.upper(spaced) if fold == "upper" else F.lower(spaced)

@@ -481,3 +481,19 @@ def duplicate_neighbourhood_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality_plans.duplicate_neighbourhood_keys(
         read_population(spark, root), read_coordinates(spark, root)
     )
+
+
+def name_spelling_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Crime names that match a census or location name only after
+    normalising spelling."""
+    return quality_plans.name_spelling_matches(
+        read_incidents(spark, root), read_population(spark, root), read_coordinates(spark, root)
+    )
+
+
+def crime_type_spellings(
+    spark: SparkSession, root: str, start_year: int = START_YEAR, end_year: int = END_YEAR
+) -> DataFrame:
+    """Crime-type values grouped by spelling key."""
+    _years(start_year, end_year)
+    return quality_plans.crime_type_spellings(read_incidents(spark, root), start_year, end_year)

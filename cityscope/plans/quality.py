@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityscope.functions.expressions import spelling_key
 from cityscope.operators.filters import filter_year_range
 from cityscope.operators.joins import flag_presence
 from cityscope.schemas import KEY
@@ -109,3 +110,93 @@ SELECT 'coordinates', neighbourhood_name,
 FROM coordinates WHERE neighbourhood_name IS NOT NULL
 GROUP BY neighbourhood_name HAVING count(*) > 1
 """
+
+
+def name_spelling_matches(
+    incidents: DataFrame, population: DataFrame, coordinates: DataFrame
+) -> DataFrame:
+    """Crime names with no exactly equal name in a dimension that do match one
+    there once spelling noise is ignored (see :func:`spelling_key`), with the
+    records and incidents the reports would recover.
+
+    One row per crime name, table and matching dimension name. The fact table
+    is reduced to one row per name before any join, and the spelling key is
+    computed on distinct names only.
+    """
+    per_name = (
+        incidents.where(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(F.count(F.lit(1)).alias("records"), F.sum("incidents_count").alias("incidents"))
+    )
+    out = None
+    for table_name, dim in (("population", population), ("coordinates", coordinates)):
+        names = dim.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+        missing = per_name.join(names, on=KEY, how="left_anti").withColumn(
+            "_key", spelling_key(KEY)
+        )
+        keyed = names.select(
+            F.col(KEY).alias("matched_name"), spelling_key(KEY).alias("_key")
+        )
+        rows = missing.join(keyed, on="_key", how="inner").select(
+            KEY,
+            F.lit(table_name).alias("table_name"),
+            "matched_name",
+            "records",
+            "incidents",
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def crime_type_spellings(incidents: DataFrame, start_year: int, end_year: int) -> DataFrame:
+    """Crime-type values grouped by a spelling key that ignores Unicode form,
+    outer and repeated spaces and case, with each value's records and
+    incidents and the number of values sharing its key -- the spellings a
+    type-specific report would treat as different types."""
+    totals = crime_type_totals(incidents, start_year, end_year).where(
+        F.col("crime_type").isNotNull()
+    )
+    keyed = totals.withColumn("type_key", spelling_key("crime_type", fold="lower"))
+    variants = keyed.groupBy("type_key").agg(F.count(F.lit(1)).alias("spellings"))
+    return keyed.join(variants, on="type_key").select(
+        "type_key", "crime_type", "records", "incidents", "spellings"
+    )
+
+
+_DUCK_NAME_KEY = "upper(regexp_replace(trim(nfc_normalize({c}), ' '), '\\s+', ' ', 'g'))"
+
+# Reference SQL (DuckDB) for names that match a dimension only after normalising spelling.
+NAME_SPELLING_MATCHES_SQL = f"""
+WITH per_name AS (
+    SELECT neighbourhood_name, count(*) AS records, sum(incidents_count) AS incidents
+    FROM crime_incidents WHERE neighbourhood_name IS NOT NULL GROUP BY neighbourhood_name
+),
+dims AS (
+    SELECT DISTINCT 'population' AS table_name, neighbourhood_name FROM population
+    WHERE neighbourhood_name IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT 'coordinates', neighbourhood_name FROM coordinates
+    WHERE neighbourhood_name IS NOT NULL
+)
+SELECT p.neighbourhood_name, d.table_name, d.neighbourhood_name AS matched_name,
+       CAST(p.records AS BIGINT) AS records, CAST(p.incidents AS BIGINT) AS incidents
+FROM per_name p JOIN dims d
+  ON {_DUCK_NAME_KEY.format(c="p.neighbourhood_name")} = {_DUCK_NAME_KEY.format(c="d.neighbourhood_name")}
+WHERE NOT EXISTS (
+    SELECT 1 FROM dims e WHERE e.table_name = d.table_name AND e.neighbourhood_name = p.neighbourhood_name
+)
+"""
+
+# Reference SQL (DuckDB) for crime-type spelling variants.
+CRIME_TYPE_SPELLINGS_SQL = """
+WITH totals AS (
+    SELECT crime_type, count(incidents_count) AS records, sum(incidents_count) AS incidents,
+           lower(regexp_replace(trim(nfc_normalize(crime_type), ' '), '\\s+', ' ', 'g')) AS type_key
+    FROM crime_incidents
+    WHERE year BETWEEN {start_year} AND {end_year} AND crime_type IS NOT NULL
+    GROUP BY crime_type
+)
+SELECT type_key, crime_type, CAST(records AS BIGINT) AS records, CAST(incidents AS BIGINT) AS incidents,
+       CAST(count(*) OVER (PARTITION BY type_key) AS BIGINT) AS spellings
+FROM totals
+"""

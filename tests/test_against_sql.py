@@ -58,6 +58,8 @@ CASES = {
     "crime_type_totals": (Q.CRIME_TYPE_TOTALS_SQL, Y, False),
     "unmatched_crime_neighbourhoods": (Q.UNMATCHED_CRIME_NEIGHBOURHOODS_SQL, {}, False),
     "duplicate_neighbourhood_keys": (Q.DUPLICATE_NEIGHBOURHOOD_KEYS_SQL, {}, False),
+    "name_spelling_matches": (Q.NAME_SPELLING_MATCHES_SQL, {}, False),
+    "crime_type_spellings": (Q.CRIME_TYPE_SPELLINGS_SQL, Y, False),
 }
 
 TABLES = ("crime_incidents", "population", "coordinates")

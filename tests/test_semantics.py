@@ -163,3 +163,45 @@ def test_results_do_not_depend_on_partitioning(make_tables):
     spread = sorted(map(tuple, rates.neighbourhood_crime_profile(
         incidents.repartition(7), pop.repartition(3), coords.repartition(5), 2015, 2016).collect()))
     assert base == spread
+
+
+def test_spelling_matches_recover_names(make_tables):
+    decomposed = "E\u0301COLE PARK"  # made-up name: E followed by a combining acute accent
+    incidents, pop, coords = make_tables(
+        incidents=[
+            (decomposed, 2015, 1, "X", 4),
+            ("  Maple   Ridge ", 2015, 1, "X", 2),
+            ("MAPLE RIDGE", 2015, 1, "X", 1),
+            ("NOWHERE", 2015, 1, "X", 1),
+        ],
+        population=[("ÉCOLE PARK", 1, 0, 0), ("MAPLE RIDGE", 1, 0, 0)],
+        coordinates=[("MAPLE RIDGE", 1.0, 1.0)],
+    )
+    got = sorted(
+        (r.neighbourhood_name, r.table_name, r.matched_name, r.records)
+        for r in quality.name_spelling_matches(incidents, pop, coords).collect()
+    )
+    assert got == [
+        ("  Maple   Ridge ", "coordinates", "MAPLE RIDGE", 1),
+        ("  Maple   Ridge ", "population", "MAPLE RIDGE", 1),
+        (decomposed, "population", "ÉCOLE PARK", 1),
+    ]
+
+
+def test_crime_type_spellings_group_variants(make_tables):
+    incidents, _, _ = make_tables(
+        incidents=[
+            ("A", 2015, 1, "Méfait", 1),
+            ("A", 2015, 1, "Méfait", 2),
+            ("A", 2015, 1, " ASSAULT", 3),
+            ("A", 2015, 1, "Assault", None),
+            ("A", 2015, 1, None, 9),
+        ]
+    )
+    got = sorted(tuple(r) for r in quality.crime_type_spellings(incidents, 2015, 2015).collect())
+    assert got == sorted([
+        ("méfait", "Méfait", 1, 1, 2),
+        ("méfait", "Méfait", 1, 2, 2),
+        ("assault", " ASSAULT", 1, 3, 2),
+        ("assault", "Assault", 0, None, 2),
+    ])
