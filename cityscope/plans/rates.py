@@ -17,7 +17,12 @@ from cityscope.functions.expressions import per_capita
 from cityscope.operators.aggregates import first_by_order, sum_by
 from cityscope.operators.filters import filter_year_range
 from cityscope.operators.joins import attach_coordinates, attach_population
-from cityscope.operators.ranking import check_n, top_n_exact, top_n_per_group_exact
+from cityscope.operators.ranking import (
+    BROADCAST_ROW_BOUND,
+    check_n,
+    top_n_exact,
+    top_n_per_group_exact,
+)
 from cityscope.plans.population import resident_population
 from cityscope.schemas import KEY
 
@@ -64,20 +69,51 @@ def dominant_crime_type(incidents: DataFrame, start_year: int, end_year: int) ->
     return profile.select(KEY, "crime_type", F.col("type_incidents").alias("total_incidents"))
 
 
+def _type_totals(
+    incidents: DataFrame, start_year: int, end_year: int, by_year: bool
+) -> DataFrame:
+    return neighbourhood_type_totals(incidents, start_year, end_year, by_year).where(
+        F.col(KEY).isNotNull()
+    )
+
+
+def _ratios(type_totals: DataFrame, population: DataFrame, keys: list[str]) -> DataFrame:
+    """Per named neighbourhood (and year): total over all types, resident
+    count and ratio, for names having both incidents and a usable census.
+    A plain hash aggregation over the (name, type) sums."""
+    totals = sum_by(type_totals, keys, "total_incidents", "total_incidents")
+    joined = attach_population(totals, resident_population(population))
+    return joined.withColumn("ratio", per_capita("total_incidents", "population_count"))
+
+
+def _with_dominant(
+    winners: DataFrame, type_totals: DataFrame, keys: list[str], bound: int
+) -> DataFrame:
+    """Attach the dominant type to ``winners`` (at most ``bound`` rows).
+
+    Only the winners' (name, type) sums are ranked: the sums are joined with
+    the winners' keys -- unique, at most ``bound`` rows, broadcast when that
+    bound is small -- so the sort-based pick never sees the other names. An
+    inner join rather than a semi join: the optimizer would push a semi join
+    below the aggregation and read the fact table a second time, while this
+    form keeps the (name, type) sums shared with the ranking branch.
+    """
+    chosen = winners.select(*keys)
+    if bound <= BROADCAST_ROW_BOUND:
+        chosen = F.broadcast(chosen)
+    picked = _dominant(type_totals.join(chosen, on=keys, how="inner"), keys)
+    return winners.join(picked.select(*keys, "crime_type"), on=keys, how="inner")
+
+
 def _rates(
     incidents: DataFrame,
     population: DataFrame,
     start_year: int,
     end_year: int,
-    by_year: bool = False,
 ) -> DataFrame:
-    """Per named neighbourhood (and year): total, dominant type, resident
-    count and ratio, for names having both incidents and a usable census."""
-    keys = (["year"] if by_year else []) + [KEY]
-    type_totals = neighbourhood_type_totals(incidents, start_year, end_year, by_year).where(
-        F.col(KEY).isNotNull()
-    )
-    profile = _dominant(type_totals, keys)
+    """Per named neighbourhood: total, dominant type, resident count and
+    ratio -- totals and dominant type from one aggregation pass."""
+    profile = _dominant(_type_totals(incidents, start_year, end_year, False), [KEY])
     joined = attach_population(profile, resident_population(population))
     return joined.withColumn("ratio", per_capita("total_incidents", "population_count"))
 
@@ -87,7 +123,8 @@ def per_capita_rates(
 ) -> DataFrame:
     """Incidents per resident of every neighbourhood with incidents and a
     usable census total, unranked."""
-    rates = _rates(incidents, population, start_year, end_year)
+    type_totals = _type_totals(incidents, start_year, end_year, False)
+    rates = _ratios(type_totals, population, [KEY])
     return rates.select(KEY, "total_incidents", "population_count", "ratio")
 
 
@@ -95,10 +132,15 @@ def rate_candidates(
     incidents: DataFrame, population: DataFrame, start_year: int, end_year: int, n: int
 ) -> DataFrame:
     """The first ``n`` names by ratio (descending, NULL last, then name), with
-    their dominant type, before locations are attached."""
+    their dominant type, before locations are attached.
+
+    The cut runs on the ratios alone; the dominant type is then picked for
+    the ``n`` winners only.
+    """
     check_n(n)
-    rates = _rates(incidents, population, start_year, end_year)
-    return top_n_exact(rates, rate_order(), n).select(KEY, "crime_type", "ratio")
+    type_totals = _type_totals(incidents, start_year, end_year, False)
+    winners = top_n_exact(_ratios(type_totals, population, [KEY]), rate_order(), n)
+    return _with_dominant(winners, type_totals, [KEY], n).select(KEY, "crime_type", "ratio")
 
 
 def crime_rate_ranking(
@@ -143,11 +185,15 @@ def yearly_rate_ranking(
 ) -> DataFrame:
     """The crime-rate ranking of each single year in the range, tagged with
     the year. One scan serves every year; the per-year cut is a row-number
-    filter that Spark plans with a partial window-group limit."""
+    filter that Spark plans with a partial window-group limit, and dominant
+    types are picked for the winners only."""
     check_n(n)
-    rates = _rates(incidents, population, start_year, end_year, by_year=True)
+    type_totals = _type_totals(incidents, start_year, end_year, True)
+    rates = _ratios(type_totals, population, ["year", KEY])
     winners = top_n_per_group_exact(rates, ["year"], rate_order(), n)
-    return attach_coordinates(winners, coordinates).select(
+    bound = n * max(0, end_year - start_year + 1)
+    ranked = _with_dominant(winners, type_totals, ["year", KEY], bound)
+    return attach_coordinates(ranked, coordinates).select(
         "year", KEY, "crime_type", "ratio", "latitude", "longitude"
     )
 

@@ -51,9 +51,36 @@ def test_scans_read_only_needed_columns(spark, root):
     assert "ReadSchema: struct<neighbourhood_name:string,year:int,crime_type:string,incidents_count:bigint>" in text
 
 
-def test_rate_ranking_scans_the_fact_table_once(spark, root):
-    text = formatted(jobs.crime_rate_ranking(spark, root))
-    assert text.count("crime_incidents.parquet]") == 1
+def final_plan(df):
+    """The executed adaptive plan without the 'Initial Plan' sections."""
+    df.collect()
+    text = plan_text(df)
+    kept, skip_from = [], None
+    for line in text.splitlines():
+        start = len(line) - len(line.lstrip(" :|"))
+        if skip_from is not None:
+            if start > skip_from:
+                continue
+            skip_from = None
+        if "== Initial Plan ==" in line:
+            skip_from = start
+            continue
+        kept.append(line)
+    return "\n".join(kept)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "monthly_profile", "crime_hotspots", "hotspot_candidates", "hotspot_markers",
+        "crime_rate_ranking", "rate_candidates", "yearly_rate_ranking", "rate_markers",
+        "crime_hotspots_all_types", "monthly_profile_all_types", "neighbourhood_crime_profile",
+    ],
+)
+def test_fact_table_is_scanned_once(spark, root, name):
+    plan = final_plan(getattr(jobs, name)(spark, root))
+    scans = [l for l in plan.splitlines() if "FileScan parquet" in l and "crime_incidents" in l]
+    assert len(scans) == 1, plan
 
 
 def test_monthly_profile_needs_no_join(spark, root):
