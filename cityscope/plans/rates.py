@@ -87,22 +87,30 @@ def _ratios(type_totals: DataFrame, population: DataFrame, keys: list[str]) -> D
 
 
 def _with_dominant(
-    winners: DataFrame, type_totals: DataFrame, keys: list[str], bound: int
+    winners: DataFrame, type_totals: DataFrame, keys: list[str], carry: list[str], bound: int
 ) -> DataFrame:
-    """Attach the dominant type to ``winners`` (at most ``bound`` rows).
+    """The ``winners`` (at most ``bound`` rows, unique ``keys``) with their
+    dominant type, keeping the ``carry`` columns.
 
     Only the winners' (name, type) sums are ranked: the sums are joined with
-    the winners' keys -- unique, at most ``bound`` rows, broadcast when that
-    bound is small -- so the sort-based pick never sees the other names. An
-    inner join rather than a semi join: the optimizer would push a semi join
-    below the aggregation and read the fact table a second time, while this
-    form keeps the (name, type) sums shared with the ranking branch.
+    the winners -- broadcast when ``bound`` is small -- so the sort-based pick
+    never sees the other names, and the carried columns ride along through
+    the pick instead of being joined back. An inner join rather than a semi
+    join: the optimizer would push a semi join below the aggregation and read
+    the fact table a second time, while this form keeps the (name, type) sums
+    shared with the ranking branch.
     """
-    chosen = winners.select(*keys)
+    chosen = winners.select(*keys, *carry)
     if bound <= BROADCAST_ROW_BOUND:
         chosen = F.broadcast(chosen)
-    picked = _dominant(type_totals.join(chosen, on=keys, how="inner"), keys)
-    return winners.join(picked.select(*keys, "crime_type"), on=keys, how="inner")
+    sums = type_totals.join(chosen, on=keys, how="inner")
+    return first_by_order(
+        sums,
+        keys,
+        order=[("total_incidents", True), ("crime_type", False)],
+        values=[("crime_type", "crime_type")],
+        also=[F.first(c).alias(c) for c in carry],
+    )
 
 
 def _rates(
@@ -140,7 +148,9 @@ def rate_candidates(
     check_n(n)
     type_totals = _type_totals(incidents, start_year, end_year, False)
     winners = top_n_exact(_ratios(type_totals, population, [KEY]), rate_order(), n)
-    return _with_dominant(winners, type_totals, [KEY], n).select(KEY, "crime_type", "ratio")
+    return _with_dominant(winners, type_totals, [KEY], ["ratio"], n).select(
+        KEY, "crime_type", "ratio"
+    )
 
 
 def crime_rate_ranking(
@@ -192,7 +202,7 @@ def yearly_rate_ranking(
     rates = _ratios(type_totals, population, ["year", KEY])
     winners = top_n_per_group_exact(rates, ["year"], rate_order(), n)
     bound = n * max(0, end_year - start_year + 1)
-    ranked = _with_dominant(winners, type_totals, ["year", KEY], bound)
+    ranked = _with_dominant(winners, type_totals, ["year", KEY], ["ratio"], bound)
     return attach_coordinates(ranked, coordinates).select(
         "year", KEY, "crime_type", "ratio", "latitude", "longitude"
     )
