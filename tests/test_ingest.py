@@ -169,3 +169,14 @@ def test_reports_read_stored_tables_with_partition_pruning(spark, scratch, data_
     with contextlib.redirect_stdout(out):
         jobs.crime_hotspots(spark, stored).explain("formatted")
     assert "PartitionFilters: [isnotnull(year" in out.getvalue()
+
+
+def test_sqlite_empty_table(spark, scratch):
+    db = f"{scratch}/empty.db"
+    con = sqlite3.connect(db)
+    con.execute("CREATE TABLE population (neighbourhood_name TEXT, canadian_citizen INTEGER, "
+                "non_canadian_citizen INTEGER, no_response INTEGER)")
+    con.commit()
+    con.close()
+    df = read_database_table(spark, db, "population", partitions=4)
+    assert df.count() == 0 and df.schema == POPULATION

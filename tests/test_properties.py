@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from cityscope.operators.ranking import rank_all, top_n_with_places
 from cityscope.plans import hotspots as H
+from cityscope.plans import markers as K
 from cityscope.plans import monthly as M
 from cityscope.plans import population as P
 from cityscope.plans import rates as R
@@ -73,6 +74,8 @@ def test_hotspots(spark, inc, coo, n, ctype):
     check(H.hotspot_candidates(incidents, 2015, 2016, ctype, n), con, H.HOTSPOT_CANDIDATES_SQL, **p)
     check(H.crime_hotspots_all_types(incidents, coords, 2015, 2016, n), con,
           H.CRIME_HOTSPOTS_ALL_TYPES_SQL, start_year=2015, end_year=2016, n=n)
+    spots = H.crime_hotspots(incidents, coords, 2015, 2016, ctype, n)
+    check(K.hotspot_markers(spots, limit=5), con, K.HOTSPOT_MARKERS_MAP_LIMIT_SQL, **p)
 
 
 @SETTINGS
@@ -98,6 +101,8 @@ def test_rates(spark, inc, pop, coo, n):
     check(R.dominant_crime_type(incidents, 2014, 2016), con, R.DOMINANT_CRIME_TYPE_SQL, **y)
     check(R.yearly_rate_ranking(incidents, population, coords, 2014, 2016, n), con,
           R.YEARLY_RATE_RANKING_SQL, n=n, **y)
+    ranking = R.crime_rate_ranking(incidents, population, coords, 2014, 2016, n)
+    check(K.rate_markers(ranking, limit=5), con, K.RATE_MARKERS_MAP_LIMIT_SQL, n=n, **y)
 
 
 @SETTINGS
@@ -106,6 +111,8 @@ def test_population(spark, pop, coo, n):
     (_, population, coords), con = tables(spark, [], pop, coo)
     check(P.population_extremes(population, coords, n), con, P.POPULATION_EXTREMES_SQL, n=n)
     check(P.population_ranks(population, coords), con, P.POPULATION_RANKS_SQL)
+    extremes = P.population_extremes(population, coords, n)
+    check(K.population_markers(extremes, limit=n), con, K.POPULATION_MARKERS_MAP_LIMIT_SQL, n=n)
 
 
 @SETTINGS
