@@ -145,7 +145,8 @@ def top_n_per_group_exact(
 def rank_all(
     df: DataFrame, by: str, most: str, least: str, bucket_bits: int = 12
 ) -> DataFrame:
-    """Add both ranks of an integral, non-NULL column ``by`` to every row.
+    """Add both ranks of the integral column ``by`` to every row whose value
+    is not NULL (rows with a NULL value are left out).
 
     ``most`` is 1 plus the number of rows with a strictly larger value and
     ``least`` 1 plus the number with a strictly smaller one.
@@ -156,9 +157,9 @@ def rank_all(
     totals, and a window partitioned by bucket orders the values inside each
     bucket. The ranks join back to the rows on the value.
     """
+    df = df.where(F.col(by).isNotNull())
     hist = (
-        df.where(F.col(by).isNotNull())
-        .groupBy(by)
+        df.groupBy(by)
         .agg(F.count(F.lit(1)).alias("_c"))
         .withColumn("_b", F.shiftright(F.col(by), bucket_bits))
     )
