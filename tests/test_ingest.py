@@ -180,3 +180,15 @@ def test_sqlite_empty_table(spark, scratch):
     con.close()
     df = read_database_table(spark, db, "population", partitions=4)
     assert df.count() == 0 and df.schema == POPULATION
+
+
+def test_rewritten_source_is_checked_again(spark, scratch):
+    src = write_parquet(spark, [("A", 1.0, 2.0)], "neighbourhood_name string, latitude double, longitude double",
+                        f"{scratch}/coords")
+    from cityscope.schemas import COORDINATES
+
+    assert scan_table(spark, src, COORDINATES).count() == 1
+    spark.createDataFrame([("A", 1.0)], "neighbourhood_name string, latitude double").write.mode(
+        "overwrite").parquet(src)
+    with pytest.raises(SchemaMismatch, match="missing column longitude"):
+        scan_table(spark, src, COORDINATES)
