@@ -17,7 +17,9 @@ from cityscope import jobs
 from cityscope.session import build_session
 from cityscope.sinks import save_run
 
-_HELPERS = {"table_path", "read_incidents", "read_population", "read_coordinates"}
+_HELPERS = {
+    "table_path", "read_incidents", "read_population", "read_coordinates", "ingest_database",
+}
 
 
 def available_jobs() -> dict:
@@ -33,7 +35,10 @@ def main(argv: list[str] | None = None) -> int:
     catalogue = available_jobs()
     parser = argparse.ArgumentParser(prog="cityscope", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(catalogue))
-    parser.add_argument("--data", required=True, help="folder holding the input tables")
+    parser.add_argument(
+        "--data", required=True,
+        help="folder holding the input tables (the database file for ingest_database_file)",
+    )
     parser.add_argument("--out", help="folder for numbered result runs")
     parser.add_argument("--target", help="output folder of an ingest job")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")

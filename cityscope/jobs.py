@@ -22,6 +22,7 @@ from cityscope.plans import quality as quality_plans
 from cityscope.plans import rates as rate_plans
 from cityscope.schemas import TABLE_SCHEMAS
 from cityscope.session import shared_folder
+from cityscope.sources.database import ingest_database_file as ingest_database
 from cityscope.sources.ingest import ingest_table
 from cityscope.sources.tables import scan_table
 
@@ -82,6 +83,16 @@ def ingest_coordinates(spark: SparkSession, root: str, target: str | None = None
     return _ingest(spark, root, "coordinates", target)
 
 
+def ingest_database_file(
+    spark: SparkSession, root: str, target: str | None = None, partitions: int = 64
+) -> DataFrame:
+    """Read the three tables from the SQLite database file ``root`` in
+    parallel, store them as typed tables under ``target`` and return the
+    stored crime records."""
+    target = target or f"{shared_folder(spark)}/cityscope/tables"
+    return ingest_database(spark, root, target, partitions)["crime_incidents"]
+
+
 # ---------------------------------------------------------------- monthly
 
 
