@@ -58,6 +58,8 @@ def main(argv: list[str] | None = None) -> int:
         "target": args.target,
     }
     kwargs = {k: v for k, v in given.items() if v is not None and k in accepted}
+    if "save" in accepted:
+        kwargs["save"] = False
     ignored = sorted(k for k, v in given.items() if v is not None and k not in accepted)
     if ignored:
         parser.error(f"{args.job} does not take: {', '.join(ignored)}")

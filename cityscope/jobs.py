@@ -5,12 +5,16 @@ Every job takes the Spark session and the folder holding the tables
 (``crime_incidents``, ``population``, ``coordinates``, either raw as
 ``<name>.parquet`` or as ingested typed tables ``<name>/``), plus the report's parameters with the defaults below.
 Report sizes and year ranges are checked before any table is read. The ingest
-jobs write typed tables and return them as stored.
+jobs write typed tables and return them as stored. The report jobs -- the
+monthly profiles, the three rankings and their marker tables -- save each
+result as a new numbered run (under ``runs``, by default the shared folder)
+and return the stored rows; ``save=False`` returns the lazy plan instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cityscope.operators.filters import check_year_range
 from cityscope.operators.ranking import check_n
@@ -22,6 +26,7 @@ from cityscope.plans import quality as quality_plans
 from cityscope.plans import rates as rate_plans
 from cityscope.schemas import TABLE_SCHEMAS
 from cityscope.session import shared_folder
+from cityscope.sinks import read_run, save_run
 from cityscope.sources.database import ingest_database_file as ingest_database
 from cityscope.sources.ingest import ingest_table
 from cityscope.sources.tables import scan_table
@@ -60,6 +65,28 @@ def _years(start_year: int, end_year: int) -> None:
     check_year_range(start_year, end_year)
 
 
+def _publish(
+    spark: SparkSession,
+    report: str,
+    df: DataFrame,
+    save: bool,
+    runs: str | None,
+    order: list[Column] | None = None,
+) -> DataFrame:
+    """Save ``df`` as a new numbered run of ``report`` and return the stored
+    rows (in ``order`` when the report's rows are ordered); with ``save``
+    false, return ``df`` itself."""
+    if not save:
+        return df
+    path = save_run(df, runs or f"{shared_folder(spark)}/cityscope/runs", report)
+    stored = read_run(spark, path)
+    return stored.orderBy(*order) if order else stored
+
+
+def _by_month() -> list[Column]:
+    return [F.asc_nulls_last("month")]
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -102,12 +129,14 @@ def monthly_profile(
     start_year: int = START_YEAR,
     end_year: int = END_YEAR,
     crime_type: str = CRIME_TYPE,
+    *,
+    save: bool = True,
+    runs: str | None = None,
 ) -> DataFrame:
     """Records of one type per calendar month, gaps filled with 0."""
     _years(start_year, end_year)
-    return monthly_plans.monthly_profile(
-        read_incidents(spark, root), start_year, end_year, crime_type
-    )
+    df = monthly_plans.monthly_profile(read_incidents(spark, root), start_year, end_year, crime_type)
+    return _publish(spark, "monthly_profile", df, save, runs, _by_month())
 
 
 def monthly_profile_sum(
@@ -116,12 +145,16 @@ def monthly_profile_sum(
     start_year: int = START_YEAR,
     end_year: int = END_YEAR,
     crime_type: str = CRIME_TYPE,
+    *,
+    save: bool = True,
+    runs: str | None = None,
 ) -> DataFrame:
     """Incidents of one type per calendar month, gaps filled with 0."""
     _years(start_year, end_year)
-    return monthly_plans.monthly_profile(
+    df = monthly_plans.monthly_profile(
         read_incidents(spark, root), start_year, end_year, crime_type, measure="sum"
     )
+    return _publish(spark, "monthly_profile_sum", df, save, runs, _by_month())
 
 
 def monthly_profile_legacy_label(
@@ -130,13 +163,17 @@ def monthly_profile_legacy_label(
     start_year: int = START_YEAR,
     end_year: int = END_YEAR,
     crime_type: str = CRIME_TYPE,
+    *,
+    save: bool = True,
+    runs: str | None = None,
 ) -> DataFrame:
     """The record profile with filled months labelled ``Homicide``, as the
     legacy chart labelled them."""
     _years(start_year, end_year)
-    return monthly_plans.monthly_profile(
+    df = monthly_plans.monthly_profile(
         read_incidents(spark, root), start_year, end_year, crime_type, fill_label="Homicide"
     )
+    return _publish(spark, "monthly_profile_legacy_label", df, save, runs, _by_month())
 
 
 def type_month_counts(
@@ -216,12 +253,15 @@ def located_population(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def population_extremes(spark: SparkSession, root: str, n: int = N) -> DataFrame:
+def population_extremes(
+    spark: SparkSession, root: str, n: int = N, *, save: bool = True, runs: str | None = None
+) -> DataFrame:
     """The ``n`` most and least populous neighbourhoods, ties kept."""
     check_n(n)
-    return population_plans.population_extremes(
+    df = population_plans.population_extremes(
         read_population(spark, root), read_coordinates(spark, root), n
     )
+    return _publish(spark, "population_extremes", df, save, runs)
 
 
 def population_ranks(spark: SparkSession, root: str) -> DataFrame:
@@ -231,14 +271,22 @@ def population_ranks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def population_markers(spark: SparkSession, root: str, n: int = N) -> DataFrame:
+def population_markers(
+    spark: SparkSession, root: str, n: int = N, *, save: bool = True, runs: str | None = None
+) -> DataFrame:
     """Marker table of the population extremes, every row drawn."""
-    return marker_plans.population_markers(population_extremes(spark, root, n))
+    extremes = population_extremes(spark, root, n, save=False)
+    df = marker_plans.population_markers(extremes)
+    return _publish(spark, "population_markers", df, save, runs)
 
 
-def population_markers_map_limit(spark: SparkSession, root: str, n: int = N) -> DataFrame:
+def population_markers_map_limit(
+    spark: SparkSession, root: str, n: int = N, *, save: bool = True, runs: str | None = None
+) -> DataFrame:
     """Marker table of the population extremes, ``n`` per side."""
-    return marker_plans.population_markers(population_extremes(spark, root, n), limit=n)
+    extremes = population_extremes(spark, root, n, save=False)
+    df = marker_plans.population_markers(extremes, limit=n)
+    return _publish(spark, "population_markers_map_limit", df, save, runs)
 
 
 # ---------------------------------------------------------------- hotspots
@@ -281,14 +329,18 @@ def crime_hotspots(
     end_year: int = END_YEAR,
     crime_type: str = CRIME_TYPE,
     n: int = N,
+    *,
+    save: bool = True,
+    runs: str | None = None,
 ) -> DataFrame:
     """The located top ``n`` neighbourhoods by incidents of one type."""
     check_n(n)
     _years(start_year, end_year)
-    return hotspot_plans.crime_hotspots(
+    df = hotspot_plans.crime_hotspots(
         read_incidents(spark, root), read_coordinates(spark, root), start_year, end_year,
         crime_type, n,
     )
+    return _publish(spark, "crime_hotspots", df, save, runs)
 
 
 def hotspot_centroid(
@@ -301,7 +353,7 @@ def hotspot_centroid(
 ) -> DataFrame:
     """The mean position of the located hotspots."""
     return hotspot_plans.hotspot_centroid(
-        crime_hotspots(spark, root, start_year, end_year, crime_type, n)
+        crime_hotspots(spark, root, start_year, end_year, crime_type, n, save=False)
     )
 
 
@@ -312,11 +364,15 @@ def hotspot_markers(
     end_year: int = END_YEAR,
     crime_type: str = CRIME_TYPE,
     n: int = N,
+    *,
+    save: bool = True,
+    runs: str | None = None,
 ) -> DataFrame:
     """Marker table of the located hotspots, every row drawn."""
-    return marker_plans.hotspot_markers(
-        crime_hotspots(spark, root, start_year, end_year, crime_type, n)
+    df = marker_plans.hotspot_markers(
+        crime_hotspots(spark, root, start_year, end_year, crime_type, n, save=False)
     )
+    return _publish(spark, "hotspot_markers", df, save, runs)
 
 
 def hotspot_markers_map_limit(
@@ -326,11 +382,16 @@ def hotspot_markers_map_limit(
     end_year: int = END_YEAR,
     crime_type: str = CRIME_TYPE,
     n: int = N,
+    *,
+    save: bool = True,
+    runs: str | None = None,
 ) -> DataFrame:
     """Marker table of the first five located hotspots."""
-    return marker_plans.hotspot_markers(
-        crime_hotspots(spark, root, start_year, end_year, crime_type, n), limit=MAP_LIMIT
+    df = marker_plans.hotspot_markers(
+        crime_hotspots(spark, root, start_year, end_year, crime_type, n, save=False),
+        limit=MAP_LIMIT,
     )
+    return _publish(spark, "hotspot_markers_map_limit", df, save, runs)
 
 
 def crime_hotspots_all_types(
@@ -408,14 +469,18 @@ def crime_rate_ranking(
     start_year: int = START_YEAR,
     end_year: int = END_YEAR,
     n: int = N,
+    *,
+    save: bool = True,
+    runs: str | None = None,
 ) -> DataFrame:
     """The located first ``n`` neighbourhoods by incidents per resident."""
     check_n(n)
     _years(start_year, end_year)
-    return rate_plans.crime_rate_ranking(
+    df = rate_plans.crime_rate_ranking(
         read_incidents(spark, root), read_population(spark, root), read_coordinates(spark, root),
         start_year, end_year, n,
     )
+    return _publish(spark, "crime_rate_ranking", df, save, runs)
 
 
 def rate_markers(
@@ -424,9 +489,13 @@ def rate_markers(
     start_year: int = START_YEAR,
     end_year: int = END_YEAR,
     n: int = N,
+    *,
+    save: bool = True,
+    runs: str | None = None,
 ) -> DataFrame:
     """Marker table of the crime-rate ranking, every row drawn."""
-    return marker_plans.rate_markers(crime_rate_ranking(spark, root, start_year, end_year, n))
+    ranking = crime_rate_ranking(spark, root, start_year, end_year, n, save=False)
+    return _publish(spark, "rate_markers", marker_plans.rate_markers(ranking), save, runs)
 
 
 def rate_markers_map_limit(
@@ -435,11 +504,14 @@ def rate_markers_map_limit(
     start_year: int = START_YEAR,
     end_year: int = END_YEAR,
     n: int = N,
+    *,
+    save: bool = True,
+    runs: str | None = None,
 ) -> DataFrame:
     """Marker table of the first five rows of the crime-rate ranking."""
-    return marker_plans.rate_markers(
-        crime_rate_ranking(spark, root, start_year, end_year, n), limit=MAP_LIMIT
-    )
+    ranking = crime_rate_ranking(spark, root, start_year, end_year, n, save=False)
+    df = marker_plans.rate_markers(ranking, limit=MAP_LIMIT)
+    return _publish(spark, "rate_markers_map_limit", df, save, runs)
 
 
 def neighbourhood_crime_profile(

@@ -167,7 +167,7 @@ def test_reports_read_stored_tables_with_partition_pruning(spark, scratch, data_
         assert a == b, name
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        jobs.crime_hotspots(spark, stored).explain("formatted")
+        jobs.crime_hotspots(spark, stored, save=False).explain("formatted")
     assert "PartitionFilters: [isnotnull(year" in out.getvalue()
 
 
@@ -192,3 +192,20 @@ def test_rewritten_source_is_checked_again(spark, scratch):
         "overwrite").parquet(src)
     with pytest.raises(SchemaMismatch, match="missing column longitude"):
         scan_table(spark, src, COORDINATES)
+
+
+def test_report_jobs_save_numbered_runs(spark, scratch, data_dir):
+    from cityscope import jobs
+
+    root = os.path.join(data_dir, "sf0.001")
+    first = jobs.crime_hotspots(spark, root, runs=scratch)
+    second = jobs.crime_hotspots(spark, root, runs=scratch)
+    plan = jobs.crime_hotspots(spark, root, save=False)
+    assert rows_of(first) == rows_of(second) == rows_of(plan)
+    assert existing_runs(spark, scratch, "crime_hotspots") == [1, 2]
+    profile = jobs.monthly_profile(spark, root, runs=scratch).collect()
+    months = [r.month for r in profile]
+    assert months == sorted(m for m in months if m is not None) + [None] * months.count(None)
+    with pytest.raises(ValueError):
+        jobs.crime_rate_ranking(spark, root, n=-1, runs=scratch)
+    assert existing_runs(spark, scratch, "crime_rate_ranking") == []

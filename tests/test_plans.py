@@ -1,6 +1,7 @@
 """Physical plan shapes that matter once the tables are large."""
 
 import contextlib
+import inspect
 import io
 import os
 
@@ -9,6 +10,13 @@ import pytest
 from cityscope import jobs
 
 
+def build(spark, root, name):
+    """The job's plan, without saving a numbered run."""
+    job = getattr(jobs, name)
+    kwargs = {"save": False} if "save" in inspect.signature(job).parameters else {}
+    return job(spark, root, **kwargs)
+
+
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -35,19 +43,19 @@ REPORTS = [
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_python_udf_cross_product_or_nested_loop(spark, root, name):
-    text = formatted(getattr(jobs, name)(spark, root))
+    text = formatted(build(spark, root, name))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, f"{name} plans {bad}"
 
 
 def test_type_and_year_filters_reach_the_scan(spark, root):
-    text = formatted(jobs.crime_hotspots(spark, root))
+    text = formatted(build(spark, root, "crime_hotspots"))
     assert "PushedFilters: [IsNotNull(crime_type), IsNotNull(year), EqualTo(crime_type,Assault)" in text
     assert "GreaterThanOrEqual(year,2012)" in text and "LessThanOrEqual(year,2018)" in text
 
 
 def test_scans_read_only_needed_columns(spark, root):
-    text = formatted(jobs.crime_hotspots(spark, root))
+    text = formatted(build(spark, root, "crime_hotspots"))
     assert "ReadSchema: struct<neighbourhood_name:string,year:int,crime_type:string,incidents_count:bigint>" in text
 
 
@@ -78,18 +86,18 @@ def final_plan(df):
     ],
 )
 def test_fact_table_is_scanned_once(spark, root, name):
-    plan = final_plan(getattr(jobs, name)(spark, root))
+    plan = final_plan(build(spark, root, name))
     scans = [l for l in plan.splitlines() if "FileScan parquet" in l and "crime_incidents" in l]
     assert len(scans) == 1, plan
 
 
 def test_monthly_profile_needs_no_join(spark, root):
-    text = formatted(jobs.monthly_profile(spark, root))
+    text = formatted(build(spark, root, "monthly_profile"))
     assert "Join" not in text
 
 
 def test_per_group_cuts_use_window_group_limit(spark, root):
     for name in ("yearly_rate_ranking", "crime_hotspots_all_types"):
-        df = getattr(jobs, name)(spark, root)
+        df = build(spark, root, name)
         df.collect()
         assert "WindowGroupLimit" in plan_text(df), name
