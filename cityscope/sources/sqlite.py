@@ -23,6 +23,7 @@ import sqlite3
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -77,6 +78,24 @@ _CONVERTERS = {
     T.StringType: _to_str,
 }
 
+_ARROW_TYPES = {
+    T.IntegerType: pa.int32(),
+    T.LongType: pa.int64(),
+    T.DoubleType: pa.float64(),
+    T.StringType: pa.string(),
+}
+
+
+def _column(values: tuple, kind: type) -> pa.Array:
+    """One batch column as an Arrow array of the declared type. Values that
+    SQLite already holds in that type convert in one call; a column mixing
+    storage classes falls back to checking each value."""
+    arrow_type = _ARROW_TYPES[kind]
+    try:
+        return pa.array(values, type=arrow_type)
+    except (pa.ArrowInvalid, pa.ArrowTypeError, TypeError, OverflowError):
+        return pa.array([_CONVERTERS[kind](v) for v in values], type=arrow_type)
+
 
 @dataclass
 class RowidRange(InputPartition):
@@ -109,10 +128,11 @@ class SQLiteReader(DataSourceReader):
             for start in range(low, high + 1, width)
         ]
 
-    def read(self, partition: RowidRange) -> Iterator[tuple]:
+    def read(self, partition: RowidRange) -> Iterator[pa.RecordBatch]:
         fields = self.schema.fields
-        converters = [_CONVERTERS[type(f.dataType)] for f in fields]
-        columns = ", ".join(_quote(f.name) for f in fields)
+        kinds = [type(f.dataType) for f in fields]
+        names = [f.name for f in fields]
+        columns = ", ".join(_quote(name) for name in names)
         sql = (
             f"SELECT {columns} FROM {_quote(self.table)} "
             "WHERE rowid BETWEEN ? AND ? ORDER BY rowid"
@@ -124,8 +144,8 @@ class SQLiteReader(DataSourceReader):
                 rows = cursor.fetchmany(BATCH_ROWS)
                 if not rows:
                     break
-                for row in rows:
-                    yield tuple(conv(v) for conv, v in zip(converters, row))
+                arrays = [_column(values, kind) for values, kind in zip(zip(*rows), kinds)]
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
         finally:
             con.close()
 
