@@ -42,16 +42,6 @@ RATE_RADIUS_FACTOR = 1500.0
 HOTSPOT_STEP = 45
 HOTSPOT_BLOCK = 50
 
-MARKER_COLUMNS = (
-    "label",
-    "radius",
-    "color",
-    "fill_color",
-    "center_latitude",
-    "center_longitude",
-    "zoom",
-)
-
 
 def _view(center_lat: Column, center_lon: Column, zoom: int) -> list[Column]:
     return [
