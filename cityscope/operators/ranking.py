@@ -28,6 +28,15 @@ def check_n(n: int) -> int:
     return n
 
 
+# Spark's limit takes a 32-bit count; a larger report size keeps every row of
+# any table a limit can hold, so it is clamped to this value.
+_MAX_LIMIT = 2**31 - 1
+
+
+def _limit(n: int) -> int:
+    return min(n, _MAX_LIMIT)
+
+
 def ordering(col: str, descending: bool) -> Column:
     """Sort order on ``col`` with NULLs last in either direction."""
     return F.desc_nulls_last(col) if descending else F.asc_nulls_last(col)
@@ -39,7 +48,7 @@ def nth_value(df: DataFrame, by: str, n: int, descending: bool = True) -> Column
     It is NULL when fewer than ``n`` non-NULL values exist, in which case every
     row (NULLs included) lies within the first ``n`` places.
     """
-    head = df.select(F.col(by).alias("_v")).orderBy(ordering("_v", descending)).limit(n)
+    head = df.select(F.col(by).alias("_v")).orderBy(ordering("_v", descending)).limit(_limit(n))
     edge = F.min("_v") if descending else F.max("_v")
     return head.select(F.when(F.count("_v") == F.lit(n), edge)).scalar()
 
@@ -75,7 +84,7 @@ def places_of_top(df: DataFrame, by: str, n: int) -> DataFrame:
     A row tied with a value in the first ``n`` has that value's place, since
     every larger row is among the first ``n`` too.
     """
-    head = df.select(F.col(by).alias("_v")).orderBy(ordering("_v", True)).limit(n)
+    head = df.select(F.col(by).alias("_v")).orderBy(ordering("_v", True)).limit(_limit(n))
     counts = head.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
     # A window over at most n rows: bounded by the report size.
     above = Window.orderBy(F.desc_nulls_last("_v")).rowsBetween(
@@ -102,7 +111,7 @@ def top_n_exact(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows in ``order``, cutting through ties; ``order``
     should end in a unique tie-break to make the cut deterministic."""
     check_n(n)
-    return df.orderBy(*order).limit(n)
+    return df.orderBy(*order).limit(_limit(n))
 
 
 def limit_rows(df: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:

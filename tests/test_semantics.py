@@ -205,3 +205,14 @@ def test_crime_type_spellings_group_variants(make_tables):
         ("assault", " ASSAULT", 1, 3, 2),
         ("assault", "Assault", 0, None, 2),
     ])
+
+
+def test_report_size_beyond_limit_range_keeps_everything(make_tables):
+    import edge_tables as E
+
+    incidents, pop, coords = make_tables(E.INCIDENTS, E.POPULATION, E.COORDINATES)
+    huge = 10**12
+    assert hotspots.crime_hotspots(incidents, coords, 2015, 2016, "Assault", huge).count() == 7
+    assert hotspots.hotspot_candidates(incidents, 2015, 2016, "Assault", huge).count() == 8
+    assert rates.rate_candidates(incidents, pop, 2015, 2016, huge).count() == 7
+    assert population.population_extremes(pop, coords, huge).count() == 10
