@@ -145,3 +145,47 @@ def test_negative_n_raises_before_anything_runs(spark):
     df = spark.createDataFrame([(1,)], "v long")
     with pytest.raises(ValueError):
         top_n_with_places(df, "v", -1)
+
+
+def _stored_as(kind, value):
+    """How a value may arrive from SQLite for a declared integer column."""
+    return {"int": value, "real": float(value), "text": str(value)}[kind]
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.text(max_size=6)),
+            st.one_of(st.none(), st.integers(-5, 5)),
+            st.sampled_from(["int", "real", "text"]),
+            st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=32)),
+        ),
+        max_size=30,
+    ),
+    parts=st.integers(1, 5),
+)
+def test_sqlite_round_trip(spark, tmp_path_factory, rows, parts):
+    import sqlite3
+
+    from cityscope.sources.database import read_database_table
+
+    db = str(tmp_path_factory.mktemp("db") / "city.db")
+    con = sqlite3.connect(db)
+    con.execute("CREATE TABLE coordinates (neighbourhood_name TEXT, latitude REAL, longitude REAL)")
+    # Columns without a declared type keep each value's own storage class.
+    con.execute("CREATE TABLE population (neighbourhood_name, canadian_citizen, "
+                "non_canadian_citizen, no_response)")
+    con.executemany(
+        "INSERT INTO population VALUES (?, ?, ?, ?)",
+        [(name, None if v is None else _stored_as(kind, v), v, None) for name, v, kind, _ in rows],
+    )
+    con.executemany(
+        "INSERT INTO coordinates VALUES (?, ?, ?)", [(name, f, f) for name, _, _, f in rows]
+    )
+    con.commit()
+    con.close()
+    got = read_database_table(spark, db, "population", parts).collect()
+    assert diff_rows(got, [(name, v, v, None) for name, v, _, _ in rows]) is None
+    got = read_database_table(spark, db, "coordinates", parts).collect()
+    assert diff_rows(got, [(name, f, f) for name, _, _, f in rows]) is None
