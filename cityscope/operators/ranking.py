@@ -121,8 +121,35 @@ def limit_rows(df: DataFrame, order: Sequence[Column], limit: int | None) -> Dat
     return top_n_exact(df, order, limit)
 
 
+# Number of sub-groups a group is split into before a per-group cut that
+# Spark would not pre-limit on the map side.
+SALT_BUCKETS = 256
+
+
+def _needs_salt(df: DataFrame, n: int, salted: bool | None) -> bool:
+    """Whether a per-group cut of size ``n`` should run in two salted levels.
+
+    Spark pre-limits rank and row-number filters on the map side only up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``; above it a whole group
+    would reach one task.
+    """
+    if salted is not None:
+        return salted
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    return n > threshold
+
+
+def _salt(df: DataFrame, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+
+
 def top_n_per_group_with_ties(
-    df: DataFrame, group: Sequence[str], by: str, n: int, place: str = "place"
+    df: DataFrame,
+    group: Sequence[str],
+    by: str,
+    n: int,
+    place: str = "place",
+    salted: bool | None = None,
 ) -> DataFrame:
     """Per group, rows whose ``RANK()`` on ``by`` (descending, NULLs last) is at
     most ``n``, with the rank in ``place``.
@@ -130,23 +157,50 @@ def top_n_per_group_with_ties(
     Spark plans a rank filter like this one with a partial window-group limit
     before the shuffle (for ``n`` up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``), so each group reaches
-    its task already cut to about ``n`` rows per map partition.
+    its task already cut to about ``n`` rows per map partition. Above that
+    threshold the cut runs in two levels: first within hash-salted sub-groups,
+    then per group over the survivors -- exact, since a row beaten by fewer
+    than ``n`` rows of its group is beaten by fewer than ``n`` of its sub-group.
     """
     check_n(n)
     if n == 0:
         return df.where(F.lit(False)).withColumn(place, F.lit(None).cast("int"))
-    w = Window.partitionBy(*group).orderBy(F.desc_nulls_last(by))
-    ranked = df.withColumn(place, F.rank().over(w))
+    order = F.desc_nulls_last(by)
+    if _needs_salt(df, n, salted):
+        df = df.withColumn("_salt", _salt(df, SALT_BUCKETS))
+        first = Window.partitionBy(*group, "_salt").orderBy(order)
+        df = (
+            df.withColumn("_sub", F.rank().over(first))
+            .where(F.col("_sub") <= n)
+            .drop("_salt", "_sub")
+        )
+    ranked = df.withColumn(place, F.rank().over(Window.partitionBy(*group).orderBy(order)))
     return ranked.where(F.col(place) <= n).withColumn(place, F.col(place).cast("int"))
 
 
 def top_n_per_group_exact(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    n: int,
+    salted: bool | None = None,
 ) -> DataFrame:
-    """Per group, the first ``n`` rows in ``order`` (``ROW_NUMBER() <= n``)."""
+    """Per group, the first ``n`` rows in ``order`` (``ROW_NUMBER() <= n``).
+
+    Like :func:`top_n_per_group_with_ties`, a cut above Spark's window-group
+    limit threshold first keeps the first ``n`` rows of hash-salted sub-groups.
+    """
     check_n(n)
     if n == 0:
         return df.where(F.lit(False))
+    if _needs_salt(df, n, salted):
+        df = df.withColumn("_salt", _salt(df, SALT_BUCKETS))
+        first = Window.partitionBy(*group, "_salt").orderBy(*order)
+        df = (
+            df.withColumn("_sub", F.row_number().over(first))
+            .where(F.col("_sub") <= n)
+            .drop("_salt", "_sub")
+        )
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 

@@ -37,10 +37,10 @@ def test_n_with_ties(spark, vals, n, descending):
 
 @SETTINGS
 @given(rows=st.lists(st.tuples(st.sampled_from(["g", "h", None]), st.one_of(st.none(), st.integers(0, 3))),
-                     max_size=20), n=st.integers(0, 4))
-def test_per_group_cuts(spark, rows, n):
+                     max_size=20), n=st.integers(0, 4), salted=st.booleans())
+def test_per_group_cuts(spark, rows, n, salted):
     df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "id long, g string, v long")
-    got = top_n_per_group_with_ties(df, ["g"], "v", n).collect()
+    got = top_n_per_group_with_ties(df, ["g"], "v", n, salted=salted).collect()
     expected = []
     for i, (g, v) in enumerate(rows):
         group = [w for h, w in rows if h == g]
@@ -49,7 +49,9 @@ def test_per_group_cuts(spark, rows, n):
             expected.append((i, g, v, place))
     assert diff_rows(got, expected) is None
 
-    exact = top_n_per_group_exact(df, ["g"], [F.desc_nulls_last("v"), F.asc("id")], n).collect()
+    exact = top_n_per_group_exact(
+        df, ["g"], [F.desc_nulls_last("v"), F.asc("id")], n, salted=salted
+    ).collect()
     by_group = {}
     for i, (g, v) in sorted(enumerate(rows), key=lambda t: (t[1][1] is None, -(t[1][1] or 0), t[0])):
         by_group.setdefault(g, []).append((i, g, v))
