@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Row count up to which a bounded side (at most N rows of a top-N) is hinted
 # for broadcast; above it the planner decides from runtime statistics.
@@ -42,18 +43,45 @@ def ordering(col: str, descending: bool) -> Column:
     return F.desc_nulls_last(col) if descending else F.asc_nulls_last(col)
 
 
-def nth_value(df: DataFrame, by: str, n: int, descending: bool = True) -> Column:
+# Report size above which cut values and places of an integer column come from
+# prefix counts over its distinct values instead of a top-N heap of n rows.
+LARGE_N = 100_000
+
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _counted(df: DataFrame, by: str, n: int, large: bool | None) -> bool:
+    """Whether to derive cut values from distinct-value counts."""
+    if large is not None:
+        return large
+    return n > LARGE_N and isinstance(df.schema[by].dataType, _INTEGRAL)
+
+
+def nth_value(
+    df: DataFrame, by: str, n: int, descending: bool = True, large: bool | None = None
+) -> Column:
     """Scalar subquery: the value at place ``n`` of ``by``, NULLs last.
 
     It is NULL when fewer than ``n`` non-NULL values exist, in which case every
-    row (NULLs included) lies within the first ``n`` places.
+    row (NULLs included) lies within the first ``n`` places. Up to
+    :data:`LARGE_N` it comes from a top-N heap of ``n`` rows; beyond it (for an
+    integer column) from prefix counts over the distinct values, so no task
+    holds ``n`` rows.
     """
+    if _counted(df, by, n, large):
+        pos = value_positions(df, by)
+        if descending:
+            # rows with a value >= v: all minus those below
+            return pos.where(F.col("_all") - F.col("_below") >= n).select(F.max(by)).scalar()
+        return pos.where(F.col("_below") + F.col("_c") >= n).select(F.min(by)).scalar()
     head = df.select(F.col(by).alias("_v")).orderBy(ordering("_v", descending)).limit(_limit(n))
     edge = F.min("_v") if descending else F.max("_v")
     return head.select(F.when(F.count("_v") == F.lit(n), edge)).scalar()
 
 
-def n_with_ties(df: DataFrame, by: str, n: int, descending: bool = True) -> DataFrame:
+def n_with_ties(
+    df: DataFrame, by: str, n: int, descending: bool = True, large: bool | None = None
+) -> DataFrame:
     """Rows that fewer than ``n`` rows beat on ``by`` (SQL ``RANK() <= n``).
 
     Every row tied with the N-th is kept, so more than ``n`` rows can come
@@ -62,28 +90,44 @@ def n_with_ties(df: DataFrame, by: str, n: int, descending: bool = True) -> Data
     check_n(n)
     if n == 0:
         return df.where(F.lit(False))
-    cut = nth_value(df, by, n, descending)
+    cut = nth_value(df, by, n, descending, large)
     beats = F.col(by) >= cut if descending else F.col(by) <= cut
     return df.where(cut.isNull() | beats)
 
 
-def top_n_with_ties(df: DataFrame, by: str, n: int) -> DataFrame:
+def top_n_with_ties(df: DataFrame, by: str, n: int, large: bool | None = None) -> DataFrame:
     """The ``n`` largest rows by ``by`` plus every row tied with the N-th."""
-    return n_with_ties(df, by, n, descending=True)
+    return n_with_ties(df, by, n, descending=True, large=large)
 
 
-def bottom_n_with_ties(df: DataFrame, by: str, n: int) -> DataFrame:
+def bottom_n_with_ties(df: DataFrame, by: str, n: int, large: bool | None = None) -> DataFrame:
     """The ``n`` smallest rows by ``by`` plus every row tied with the N-th."""
-    return n_with_ties(df, by, n, descending=False)
+    return n_with_ties(df, by, n, descending=False, large=large)
 
 
-def places_of_top(df: DataFrame, by: str, n: int) -> DataFrame:
-    """Place (1 + number of strictly larger values) of every value among the
-    first ``n`` rows by ``by`` descending, NULLs last. At most ``n`` rows.
+def places_of_top(df: DataFrame, by: str, n: int, large: bool | None = None) -> DataFrame:
+    """Place (1 + number of strictly larger values, NULLs last) of the values
+    among the first ``n`` rows by ``by`` descending: columns ``_v``, ``_place``.
 
     A row tied with a value in the first ``n`` has that value's place, since
-    every larger row is among the first ``n`` too.
+    every larger row is among the first ``n`` too. Up to :data:`LARGE_N` the
+    places come from the ``n``-row head (a window over at most ``n`` rows);
+    beyond it, for an integer column, from prefix counts over the distinct
+    values.
     """
+    if _counted(df, by, n, large):
+        pos = value_positions(df, by)
+        valued = pos.select(
+            F.col(by).alias("_v"),
+            (F.lit(1) + F.col("_all") - F.col("_below") - F.col("_c")).alias("_place"),
+        )
+        # NULL ranks after every value: its place is 1 + the non-NULL rows.
+        non_null = df.select(F.count(by)).scalar()
+        nulls = df.where(F.col(by).isNull()).limit(1).select(
+            F.lit(None).cast(df.schema[by].dataType).alias("_v"),
+            (F.lit(1) + non_null).alias("_place"),
+        )
+        return valued.where(F.col("_place") <= n).unionByName(nulls)
     head = df.select(F.col(by).alias("_v")).orderBy(ordering("_v", True)).limit(_limit(n))
     counts = head.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
     # A window over at most n rows: bounded by the report size.
@@ -95,12 +139,14 @@ def places_of_top(df: DataFrame, by: str, n: int) -> DataFrame:
     )
 
 
-def top_n_with_places(df: DataFrame, by: str, n: int, place: str = "place") -> DataFrame:
+def top_n_with_places(
+    df: DataFrame, by: str, n: int, place: str = "place", large: bool | None = None
+) -> DataFrame:
     """:func:`top_n_with_ties` plus each row's place (``RANK()`` with NULLs last)."""
-    winners = top_n_with_ties(df, by, n)
+    winners = top_n_with_ties(df, by, n, large)
     if n == 0:
         return winners.withColumn(place, F.lit(None).cast("int"))
-    places = places_of_top(df, by, n)
+    places = places_of_top(df, by, n, large)
     if n <= BROADCAST_ROW_BOUND:
         places = F.broadcast(places)
     joined = winners.join(places, F.col(by).eqNullSafe(places["_v"]), "inner")
@@ -205,24 +251,19 @@ def top_n_per_group_exact(
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def rank_all(
-    df: DataFrame, by: str, most: str, least: str, bucket_bits: int = 12
-) -> DataFrame:
-    """Add both ranks of the integral column ``by`` to every row whose value
-    is not NULL (rows with a NULL value are left out).
-
-    ``most`` is 1 plus the number of rows with a strictly larger value and
-    ``least`` 1 plus the number with a strictly smaller one.
+def value_positions(df: DataFrame, by: str, bucket_bits: int = 12) -> DataFrame:
+    """One row per distinct non-NULL value of the integer column ``by``: ``_c``
+    rows hold it, ``_below`` rows hold a smaller value, ``_all`` rows hold any.
 
     The counts come from prefix sums over the distinct values, in two levels so
     no single task sees every value: values are grouped into buckets of
     ``2**bucket_bits`` consecutive integers; one small window orders the bucket
     totals, and a window partitioned by bucket orders the values inside each
-    bucket. The ranks join back to the rows on the value.
+    bucket.
     """
-    df = df.where(F.col(by).isNotNull())
     hist = (
-        df.groupBy(by)
+        df.where(F.col(by).isNotNull())
+        .groupBy(by)
         .agg(F.count(F.lit(1)).alias("_c"))
         .withColumn("_b", F.shiftright(F.col(by), bucket_bits))
     )
@@ -238,15 +279,25 @@ def rank_all(
     values = hist.select(
         by, "_b", "_c", F.coalesce(F.sum("_c").over(within), F.lit(0)).alias("_below_in")
     )
-    ranks = values.join(buckets, on="_b").select(
+    return values.join(buckets, on="_b").select(
+        by, "_c", (F.col("_below_bucket") + F.col("_below_in")).alias("_below"), "_all"
+    )
+
+
+def rank_all(
+    df: DataFrame, by: str, most: str, least: str, bucket_bits: int = 12
+) -> DataFrame:
+    """Add both ranks of the integral column ``by`` to every row whose value
+    is not NULL (rows with a NULL value are left out).
+
+    ``most`` is 1 plus the number of rows with a strictly larger value and
+    ``least`` 1 plus the number with a strictly smaller one, both from
+    :func:`value_positions`, joined back to the rows on the value.
+    """
+    df = df.where(F.col(by).isNotNull())
+    ranks = value_positions(df, by, bucket_bits).select(
         by,
-        (F.lit(1) + F.col("_below_bucket") + F.col("_below_in")).alias(least),
-        (
-            F.lit(1)
-            + F.col("_all")
-            - F.col("_below_bucket")
-            - F.col("_below_in")
-            - F.col("_c")
-        ).alias(most),
+        (F.lit(1) + F.col("_below")).alias(least),
+        (F.lit(1) + F.col("_all") - F.col("_below") - F.col("_c")).alias(most),
     )
     return df.join(ranks, on=by, how="inner")

@@ -88,6 +88,7 @@ def test_job_matches_sql(spark, tables, name):
         dict(start_year=2019, end_year=2010, crime_type="Assault", n=5),
         dict(start_year=2015, end_year=2016, crime_type="Méfait", n=1),
         dict(start_year=2009, end_year=2024, crime_type="Assault", n=1500),
+        dict(start_year=2012, end_year=2014, crime_type="Assault", n=150_000),
     ],
 )
 def test_type_reports_other_parameters(spark, data_dir, params):

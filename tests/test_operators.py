@@ -27,10 +27,10 @@ def beaten_by(v, others, descending):
 
 
 @SETTINGS
-@given(vals=values, n=st.integers(0, 7), descending=st.booleans())
-def test_n_with_ties(spark, vals, n, descending):
+@given(vals=values, n=st.integers(0, 7), descending=st.booleans(), large=st.booleans())
+def test_n_with_ties(spark, vals, n, descending, large):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v long")
-    got = n_with_ties(df, "v", n, descending).collect()
+    got = n_with_ties(df, "v", n, descending, large=large).collect()
     expected = [(i, v) for i, v in enumerate(vals) if beaten_by(v, vals, descending) < n]
     assert diff_rows(got, expected) is None
 

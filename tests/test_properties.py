@@ -127,10 +127,11 @@ def test_rank_all_matches_sql_rank(spark, values, bits):
 
 
 @SETTINGS
-@given(values=st.lists(st.one_of(st.none(), st.integers(-5, 5)), max_size=25), n=st.integers(1, 8))
-def test_places_match_rank_with_nulls_last(spark, values, n):
+@given(values=st.lists(st.one_of(st.none(), st.integers(-5, 5)), max_size=25), n=st.integers(1, 8),
+       large=st.booleans())
+def test_places_match_rank_with_nulls_last(spark, values, n, large):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v long")
-    got = top_n_with_places(df, "v", n).select("id", "v", "place")
+    got = top_n_with_places(df, "v", n, large=large).select("id", "v", "place")
 
     def place(v):
         if v is None:
