@@ -176,6 +176,20 @@ def monthly_profile_legacy_label(
     return _publish(spark, "monthly_profile_legacy_label", df, save, runs, _by_month())
 
 
+def monthly_profile_by_year(
+    spark: SparkSession,
+    root: str,
+    start_year: int = START_YEAR,
+    end_year: int = END_YEAR,
+    crime_type: str = CRIME_TYPE,
+) -> DataFrame:
+    """Records of one type per year and calendar month, gaps filled with 0."""
+    _years(start_year, end_year)
+    return monthly_plans.monthly_profile_by_year(
+        read_incidents(spark, root), start_year, end_year, crime_type
+    )
+
+
 def type_month_counts(
     spark: SparkSession,
     root: str,

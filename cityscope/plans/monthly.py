@@ -71,6 +71,41 @@ def monthly_profile(
     )
 
 
+def year_calendar(spark: SparkSession, start_year: int, end_year: int) -> DataFrame:
+    """Every (year, month) of the inclusive year range, months 1 to 12, made by
+    generators; empty for a reversed range."""
+    if end_year < start_year:
+        return spark.range(0).select(
+            F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month")
+        )
+    years = spark.range(1).select(
+        F.explode(F.sequence(F.lit(start_year), F.lit(end_year))).alias("year")
+    )
+    return years.select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+
+
+def monthly_profile_by_year(
+    incidents: DataFrame, start_year: int, end_year: int, crime_type: str
+) -> DataFrame:
+    """Records of one type per year and month of the range -- the monthly
+    profile without pooling the years. Every year of the range gets months 1
+    to 12 (0 where it has no record) plus any other month value it has (NULL,
+    0, 13); ordered by year, then month with NULL last."""
+    rows = incident_rows_for_type(incidents, start_year, end_year, crime_type).select(
+        "year", "month", F.col("incidents_count").alias("_v")
+    )
+    spark = incidents.sparkSession
+    calendar = year_calendar(spark, start_year, end_year).select(
+        "year", "month", F.lit(None).cast("long").alias("_v")
+    )
+    counted = rows.unionByName(calendar).groupBy("year", "month").agg(
+        F.count("_v").alias("i_c")
+    )
+    return counted.select("year", "month", F.lit(crime_type).alias("crime_type"), "i_c").orderBy(
+        "year", F.asc_nulls_last("month")
+    )
+
+
 def type_month_counts(
     incidents: DataFrame, start_year: int, end_year: int, crime_type: str
 ) -> DataFrame:
@@ -180,6 +215,25 @@ FROM (
 ORDER BY month NULLS LAST
 """
 
+# Reference SQL for the record profile per year and month.
+MONTHLY_PROFILE_BY_YEAR_SQL = f"""
+WITH matching AS ({_MATCHING}),
+counted AS (SELECT year, month, count(incidents_count) AS i_c FROM matching GROUP BY year, month),
+calendar AS (
+    SELECT CAST(y.range AS INTEGER) AS year, CAST(m.range AS INTEGER) AS month
+    FROM range({{start_year}}, {{end_year}} + 1) y, range(1, 13) m
+)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       {{crime_type}} AS crime_type, CAST(i_c AS BIGINT) AS i_c
+FROM (
+    SELECT year, month, i_c FROM counted
+    UNION ALL
+    SELECT c.year, c.month, 0 FROM calendar c
+    WHERE NOT EXISTS (SELECT 1 FROM counted k WHERE k.year = c.year AND k.month = c.month)
+)
+ORDER BY year, month NULLS LAST
+"""
+
 # Reference SQL for the raw records of one type in a year range.
 INCIDENT_ROWS_FOR_TYPE_SQL = f"""
 SELECT neighbourhood_name, year, month, crime_type, incidents_count FROM ({_MATCHING})

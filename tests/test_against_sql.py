@@ -60,6 +60,7 @@ CASES = {
     "duplicate_neighbourhood_keys": (Q.DUPLICATE_NEIGHBOURHOOD_KEYS_SQL, {}, False),
     "name_spelling_matches": (Q.NAME_SPELLING_MATCHES_SQL, {}, False),
     "crime_type_spellings": (Q.CRIME_TYPE_SPELLINGS_SQL, Y, False),
+    "monthly_profile_by_year": (M.MONTHLY_PROFILE_BY_YEAR_SQL, T, True),
 }
 
 TABLES = ("crime_incidents", "population", "coordinates")
@@ -94,9 +95,10 @@ def test_job_matches_sql(spark, tables, name):
 def test_type_reports_other_parameters(spark, data_dir, params):
     root = os.path.join(data_dir, "sf0.01")
     con = duck_for_paths({t: f"{root}/{t}.parquet" for t in TABLES})
-    for name in ("monthly_profile", "crime_hotspots", "hotspot_candidates", "hotspot_markers"):
+    for name in ("monthly_profile", "monthly_profile_by_year", "crime_hotspots",
+                 "hotspot_candidates", "hotspot_markers"):
         sql, _, ordered = CASES[name]
-        kwargs = {k: v for k, v in params.items() if name != "monthly_profile" or k != "n"}
+        kwargs = {k: v for k, v in params.items() if not name.startswith("monthly") or k != "n"}
         got = getattr(jobs, name)(spark, root, **kwargs).collect()
         assert diff_rows(got, run_sql(con, sql, **kwargs), ordered=ordered) is None, name
     for name in ("crime_rate_ranking", "yearly_rate_ranking", "crime_hotspots_all_types"):

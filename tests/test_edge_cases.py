@@ -161,3 +161,13 @@ def test_rate_markers_label_and_radius(city):
     assert got["DOGWOOD"].radius == pytest.approx(600.0)
     assert got["ELM"].label == "ELM <br> Assault <br> " and got["ELM"].radius is None
     assert got["ALDER"].zoom == 11 and got["ALDER"].center_latitude == 53.5444
+
+
+def test_monthly_profile_by_year(city):
+    incidents, _, _ = city
+    rows = monthly.monthly_profile_by_year(incidents, 2015, 2016, "Assault").collect()
+    assert len(rows) == 24
+    got = {(r.year, r.month): r.i_c for r in rows if r.i_c}
+    assert got == {(2015, 1): 1, (2015, 3): 1, (2015, 5): 1, (2015, 12): 2,
+                   (2016, 1): 2, (2016, 3): 1, (2016, 5): 1}
+    assert [(r.year, r.month) for r in rows][:3] == [(2015, 1), (2015, 2), (2015, 3)]
