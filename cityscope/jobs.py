@@ -497,6 +497,22 @@ def crime_rate_ranking(
     return _publish(spark, "crime_rate_ranking", df, save, runs)
 
 
+def crime_rate_ranking_with_ties(
+    spark: SparkSession,
+    root: str,
+    start_year: int = START_YEAR,
+    end_year: int = END_YEAR,
+    n: int = N,
+) -> DataFrame:
+    """The crime-rate ranking keeping every name tied with the n-th ratio."""
+    check_n(n)
+    _years(start_year, end_year)
+    return rate_plans.crime_rate_ranking_with_ties(
+        read_incidents(spark, root), read_population(spark, root), read_coordinates(spark, root),
+        start_year, end_year, n,
+    )
+
+
 def rate_markers(
     spark: SparkSession,
     root: str,

@@ -22,6 +22,7 @@ from cityscope.operators.ranking import (
     check_n,
     top_n_exact,
     top_n_per_group_exact,
+    top_n_with_places,
 )
 from cityscope.plans.population import resident_population
 from cityscope.schemas import KEY
@@ -153,6 +154,32 @@ def rate_candidates(
     )
 
 
+def crime_rate_ranking_with_ties(
+    incidents: DataFrame,
+    population: DataFrame,
+    coordinates: DataFrame,
+    start_year: int,
+    end_year: int,
+    n: int,
+) -> DataFrame:
+    """The crime-rate ranking without the exact cut: every name whose ratio
+    fewer than ``n`` names exceed (``RANK() <= n``, NULL ratios last), with its
+    place, dominant type and every location row of the name.
+
+    Compared with :func:`crime_rate_ranking` it shows the names the exact cut
+    drops at a tie. Ties make the winner count unbounded, so the winners are
+    not hinted for broadcast.
+    """
+    check_n(n)
+    type_totals = _type_totals(incidents, start_year, end_year, False)
+    rates = _ratios(type_totals, population, [KEY])
+    winners = top_n_with_places(rates, "ratio", n)
+    ranked = _with_dominant(winners, type_totals, [KEY], ["ratio", "place"], BROADCAST_ROW_BOUND + 1)
+    return attach_coordinates(ranked, coordinates).select(
+        KEY, "place", "crime_type", "ratio", "latitude", "longitude"
+    )
+
+
 def crime_rate_ranking(
     incidents: DataFrame,
     population: DataFrame,
@@ -280,6 +307,17 @@ SELECT r.neighbourhood_name, r.crime_type, r.ratio, c.latitude, c.longitude
 FROM ({_RATES}) r JOIN coordinates c ON r.neighbourhood_name = c.neighbourhood_name
 """
 
+# Reference SQL for the crime-rate ranking keeping ties at the n-th ratio.
+CRIME_RATE_RANKING_WITH_TIES_SQL = f"""
+WITH ranked AS (
+    SELECT *, rank() OVER (ORDER BY ratio DESC NULLS LAST) AS place FROM ({_RATES})
+)
+SELECT r.neighbourhood_name, CAST(r.place AS INTEGER) AS place, r.crime_type, r.ratio,
+       c.latitude, c.longitude
+FROM ranked r JOIN coordinates c ON r.neighbourhood_name = c.neighbourhood_name
+WHERE r.place <= {{n}}
+"""
+
 # Reference SQL for the ranking of each single year.
 YEARLY_RATE_RANKING_SQL = """
 WITH type_totals AS (

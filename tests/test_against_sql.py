@@ -61,6 +61,7 @@ CASES = {
     "name_spelling_matches": (Q.NAME_SPELLING_MATCHES_SQL, {}, False),
     "crime_type_spellings": (Q.CRIME_TYPE_SPELLINGS_SQL, Y, False),
     "monthly_profile_by_year": (M.MONTHLY_PROFILE_BY_YEAR_SQL, T, True),
+    "crime_rate_ranking_with_ties": (R.CRIME_RATE_RANKING_WITH_TIES_SQL, dict(Y, **N), False),
 }
 
 TABLES = ("crime_incidents", "population", "coordinates")
@@ -101,7 +102,8 @@ def test_type_reports_other_parameters(spark, data_dir, params):
         kwargs = {k: v for k, v in params.items() if not name.startswith("monthly") or k != "n"}
         got = getattr(jobs, name)(spark, root, **kwargs).collect()
         assert diff_rows(got, run_sql(con, sql, **kwargs), ordered=ordered) is None, name
-    for name in ("crime_rate_ranking", "yearly_rate_ranking", "crime_hotspots_all_types"):
+    for name in ("crime_rate_ranking", "crime_rate_ranking_with_ties", "yearly_rate_ranking",
+                 "crime_hotspots_all_types"):
         sql, _, ordered = CASES[name]
         kwargs = dict(start_year=params["start_year"], end_year=params["end_year"], n=params["n"])
         got = getattr(jobs, name)(spark, root, **kwargs).collect()

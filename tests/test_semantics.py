@@ -216,3 +216,17 @@ def test_report_size_beyond_limit_range_keeps_everything(make_tables):
     assert hotspots.hotspot_candidates(incidents, 2015, 2016, "Assault", huge).count() == 8
     assert rates.rate_candidates(incidents, pop, 2015, 2016, huge).count() == 7
     assert population.population_extremes(pop, coords, huge).count() == 10
+
+
+def test_rate_ranking_with_ties_keeps_the_tie(make_tables):
+    incidents, pop, coords = make_tables(
+        incidents=[("C", 2015, 1, "X", 10), ("B", 2015, 1, "X", 10), ("A", 2015, 1, "X", 5)],
+        population=[("A", 100, 0, 0), ("B", 100, 0, 0), ("C", 100, 0, 0)],
+        coordinates=[("A", 1.0, 1.0), ("B", 1.0, 1.0), ("C", 1.0, 1.0)],
+    )
+    got = rates.crime_rate_ranking_with_ties(incidents, pop, coords, 2015, 2015, 1).collect()
+    assert sorted((r.neighbourhood_name, r.place) for r in got) == [("B", 1), ("C", 1)]
+    got = rates.crime_rate_ranking_with_ties(incidents, pop, coords, 2015, 2015, 2).collect()
+    assert sorted((r.neighbourhood_name, r.place) for r in got) == [("B", 1), ("C", 1)]
+    got = rates.crime_rate_ranking_with_ties(incidents, pop, coords, 2015, 2015, 3).collect()
+    assert sorted((r.neighbourhood_name, r.place) for r in got) == [("A", 3), ("B", 1), ("C", 1)]
