@@ -54,9 +54,23 @@ def marker_label(*parts: Column | str, sep: str, suffix: str = "") -> Column:
     return F.concat(F.concat_ws(sep, *texts), F.lit(suffix))
 
 
-@F.pandas_udf(T.StringType())
-def _nfc(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+def _composition_udf():
+    """Unicode canonical composition as an Arrow-batched UDF.
+
+    The function is defined inside this factory so it is shipped to the
+    Python workers by value. The UDF is marked nondeterministic so the
+    optimizer never infers or moves a predicate that contains it: the key
+    must stay on the distinct values it is applied to, not be pushed through
+    a join onto raw rows.
+    """
+
+    def compose(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+
+    return F.pandas_udf(compose, T.StringType()).asNondeterministic()
+
+
+_nfc = _composition_udf()
 
 
 def spelling_key(value: Column | str, fold: str = "upper") -> Column:

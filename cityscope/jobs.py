@@ -357,6 +357,23 @@ def crime_hotspots(
     return _publish(spark, "crime_hotspots", df, save, runs)
 
 
+def crime_hotspots_any_spelling(
+    spark: SparkSession,
+    root: str,
+    start_year: int = START_YEAR,
+    end_year: int = END_YEAR,
+    crime_type: str = CRIME_TYPE,
+    n: int = N,
+) -> DataFrame:
+    """The located hotspots pooled over every spelling of a crime type."""
+    check_n(n)
+    _years(start_year, end_year)
+    return hotspot_plans.crime_hotspots_any_spelling(
+        read_incidents(spark, root), read_coordinates(spark, root), start_year, end_year,
+        crime_type, n,
+    )
+
+
 def hotspot_centroid(
     spark: SparkSession,
     root: str,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityscope.functions.expressions import spelling_key
 from cityscope.operators.aggregates import centroid, sum_by
 from cityscope.operators.filters import filter_year_range
 from cityscope.operators.joins import attach_coordinates
@@ -61,6 +62,51 @@ def crime_hotspots(
     )
 
 
+def crime_hotspots_any_spelling(
+    incidents: DataFrame,
+    coordinates: DataFrame,
+    start_year: int,
+    end_year: int,
+    crime_type: str,
+    n: int,
+) -> DataFrame:
+    """:func:`crime_hotspots` pooled over every spelling of ``crime_type``:
+    records count when their type has the same spelling key (Unicode form,
+    outer and repeated spaces, case) as the type asked for.
+
+    One scan sums incidents per (name, type). The matching spellings are
+    found among the distinct type values (a second, narrow scan of the type
+    column only), so the key's Python step sees each type value once; they
+    are joined to the sums with an inner join, which the optimizer does not
+    push below the aggregation.
+    """
+    check_n(n)
+    rows = filter_year_range(incidents, start_year, end_year).where(
+        F.col("crime_type").isNotNull()
+    )
+    by_type = sum_by(rows, [KEY, "crime_type"], "incidents_count", "total_incidents")
+    target = (
+        incidents.sparkSession.range(1)
+        .select(spelling_key(F.lit(crime_type), fold="lower"))
+        .scalar()
+    )
+    spellings = (
+        by_type.select("crime_type")
+        .distinct()
+        .where(spelling_key("crime_type", fold="lower") == target)
+    )
+    pooled = sum_by(
+        by_type.join(spellings, on="crime_type", how="inner"),
+        [KEY],
+        "total_incidents",
+        "total_incidents",
+    )
+    winners = top_n_with_ties(pooled, "total_incidents", n)
+    return attach_coordinates(winners, coordinates).select(
+        KEY, "total_incidents", "latitude", "longitude"
+    )
+
+
 def hotspot_centroid(hotspots: DataFrame) -> DataFrame:
     """One row: the mean position of the located winners, zeros included."""
     return centroid(hotspots)
@@ -124,6 +170,28 @@ SELECT avg(latitude) AS center_latitude, avg(longitude) AS center_longitude
 FROM ({CRIME_HOTSPOTS_SQL})
 """
 
+# Reference SQL (DuckDB) for the located hotspots pooled over every spelling of a type.
+CRIME_HOTSPOTS_ANY_SPELLING_SQL = """
+WITH keyed AS (
+    SELECT neighbourhood_name, incidents_count,
+           lower(regexp_replace(trim(nfc_normalize(crime_type), ' '), '\\s+', ' ', 'g')) AS type_key
+    FROM crime_incidents
+    WHERE year BETWEEN {start_year} AND {end_year} AND crime_type IS NOT NULL
+),
+totals AS (
+    SELECT neighbourhood_name, CAST(sum(incidents_count) AS BIGINT) AS total_incidents
+    FROM keyed
+    WHERE type_key = lower(regexp_replace(trim(nfc_normalize({crime_type}), ' '), '\\s+', ' ', 'g'))
+    GROUP BY neighbourhood_name
+),
+placed AS (
+    SELECT *, rank() OVER (ORDER BY total_incidents DESC NULLS LAST) AS place FROM totals
+)
+SELECT p.neighbourhood_name, p.total_incidents, c.latitude, c.longitude
+FROM placed p JOIN coordinates c ON p.neighbourhood_name = c.neighbourhood_name
+WHERE p.place <= {n}
+"""
+
 # Reference SQL for the located hotspots of every type.
 CRIME_HOTSPOTS_ALL_TYPES_SQL = """
 WITH totals AS (

@@ -7,7 +7,7 @@ crime-type spellings exist to choose from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityscope.functions.expressions import spelling_key
@@ -120,46 +120,57 @@ def name_spelling_matches(
     records and incidents the reports would recover.
 
     One row per crime name, table and matching dimension name. The fact table
-    is reduced to one row per name before any join, and the spelling key is
-    computed on distinct names only.
+    is reduced to one row per name and flagged for exact matches (left joins
+    against distinct dimension names) before the spelling key is computed, on
+    the unmatched names only; one join on the key then covers both tables.
     """
     per_name = (
         incidents.where(F.col(KEY).isNotNull())
         .groupBy(KEY)
         .agg(F.count(F.lit(1)).alias("records"), F.sum("incidents_count").alias("incidents"))
     )
-    out = None
-    for table_name, dim in (("population", population), ("coordinates", coordinates)):
-        names = dim.select(KEY).where(F.col(KEY).isNotNull()).distinct()
-        missing = per_name.join(names, on=KEY, how="left_anti").withColumn(
-            "_key", spelling_key(KEY)
-        )
-        keyed = names.select(
-            F.col(KEY).alias("matched_name"), spelling_key(KEY).alias("_key")
-        )
-        rows = missing.join(keyed, on="_key", how="inner").select(
-            KEY,
-            F.lit(table_name).alias("table_name"),
-            "matched_name",
-            "records",
-            "incidents",
-        )
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    flagged = flag_presence(per_name, population, KEY, "has_population")
+    flagged = flag_presence(flagged, coordinates, KEY, "has_coordinates")
+    missing = flagged.where(~(F.col("has_population") & F.col("has_coordinates"))).withColumn(
+        "_key", spelling_key(KEY)
+    )
+    names = [
+        dim.select(F.lit(table_name).alias("table_name"), F.col(KEY).alias("matched_name"))
+        .where(F.col("matched_name").isNotNull())
+        .distinct()
+        for table_name, dim in (("population", population), ("coordinates", coordinates))
+    ]
+    keyed = names[0].unionByName(names[1]).withColumn("_key", spelling_key("matched_name"))
+    lacking = ((F.col("table_name") == "population") & ~F.col("has_population")) | (
+        (F.col("table_name") == "coordinates") & ~F.col("has_coordinates")
+    )
+    return (
+        missing.join(keyed, on="_key", how="inner")
+        .where(lacking)
+        .select(KEY, "table_name", "matched_name", "records", "incidents")
+    )
 
 
 def crime_type_spellings(incidents: DataFrame, start_year: int, end_year: int) -> DataFrame:
     """Crime-type values grouped by a spelling key that ignores Unicode form,
     outer and repeated spaces and case, with each value's records and
     incidents and the number of values sharing its key -- the spellings a
-    type-specific report would treat as different types."""
+    type-specific report would treat as different types.
+
+    The key is computed on the per-type totals (one row per type value); the
+    variant count is a window over the key, whose groups are the few spellings
+    of one type.
+    """
     totals = crime_type_totals(incidents, start_year, end_year).where(
         F.col("crime_type").isNotNull()
     )
     keyed = totals.withColumn("type_key", spelling_key("crime_type", fold="lower"))
-    variants = keyed.groupBy("type_key").agg(F.count(F.lit(1)).alias("spellings"))
-    return keyed.join(variants, on="type_key").select(
-        "type_key", "crime_type", "records", "incidents", "spellings"
+    return keyed.select(
+        "type_key",
+        "crime_type",
+        "records",
+        "incidents",
+        F.count(F.lit(1)).over(Window.partitionBy("type_key")).alias("spellings"),
     )
 
 

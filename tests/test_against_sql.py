@@ -62,6 +62,7 @@ CASES = {
     "crime_type_spellings": (Q.CRIME_TYPE_SPELLINGS_SQL, Y, False),
     "monthly_profile_by_year": (M.MONTHLY_PROFILE_BY_YEAR_SQL, T, True),
     "crime_rate_ranking_with_ties": (R.CRIME_RATE_RANKING_WITH_TIES_SQL, dict(Y, **N), False),
+    "crime_hotspots_any_spelling": (H.CRIME_HOTSPOTS_ANY_SPELLING_SQL, dict(T, **N), False),
 }
 
 TABLES = ("crime_incidents", "population", "coordinates")
@@ -97,7 +98,7 @@ def test_type_reports_other_parameters(spark, data_dir, params):
     root = os.path.join(data_dir, "sf0.01")
     con = duck_for_paths({t: f"{root}/{t}.parquet" for t in TABLES})
     for name in ("monthly_profile", "monthly_profile_by_year", "crime_hotspots",
-                 "hotspot_candidates", "hotspot_markers"):
+                 "hotspot_candidates", "hotspot_markers", "crime_hotspots_any_spelling"):
         sql, _, ordered = CASES[name]
         kwargs = {k: v for k, v in params.items() if not name.startswith("monthly") or k != "n"}
         got = getattr(jobs, name)(spark, root, **kwargs).collect()

@@ -83,6 +83,8 @@ def final_plan(df):
         "monthly_profile", "crime_hotspots", "hotspot_candidates", "hotspot_markers",
         "crime_rate_ranking", "rate_candidates", "yearly_rate_ranking", "rate_markers",
         "crime_hotspots_all_types", "monthly_profile_all_types", "neighbourhood_crime_profile",
+        "crime_rate_ranking_with_ties", "monthly_profile_by_year", "name_spelling_matches",
+        "crime_type_spellings",
     ],
 )
 def test_fact_table_is_scanned_once(spark, root, name):
@@ -101,3 +103,12 @@ def test_per_group_cuts_use_window_group_limit(spark, root):
         df = build(spark, root, name)
         df.collect()
         assert "WindowGroupLimit" in plan_text(df), name
+
+
+def test_spelling_hotspots_key_only_distinct_types(spark, root):
+    plan = final_plan(build(spark, root, "crime_hotspots_any_spelling"))
+    scans = [l for l in plan.splitlines() if "FileScan parquet" in l and "crime_incidents" in l]
+    assert len(scans) == 2, plan
+    assert sum("incidents_count" in l for l in scans) == 1, plan
+    python_inputs = [l for l in plan.splitlines() if "ArrowEvalPython" in l]
+    assert python_inputs, plan

@@ -230,3 +230,23 @@ def test_rate_ranking_with_ties_keeps_the_tie(make_tables):
     assert sorted((r.neighbourhood_name, r.place) for r in got) == [("B", 1), ("C", 1)]
     got = rates.crime_rate_ranking_with_ties(incidents, pop, coords, 2015, 2015, 3).collect()
     assert sorted((r.neighbourhood_name, r.place) for r in got) == [("A", 3), ("B", 1), ("C", 1)]
+
+
+def test_hotspots_any_spelling_pool_variants(make_tables):
+    incidents, _, coords = make_tables(
+        incidents=[
+            ("A", 2015, 1, "Assault", 3),
+            ("A", 2015, 1, " ASSAULT", 4),
+            ("B", 2015, 1, "assault ", 5),
+            ("B", 2015, 1, "Robbery", 50),
+            ("C", 2015, 1, "Méfait", 1),
+            ("C", 2015, 1, "Me\u0301fait", 9),  # made-up record: E followed by a combining accent
+        ],
+        coordinates=[("A", 1.0, 1.0), ("B", 2.0, 2.0), ("C", 3.0, 3.0)],
+    )
+    got = sorted((r.neighbourhood_name, r.total_incidents)
+                 for r in hotspots.crime_hotspots_any_spelling(incidents, coords, 2015, 2015, "assault", 5).collect())
+    assert got == [("A", 7), ("B", 5)]
+    got = [(r.neighbourhood_name, r.total_incidents)
+           for r in hotspots.crime_hotspots_any_spelling(incidents, coords, 2015, 2015, "MÉFAIT", 1).collect()]
+    assert got == [("C", 10)]
