@@ -1,9 +1,10 @@
 """Runnable jobs: each reads the input tables under a folder and returns one
-report as a lazy DataFrame.
+report as a DataFrame.
 
 Every job takes the Spark session and the folder holding the tables
 (``crime_incidents``, ``population``, ``coordinates``, either raw as
-``<name>.parquet`` or as ingested typed tables ``<name>/``), plus the report's parameters with the defaults below.
+``<name>.parquet`` or as ingested typed tables ``<name>/``), plus the
+report's parameters with the defaults below.
 Report sizes and year ranges are checked before any table is read. The ingest
 jobs write typed tables and return them as stored. The report jobs -- the
 monthly profiles, the three rankings and their marker tables -- save each
@@ -50,15 +51,18 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
 
 
 def read_incidents(spark: SparkSession, root: str) -> DataFrame:
-    return scan_table(spark, table_path(spark, root, "crime_incidents"), TABLE_SCHEMAS["crime_incidents"])
+    path = table_path(spark, root, "crime_incidents")
+    return scan_table(spark, path, TABLE_SCHEMAS["crime_incidents"])
 
 
 def read_population(spark: SparkSession, root: str) -> DataFrame:
-    return scan_table(spark, table_path(spark, root, "population"), TABLE_SCHEMAS["population"])
+    path = table_path(spark, root, "population")
+    return scan_table(spark, path, TABLE_SCHEMAS["population"])
 
 
 def read_coordinates(spark: SparkSession, root: str) -> DataFrame:
-    return scan_table(spark, table_path(spark, root, "coordinates"), TABLE_SCHEMAS["coordinates"])
+    path = table_path(spark, root, "coordinates")
+    return scan_table(spark, path, TABLE_SCHEMAS["coordinates"])
 
 
 def _years(start_year: int, end_year: int) -> None:
@@ -135,7 +139,9 @@ def monthly_profile(
 ) -> DataFrame:
     """Records of one type per calendar month, gaps filled with 0."""
     _years(start_year, end_year)
-    df = monthly_plans.monthly_profile(read_incidents(spark, root), start_year, end_year, crime_type)
+    df = monthly_plans.monthly_profile(
+        read_incidents(spark, root), start_year, end_year, crime_type
+    )
     return _publish(spark, "monthly_profile", df, save, runs, _by_month())
 
 

@@ -181,7 +181,8 @@ def _needs_salt(df: DataFrame, n: int, salted: bool | None) -> bool:
     """
     if salted is not None:
         return salted
-    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    conf = df.sparkSession.conf
+    threshold = int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     return n > threshold
 
 

@@ -88,10 +88,15 @@ def _ratios(type_totals: DataFrame, population: DataFrame, keys: list[str]) -> D
 
 
 def _with_dominant(
-    winners: DataFrame, type_totals: DataFrame, keys: list[str], carry: list[str], bound: int
+    winners: DataFrame,
+    type_totals: DataFrame,
+    keys: list[str],
+    carry: list[str],
+    bound: int | None,
 ) -> DataFrame:
-    """The ``winners`` (at most ``bound`` rows, unique ``keys``) with their
-    dominant type, keeping the ``carry`` columns.
+    """The ``winners`` (at most ``bound`` rows, unique ``keys``; ``None`` when
+    their number has no bound) with their dominant type, keeping the
+    ``carry`` columns.
 
     Only the winners' (name, type) sums are ranked: the sums are joined with
     the winners -- broadcast when ``bound`` is small -- so the sort-based pick
@@ -102,7 +107,7 @@ def _with_dominant(
     shared with the ranking branch.
     """
     chosen = winners.select(*keys, *carry)
-    if bound <= BROADCAST_ROW_BOUND:
+    if bound is not None and bound <= BROADCAST_ROW_BOUND:
         chosen = F.broadcast(chosen)
     sums = type_totals.join(chosen, on=keys, how="inner")
     return first_by_order(
@@ -174,7 +179,7 @@ def crime_rate_ranking_with_ties(
     type_totals = _type_totals(incidents, start_year, end_year, False)
     rates = _ratios(type_totals, population, [KEY])
     winners = top_n_with_places(rates, "ratio", n)
-    ranked = _with_dominant(winners, type_totals, [KEY], ["ratio", "place"], BROADCAST_ROW_BOUND + 1)
+    ranked = _with_dominant(winners, type_totals, [KEY], ["ratio", "place"], None)
     return attach_coordinates(ranked, coordinates).select(
         KEY, "place", "crime_type", "ratio", "latitude", "longitude"
     )
