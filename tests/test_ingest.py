@@ -209,3 +209,15 @@ def test_report_jobs_save_numbered_runs(spark, scratch, data_dir):
     with pytest.raises(ValueError):
         jobs.crime_rate_ranking(spark, root, n=-1, runs=scratch)
     assert existing_runs(spark, scratch, "crime_rate_ranking") == []
+
+
+def test_rerun_after_partial_write_leaves_one_copy(spark, scratch):
+    src = write_parquet(spark, ODD_RECORDS, CRIME_INCIDENTS, f"{scratch}/src")
+    target = f"{scratch}/crime"
+    # Leftovers of an interrupted earlier run: committed files of another
+    # year and an uncommitted temporary folder.
+    spark.createDataFrame([("Z", 1999, 1, "Q", 1)], CRIME_INCIDENTS).write.partitionBy("year").parquet(target)
+    os.makedirs(f"{target}/_temporary/0/task_x", exist_ok=True)
+    stored = ingest_table(spark, "crime_incidents", src, target)
+    assert rows_of(stored) == sorted(ODD_RECORDS, key=repr)
+    assert "year=1999" not in os.listdir(target)
