@@ -221,3 +221,13 @@ def test_rerun_after_partial_write_leaves_one_copy(spark, scratch):
     stored = ingest_table(spark, "crime_incidents", src, target)
     assert rows_of(stored) == sorted(ODD_RECORDS, key=repr)
     assert "year=1999" not in os.listdir(target)
+
+
+def test_concurrent_runs_get_distinct_numbers(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    frames = [spark.createDataFrame([(i,)], "x int") for i in range(4)]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        paths = list(pool.map(lambda df: save_run(df, scratch, "report"), frames))
+    assert sorted(p.rsplit("=", 1)[1] for p in paths) == ["1", "2", "3", "4"]
+    assert sorted(r.x for p in paths for r in read_run(spark, p).collect()) == [0, 1, 2, 3]
