@@ -89,3 +89,25 @@ def test_flag_presence_never_multiplies(spark):
     right = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
     got = sorted((r.k or "", r.seen) for r in flag_presence(left, right, "k", "seen").collect())
     assert got == [("", False), ("a", True), ("b", False)]
+
+
+@SETTINGS
+@given(vals=values, n=st.integers(0, 7))
+def test_exact_cut_is_within_the_tie_keeping_cut(spark, vals, n):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v long")
+    exact = {r.id for r in top_n_exact(df, [F.desc_nulls_last("v"), F.asc("id")], n).collect()}
+    ties = {r.id for r in n_with_ties(df, "v", n).collect()}
+    assert exact <= ties and len(exact) == min(n, len(vals))
+
+
+@SETTINGS
+@given(months=st.lists(st.one_of(st.none(), st.integers(-1, 14)), max_size=15))
+def test_monthly_profile_covers_the_calendar(spark, months):
+    from cityscope.plans.monthly import monthly_profile
+    from cityscope.schemas import CRIME_INCIDENTS
+
+    incidents = spark.createDataFrame([("A", 2015, m, "X", 1) for m in months], CRIME_INCIDENTS)
+    got = [r.month for r in monthly_profile(incidents, 2015, 2015, "X").collect()]
+    assert set(range(1, 13)) <= set(got)
+    assert set(got) == set(range(1, 13)) | set(months)
+    assert got == sorted(m for m in got if m is not None) + [None] * got.count(None)
