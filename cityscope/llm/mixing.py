@@ -140,6 +140,20 @@ def _last_slice(ranked: DataFrame, need: DataFrame, slice_: str) -> DataFrame:
     )
 
 
+def mixture(docs: DataFrame, **options: object) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix_sources`` takes it. Rows that
+    share a doc_id and source are taken equally often."""
+    copies = (
+        mix_sources(docs, **options).where("copies > 0")
+        .groupBy(F.col("doc_id").alias("_doc"), F.col("source").alias("_source")).agg(F.max("copies").alias("_copies"))
+    )
+    own = (F.col("doc_id") == F.col("_doc")) & F.col("source").eqNullSafe(F.col("_source"))
+    return (
+        docs.join(copies, own)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    )
+
+
 def mixed_words(spark: SparkSession, root: str) -> DataFrame:
     """How many words the standard mix takes of every document."""
     return mix_sources(read_table(spark, root, "documents")).select(

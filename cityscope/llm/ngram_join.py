@@ -285,6 +285,16 @@ def similarity_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> Da
     )
 
 
+def one_of_each(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``docs`` without near copies: of every group of linked
+    documents the one with the smallest doc_id stays. A row repeated with the
+    same doc_id and text stays once."""
+    groups = similarity_groups(docs, n, percent)
+    first = groups.where("doc_id = component_id").select("doc_id")
+    kept = docs.join(first, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the size of its 3-gram set and its group of near copies."""
     return similarity_groups(read_table(spark, root, "documents"))

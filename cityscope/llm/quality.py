@@ -36,7 +36,7 @@ ERROR_LEVEL = 0.05
 
 
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without its text, with these measures of every whole text:
+    """``docs`` with these measures of every whole text:
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_capitals and
     n_separators (words without a letter or digit). A null text has no words."""
     body = F.coalesce(F.col(text), F.lit(""))
@@ -54,7 +54,6 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
                 body, F.lit(r"(?<![^\x20\x09-\x0D])[^\p{L}\p{N}\x20\x09-\x0D]++(?![^\x20\x09-\x0D])")
             ).cast("long"),
         })
-        .drop(text)
         .withColumns({
             "n_words": F.size("_hashes").cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
@@ -224,10 +223,25 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows are judged alike; without labels only the base rules reject; columns
     other than the three are ignored."""
     measures = stored(
-        text_measures(docs.select("doc_id", "text", stratum(F.col("lang")).alias("stratum")))
+        text_measures(docs.select("doc_id", "text", stratum(F.col("lang")).alias("stratum"))).drop("text")
     )
+    return judge(measures, labelled_cutoffs(measures, labels))
+
+
+def labelled_cutoffs(measures: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("quality IS NOT NULL").select("doc_id", (F.col("quality") == 1).alias("good"))
-    return judge(measures, certified_cutoffs(measures.join(known, "doc_id")))
+    return certified_cutoffs(measures.join(known, "doc_id"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with their columns.
+    Texts are measured where they are read and never moved."""
+    rows = docs.select(
+        F.struct(*docs.columns).alias("_row"), "doc_id", "text", stratum(F.col("lang")).alias("stratum")
+    )
+    measures = stored(text_measures(rows.drop("_row")).drop("text"))
+    cutoffs = stored(labelled_cutoffs(measures, labels))
+    return judge(text_measures(rows), cutoffs).where("kept").select("_row.*")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
