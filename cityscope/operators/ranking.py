@@ -15,10 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Row count up to which a bounded side (at most N rows of a top-N) is hinted
-# for broadcast; above it the planner decides from runtime statistics.
-BROADCAST_ROW_BOUND = 1_000_000
-
+from cityscope.session import shared_folder
 
 def check_n(n: int) -> int:
     """Validate a report size: a non-negative integer."""
@@ -29,32 +26,24 @@ def check_n(n: int) -> int:
     return n
 
 
-# Spark's limit takes a 32-bit count; a larger report size keeps every row of
-# any table a limit can hold, so it is clamped to this value.
-_MAX_LIMIT = 2**31 - 1
-
-
-def _limit(n: int) -> int:
-    return min(n, _MAX_LIMIT)
-
-
 def ordering(col: str, descending: bool) -> Column:
     """Sort order on ``col`` with NULLs last in either direction."""
     return F.desc_nulls_last(col) if descending else F.asc_nulls_last(col)
 
 
-# Report size above which cut values and places of an integer column come from
-# prefix counts over its distinct values instead of a top-N heap of n rows.
+# Report size above which cuts and places come from counts of a distributed sort
+# or of distinct values instead of a top-N heap of n rows.
 LARGE_N = 100_000
+RANGES = 1024
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def _counted(df: DataFrame, by: str, n: int, large: bool | None) -> bool:
+def _counted(n: int, large: bool | None) -> bool:
     """Whether to derive cut values from distinct-value counts."""
     if large is not None:
         return large
-    return n > LARGE_N and isinstance(df.schema[by].dataType, _INTEGRAL)
+    return n > LARGE_N
 
 
 def nth_value(
@@ -64,17 +53,16 @@ def nth_value(
 
     It is NULL when fewer than ``n`` non-NULL values exist, in which case every
     row (NULLs included) lies within the first ``n`` places. Up to
-    :data:`LARGE_N` it comes from a top-N heap of ``n`` rows; beyond it (for an
-    integer column) from prefix counts over the distinct values, so no task
-    holds ``n`` rows.
+    :data:`LARGE_N` it comes from a top-N heap of ``n`` rows; beyond it from
+    prefix counts over the distinct values, so no task holds ``n`` rows.
     """
-    if _counted(df, by, n, large):
+    if _counted(n, large):
         pos = value_positions(df, by)
         if descending:
             # rows with a value >= v: all minus those below
             return pos.where(F.col("_all") - F.col("_below") >= n).select(F.max(by)).scalar()
         return pos.where(F.col("_below") + F.col("_c") >= n).select(F.min(by)).scalar()
-    head = df.select(F.col(by).alias("_v")).orderBy(ordering("_v", descending)).limit(_limit(n))
+    head = df.select(F.col(by).alias("_v")).orderBy(ordering("_v", descending)).limit(n)
     edge = F.min("_v") if descending else F.max("_v")
     return head.select(F.when(F.count("_v") == F.lit(n), edge)).scalar()
 
@@ -112,10 +100,9 @@ def places_of_top(df: DataFrame, by: str, n: int, large: bool | None = None) ->
     A row tied with a value in the first ``n`` has that value's place, since
     every larger row is among the first ``n`` too. Up to :data:`LARGE_N` the
     places come from the ``n``-row head (a window over at most ``n`` rows);
-    beyond it, for an integer column, from prefix counts over the distinct
-    values.
+    beyond it from prefix counts over the distinct values.
     """
-    if _counted(df, by, n, large):
+    if _counted(n, large):
         pos = value_positions(df, by)
         valued = pos.select(
             F.col(by).alias("_v"),
@@ -128,7 +115,7 @@ def places_of_top(df: DataFrame, by: str, n: int, large: bool | None = None) ->
             (F.lit(1) + non_null).alias("_place"),
         )
         return valued.where(F.col("_place") <= n).unionByName(nulls)
-    head = df.select(F.col(by).alias("_v")).orderBy(ordering("_v", True)).limit(_limit(n))
+    head = df.select(F.col(by).alias("_v")).orderBy(ordering("_v", True)).limit(n)
     counts = head.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
     # A window over at most n rows: bounded by the report size.
     above = Window.orderBy(F.desc_nulls_last("_v")).rowsBetween(
@@ -147,17 +134,42 @@ def top_n_with_places(
     if n == 0:
         return winners.withColumn(place, F.lit(None).cast("int"))
     places = places_of_top(df, by, n, large)
-    if n <= BROADCAST_ROW_BOUND:
-        places = F.broadcast(places)
     joined = winners.join(places, F.col(by).eqNullSafe(places["_v"]), "inner")
     return joined.drop("_v").withColumn(place, F.col("_place").cast("int")).drop("_place")
 
 
-def top_n_exact(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+def sorted_ranges(df: DataFrame, order: Sequence[Column], ranges: int = RANGES) -> DataFrame:
+    """``df`` dealt into ranges of ``order``, their number in ``_range``: every
+    row of a range comes before those of the next. The rows are kept in the
+    checkpoint folder, since drawing the ranges again could move rows."""
+    shared_folder(df.sparkSession)
+    dealt = df.repartitionByRange(ranges, *order)
+    return dealt.withColumn("_range", F.spark_partition_id()).checkpoint()
+
+
+def top_n_exact(
+    df: DataFrame, order: Sequence[Column], n: int, large: bool | None = None
+) -> DataFrame:
     """The first ``n`` rows in ``order``, cutting through ties; ``order``
-    should end in a unique tie-break to make the cut deterministic."""
+    should end in a unique tie-break to make the cut deterministic.
+
+    Above :data:`LARGE_N` the rows are sorted into ranges and counted: whole
+    ranges are kept, and only the one that holds the n-th row is put in order.
+    """
     check_n(n)
-    return df.orderBy(*order).limit(_limit(n))
+    if not _counted(n, large):
+        return df.orderBy(*order).limit(n)
+    dealt = sorted_ranges(df, order)
+    before, last = 0, RANGES
+    for row in dealt.groupBy("_range").count().orderBy("_range").collect():
+        if before + row["count"] >= n:
+            last = row["_range"]
+            break
+        before += row["count"]
+    within = Window.partitionBy("_range").orderBy(*order)
+    cut = dealt.where(F.col("_range") == last).withColumn("_place", F.row_number().over(within))
+    kept = dealt.where(F.col("_range") < last)
+    return kept.unionByName(cut.where(F.col("_place") <= n - before).drop("_place")).drop("_range")
 
 
 def limit_rows(df: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:
@@ -253,21 +265,21 @@ def top_n_per_group_exact(
 
 
 def value_positions(df: DataFrame, by: str, bucket_bits: int = 12) -> DataFrame:
-    """One row per distinct non-NULL value of the integer column ``by``: ``_c``
+    """One row per distinct non-NULL value of ``by``: ``_c``
     rows hold it, ``_below`` rows hold a smaller value, ``_all`` rows hold any.
 
     The counts come from prefix sums over the distinct values, in two levels so
     no single task sees every value: values are grouped into buckets of
-    ``2**bucket_bits`` consecutive integers; one small window orders the bucket
+    ``2**bucket_bits`` consecutive integers (or into :data:`RANGES` sorted ranges
+    for a column that is not an integer); one small window orders the bucket
     totals, and a window partitioned by bucket orders the values inside each
     bucket.
     """
-    hist = (
-        df.where(F.col(by).isNotNull())
-        .groupBy(by)
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_b", F.shiftright(F.col(by), bucket_bits))
-    )
+    hist = df.where(F.col(by).isNotNull()).groupBy(by).agg(F.count(F.lit(1)).alias("_c"))
+    if isinstance(df.schema[by].dataType, _INTEGRAL):
+        hist = hist.withColumn("_b", F.shiftright(F.col(by), bucket_bits))
+    else:
+        hist = sorted_ranges(hist, [F.asc(by)]).withColumnRenamed("_range", "_b")
     buckets = hist.groupBy("_b").agg(F.sum("_c").alias("_bc"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))

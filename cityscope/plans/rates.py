@@ -18,7 +18,6 @@ from cityscope.operators.aggregates import first_by_order, sum_by
 from cityscope.operators.filters import filter_year_range
 from cityscope.operators.joins import attach_coordinates, attach_population
 from cityscope.operators.ranking import (
-    BROADCAST_ROW_BOUND,
     check_n,
     top_n_exact,
     top_n_per_group_exact,
@@ -92,14 +91,12 @@ def _with_dominant(
     type_totals: DataFrame,
     keys: list[str],
     carry: list[str],
-    bound: int | None,
 ) -> DataFrame:
-    """The ``winners`` (at most ``bound`` rows, unique ``keys``; ``None`` when
-    their number has no bound) with their dominant type, keeping the
+    """The ``winners`` (unique ``keys``) with their dominant type, keeping the
     ``carry`` columns.
 
     Only the winners' (name, type) sums are ranked: the sums are joined with
-    the winners -- broadcast when ``bound`` is small -- so the sort-based pick
+    the winners -- by broadcast if Spark finds them small -- so the sort-based pick
     never sees the other names, and the carried columns ride along through
     the pick instead of being joined back. An inner join rather than a semi
     join: the optimizer would push a semi join below the aggregation and read
@@ -107,8 +104,6 @@ def _with_dominant(
     shared with the ranking branch.
     """
     chosen = winners.select(*keys, *carry)
-    if bound is not None and bound <= BROADCAST_ROW_BOUND:
-        chosen = F.broadcast(chosen)
     sums = type_totals.join(chosen, on=keys, how="inner")
     return first_by_order(
         sums,
@@ -154,7 +149,7 @@ def rate_candidates(
     check_n(n)
     type_totals = _type_totals(incidents, start_year, end_year, False)
     winners = top_n_exact(_ratios(type_totals, population, [KEY]), rate_order(), n)
-    return _with_dominant(winners, type_totals, [KEY], ["ratio"], n).select(
+    return _with_dominant(winners, type_totals, [KEY], ["ratio"]).select(
         KEY, "crime_type", "ratio"
     )
 
@@ -179,7 +174,7 @@ def crime_rate_ranking_with_ties(
     type_totals = _type_totals(incidents, start_year, end_year, False)
     rates = _ratios(type_totals, population, [KEY])
     winners = top_n_with_places(rates, "ratio", n)
-    ranked = _with_dominant(winners, type_totals, [KEY], ["ratio", "place"], None)
+    ranked = _with_dominant(winners, type_totals, [KEY], ["ratio", "place"])
     return attach_coordinates(ranked, coordinates).select(
         KEY, "place", "crime_type", "ratio", "latitude", "longitude"
     )
@@ -233,8 +228,7 @@ def yearly_rate_ranking(
     type_totals = _type_totals(incidents, start_year, end_year, True)
     rates = _ratios(type_totals, population, ["year", KEY])
     winners = top_n_per_group_exact(rates, ["year"], rate_order(), n)
-    bound = n * max(0, end_year - start_year + 1)
-    ranked = _with_dominant(winners, type_totals, ["year", KEY], ["ratio"], bound)
+    ranked = _with_dominant(winners, type_totals, ["year", KEY], ["ratio"])
     return attach_coordinates(ranked, coordinates).select(
         "year", KEY, "crime_type", "ratio", "latitude", "longitude"
     )

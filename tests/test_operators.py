@@ -1,5 +1,6 @@
 """Operators checked against brute-force answers computed in plain Python."""
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from cityscope.operators.ranking import (
     top_n_exact,
     top_n_per_group_exact,
     top_n_per_group_with_ties,
+    top_n_with_places,
 )
 from cityscope.operators.sets import with_domain_keys
 from oracle import diff_rows
@@ -111,3 +113,15 @@ def test_monthly_profile_covers_the_calendar(spark, months):
     assert set(range(1, 13)) <= set(got)
     assert set(got) == set(range(1, 13)) | set(months)
     assert got == sorted(m for m in got if m is not None) + [None] * got.count(None)
+
+
+@pytest.mark.parametrize("n", [1, 7, 30, 59, 60, 100])
+def test_large_cuts_on_ratios_with_many_ties(spark, n):
+    rows = [(i, [0.5, 1 / 3, 0.5, None, 0.1][i % 5]) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, v double")
+    place = {i: 1 + sum(1 for _, w in rows if w is not None and (v is None or w > v)) for i, v in rows}
+    ranked = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    exact = top_n_exact(df, [F.desc_nulls_last("v"), F.asc("id")], n, large=True)
+    assert {r.id for r in exact.collect()} == {i for i, _ in ranked[:n]}
+    ties = top_n_with_places(df, "v", n, large=True).collect()
+    assert {r.id: r.place for r in ties} == {i: p for i, p in place.items() if p <= n}
