@@ -29,7 +29,7 @@ from cityscope.schemas import TABLE_SCHEMAS
 from cityscope.session import shared_folder
 from cityscope.sinks import read_run, save_run
 from cityscope.sources.database import ingest_database_file as ingest_database
-from cityscope.sources.ingest import ingest_table
+from cityscope.sources.ingest import ingest_table, read_stored
 from cityscope.sources.tables import scan_table
 
 START_YEAR = 2012
@@ -40,29 +40,26 @@ N = 10
 MAP_LIMIT = 5
 
 
-def table_path(spark: SparkSession, root: str, name: str) -> str:
-    """Where table ``name`` lives under ``root``: the raw ``<name>.parquet``
-    file or folder if present, otherwise the ingested table ``<name>/``."""
-    raw = f"{root.rstrip('/')}/{name}.parquet"
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(raw)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return raw if fs.exists(path) else f"{root.rstrip('/')}/{name}"
+def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` under ``root``: the ingested table ``<name>/`` if there is
+    one, otherwise the raw ``<name>.parquet``."""
+    stored = f"{root.rstrip('/')}/{name}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stored)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return read_stored(spark, stored, TABLE_SCHEMAS[name])
+    return scan_table(spark, f"{stored}.parquet", TABLE_SCHEMAS[name])
 
 
 def read_incidents(spark: SparkSession, root: str) -> DataFrame:
-    path = table_path(spark, root, "crime_incidents")
-    return scan_table(spark, path, TABLE_SCHEMAS["crime_incidents"])
+    return read_input(spark, root, "crime_incidents")
 
 
 def read_population(spark: SparkSession, root: str) -> DataFrame:
-    path = table_path(spark, root, "population")
-    return scan_table(spark, path, TABLE_SCHEMAS["population"])
+    return read_input(spark, root, "population")
 
 
 def read_coordinates(spark: SparkSession, root: str) -> DataFrame:
-    path = table_path(spark, root, "coordinates")
-    return scan_table(spark, path, TABLE_SCHEMAS["coordinates"])
+    return read_input(spark, root, "coordinates")
 
 
 def _years(start_year: int, end_year: int) -> None:

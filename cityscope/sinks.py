@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 RUN_PREFIX = "run="
@@ -25,16 +26,51 @@ def _path(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
+def rename_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename ``source`` to ``target``; False if ``target`` exists or ``source``
+    does not. Nothing is ever replaced or moved into an existing folder."""
+    sc, jvm = spark.sparkContext, spark.sparkContext._jvm
+    old, new = _path(spark, source), _path(spark, target)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(old.toUri(), sc._jsc.hadoopConfiguration())
+    no_options = sc._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(old, new, no_options)
+        return True
+    except Py4JJavaError as error:
+        kind = error.java_exception.getClass().getSimpleName()
+        if kind in ("FileAlreadyExistsException", "FileNotFoundException"):
+            return False
+        raise
+
+
+def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
+    """Put the complete folder ``staged`` in the place of ``target``.
+
+    The earlier copy is set aside as ``<target>.replaced-<id>`` and left there for
+    the owner to remove. Of overlapping calls, the last one's copy stays whole."""
+    while not rename_new(spark, staged, target):
+        rename_new(spark, target, f"{target}.replaced-{uuid.uuid4().hex}")
+
+
+def restore_folder(spark: SparkSession, target: str) -> None:
+    """Undo a replacement that stopped half-way: if ``target`` is gone, the copy
+    last set aside takes its place again."""
+    fs, path = _fs(spark, target)
+    if not fs.exists(path):
+        aside = fs.globStatus(_path(spark, f"{target}.replaced-*")) or []
+        for status in sorted(aside, key=lambda s: -s.getModificationTime())[:1]:
+            rename_new(spark, status.getPath().toString(), target)
+
+
 def existing_runs(spark: SparkSession, root: str, report: str) -> list[int]:
-    """Run numbers already claimed for ``report`` under ``root``."""
-    fs, claims = _fs(spark, f"{root}/{report}/_claims")
-    if not fs.exists(claims):
-        return []
-    numbers = []
-    for status in fs.listStatus(claims):
-        name = status.getPath().getName()
-        if name.startswith(RUN_PREFIX) and name[len(RUN_PREFIX):].isdigit():
-            numbers.append(int(name[len(RUN_PREFIX):]))
+    """Run numbers of ``report`` under ``root`` that are stored or claimed."""
+    numbers = set()
+    for folder in (f"{root}/{report}", f"{root}/{report}/_claims"):
+        fs, path = _fs(spark, folder)
+        for status in fs.listStatus(path) if fs.exists(path) else ():
+            name = status.getPath().getName()
+            if name.startswith(RUN_PREFIX) and name[len(RUN_PREFIX):].isdigit():
+                numbers.add(int(name[len(RUN_PREFIX):]))
     return sorted(numbers)
 
 
@@ -55,11 +91,11 @@ def save_run(df: DataFrame, root: str, report: str, format: str = "parquet") ->
     fs, staging_path = _fs(spark, staging)
     try:
         df.write.format(format).mode("errorifexists").save(staging)
-        k = _claim(spark, root, report)
-        final = f"{root}/{report}/{RUN_PREFIX}{k}"
-        if not fs.rename(staging_path, _path(spark, final)):
-            raise OSError(f"could not publish run {final}")
-        return final
+        while True:
+            k = _claim(spark, root, report)
+            final = f"{root}/{report}/{RUN_PREFIX}{k}"
+            if rename_new(spark, staging, final):
+                return final
     finally:
         # Only this call's own staging directory is ever removed.
         if fs.exists(staging_path):

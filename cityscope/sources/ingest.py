@@ -6,19 +6,22 @@ folding, deduplication or filtering. The crime records are partitioned by
 year, so the reports' year-range predicates prune whole directories; NULL
 years get a partition of their own.
 
-The target is replaced as a whole: Spark's static overwrite removes the
-earlier copy and the commit protocol publishes files only when the job
-commits, so a stop part-way leaves no mix of runs, and running the job again
-leaves exactly one complete copy.
+The rows are written to a folder of the run and renamed into place only when
+complete, so a failing source leaves the earlier copy readable and overlapping
+runs leave one whole copy. The earlier copy is set aside next to the target.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cityscope.schemas import TABLE_SCHEMAS
-from cityscope.sources.tables import conform, scan_table
+from cityscope.sinks import replace_folder, restore_folder
+from cityscope.sources.tables import check_every_file, conform, scan_table
 
 # Partition columns of the stored tables.
 PARTITIONING = {"crime_incidents": ["year"], "population": [], "coordinates": []}
@@ -26,8 +29,7 @@ PARTITIONING = {"crime_incidents": ["year"], "population": [], "coordinates": []
 # Order of the rows inside each written file. The writer sorts each task's
 # rows by the partition column anyway; extending that sort groups equal crime
 # types into the same Parquet row groups, so the reports' ``crime_type = ...``
-# predicates skip row groups by their min/max statistics (a type-filtered read
-# of sf0.1 ran 2.3 times faster). It is a sort within each task -- no shuffle.
+# predicates skip row groups by their min/max statistics. It is a sort within each task -- no shuffle.
 FILE_ORDER = {
     "crime_incidents": ["year", "crime_type"],
     "population": [],
@@ -45,17 +47,22 @@ def store_table(
     """Write ``df`` (already conformed to ``schema``) to ``target``, replacing
     any earlier copy, and return the stored table read back.
 
-    Each task writes its own rows: there is no shuffle before the write, so a
-    task whose split holds one month of records writes one file per year it
-    meets.
+    Rows of a partition value are brought together first, in pieces of even
+    size: small years take one file each, large ones several.
     """
+    spark = df.sparkSession
+    restore_folder(spark, target)
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     if order_by:
         df = df.sortWithinPartitions(*order_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    staging = f"{target}.staging-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return read_stored(df.sparkSession, target, schema)
+    writer.parquet(staging)
+    replace_folder(spark, staging, target)
+    return read_stored(spark, target, schema)
 
 
 def read_stored(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
@@ -71,6 +78,8 @@ def ingest_table(
     """Ingest input table ``name`` from ``source`` into ``target``."""
     schema = TABLE_SCHEMAS[name]
     df = scan_table(spark, source, schema, format=format)
+    if format == "parquet":
+        check_every_file(spark, source, schema)
     return store_table(df, target, schema, PARTITIONING[name], FILE_ORDER[name])
 
 

@@ -21,7 +21,9 @@ from __future__ import annotations
 import math
 import sqlite3
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import types as T
@@ -36,7 +38,7 @@ def _quote(identifier: str) -> str:
 
 def _connect(path: str) -> sqlite3.Connection:
     # Read-only: the reader never creates or changes the database file.
-    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+    return sqlite3.connect(f"file:{quote(path)}?mode=ro", uri=True)
 
 
 def _to_int(value: object) -> int | None:
@@ -92,6 +94,8 @@ def _column(values: tuple, kind: type) -> pa.Array:
     storage classes falls back to checking each value."""
     arrow_type = _ARROW_TYPES[kind]
     try:
+        if _CONVERTERS[kind] is _to_int and any(isinstance(v, float) for v in values):
+            raise TypeError("a conversion in one call would drop fractions")
         return pa.array(values, type=arrow_type)
     except (pa.ArrowInvalid, pa.ArrowTypeError, TypeError, OverflowError):
         return pa.array([_CONVERTERS[kind](v) for v in values], type=arrow_type)
@@ -116,7 +120,7 @@ class SQLiteReader(DataSourceReader):
                 raise ValueError(f"unsupported column type {field.dataType}")
 
     def partitions(self) -> list[RowidRange]:
-        with _connect(self.path) as con:
+        with closing(_connect(self.path)) as con:
             low, high = con.execute(
                 f"SELECT min(rowid), max(rowid) FROM {_quote(self.table)}"
             ).fetchone()

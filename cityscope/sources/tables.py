@@ -42,16 +42,14 @@ def conform(
     df: DataFrame,
     schema: T.StructType,
     source: str = "table",
-    source_schema: T.StructType | None = None,
 ) -> DataFrame:
     """Return ``df`` restricted to ``schema``'s columns, cast to the declared types.
 
     Raises :class:`SchemaMismatch` when a declared column is missing or has a
     type that cannot be read losslessly as the declared one. Column names are
-    matched case-insensitively, as Spark resolves identifiers. ``source_schema``
-    is ``df``'s schema when the caller already knows it.
+    matched case-insensitively, as Spark resolves identifiers.
     """
-    present = {f.name.lower(): f for f in (source_schema or df.schema).fields}
+    present = {f.name.lower(): f for f in df.schema.fields}
     columns = []
     problems = []
     for field in schema.fields:
@@ -74,30 +72,6 @@ def conform(
     return df.select(*columns)
 
 
-# Schemas found by earlier scans, keyed by format, qualified path, modification
-# time and length. Discovering a Parquet schema costs a footer read per scan;
-# a path whose status is unchanged has the same footer schema. The files to
-# read are still listed afresh by every scan.
-_DISCOVERED: dict[tuple[str, str, int, int], T.StructType] = {}
-
-
-def _status_key(spark: SparkSession, path: str, format: str) -> tuple[str, str, int, int] | None:
-    """Cache key for ``path``, or None for a folder whose storage reports no
-    modification time (as object stores do), or a path that is not a single
-    file or folder (a glob, a missing path)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        status = fs.getFileStatus(hpath)
-        modified = status.getModificationTime()
-        if status.isDirectory() and modified <= 0:
-            return None
-        return (format, str(fs.makeQualified(hpath)), modified, status.getLen())
-    except Exception:
-        return None
-
-
 def scan_table(
     spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet"
 ) -> DataFrame:
@@ -106,16 +80,23 @@ def scan_table(
     A missing path fails at once (Spark raises ``PATH_NOT_FOUND``). The scan is
     lazy: filters and the column selection of later steps reach the reader.
     """
-    key = _status_key(spark, path, format)
-    found = _DISCOVERED.get(key) if key else None
-    if found is None:
-        df = spark.read.format(format).load(path)
-        found = df.schema
-        if key:
-            _DISCOVERED[key] = found
-    else:
-        df = spark.read.format(format).schema(found).load(path)
-    return conform(df, schema, source=path, source_schema=found)
+    return conform(spark.read.format(format).load(path), schema, source=path)
+
+
+def check_every_file(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Raise :class:`SchemaMismatch` if any Parquet file under ``path`` lacks a
+    declared column or holds it in an unreadable type.
+
+    A reader takes a column that a file lacks for NULL, so one distributed scan
+    finds the files in which a column has no value at all; only their own
+    schemas are then looked at, one by one."""
+    read = conform(spark.read.parquet(path), schema, source=path)
+    present = [F.max(F.col(f"`{c}`").isNotNull()).alias(c) for c in schema.fieldNames()]
+    by_file = read.withColumn("_file", F.input_file_name()).groupBy("_file").agg(*present)
+    missing = ~F.least(*[F.col(f"`{c}`") for c in schema.fieldNames()])
+    for row in by_file.where(missing).select("_file").toLocalIterator():
+        found = spark.read.option("basePath", path).parquet(row["_file"])
+        conform(found, schema, source=row["_file"])
 
 
 def read_tables(

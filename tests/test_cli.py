@@ -11,7 +11,7 @@ from cityscope.sinks import existing_runs
 def test_every_job_is_offered():
     names = set(available_jobs())
     assert {"crime_hotspots", "monthly_profile", "ingest_database_file", "yearly_rate_ranking"} <= names
-    assert not {n for n in names if n.startswith("read_") or n == "table_path"}
+    assert not {n for n in names if n.startswith("read_") or n == "read_input"}
 
 
 def test_run_saves_numbered_runs(spark, scratch, data_dir, capsys):

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from cityscope.schemas import CRIME_INCIDENTS, POPULATION
-from cityscope.sinks import existing_runs, read_run, save_run
+from cityscope import jobs
+from cityscope.schemas import COORDINATES, CRIME_INCIDENTS, POPULATION, TABLE_SCHEMAS
+from cityscope.sinks import existing_runs, read_run, restore_folder, save_run
 from cityscope.sources.database import ingest_database_file, read_database_table
 from cityscope.sources.ingest import ingest_table
 from cityscope.sources.tables import SchemaMismatch, scan_table
@@ -231,3 +232,50 @@ def test_concurrent_runs_get_distinct_numbers(spark, scratch):
         paths = list(pool.map(lambda df: save_run(df, scratch, "report"), frames))
     assert sorted(p.rsplit("=", 1)[1] for p in paths) == ["1", "2", "3", "4"]
     assert sorted(r.x for p in paths for r in read_run(spark, p).collect()) == [0, 1, 2, 3]
+
+
+def test_column_missing_from_one_file_fails_and_keeps_the_earlier_copy(spark, scratch):
+    whole = spark.createDataFrame([("A", 50.0, -114.0)], COORDINATES)
+    whole.write.parquet(f"{scratch}/source")
+    ingest_table(spark, "coordinates", f"{scratch}/source", f"{scratch}/stored")
+    whole.drop("longitude").write.mode("append").parquet(f"{scratch}/source")
+    with pytest.raises(SchemaMismatch):
+        ingest_table(spark, "coordinates", f"{scratch}/source", f"{scratch}/stored")
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/stored").collect()] == [("A", 50.0, -114.0)]
+
+
+def test_stop_between_the_renames_is_repaired(spark, scratch):
+    os.makedirs(f"{scratch}/stored.replaced-1")
+    restore_folder(spark, f"{scratch}/stored")
+    assert os.listdir(scratch) == ["stored"]
+
+
+def test_run_without_a_claim_is_not_written_into(spark, scratch):
+    spark.range(1).write.parquet(f"{scratch}/report/run=1")
+    assert save_run(spark.range(5), scratch, "report").endswith("run=2")
+    assert spark.read.parquet(f"{scratch}/report/run=1").count() == 1
+
+
+def test_many_splits_leave_few_files_per_year(spark, scratch):
+    rows = [("A", 2015 + i % 4, 1, "Assault", i) for i in range(400)]
+    spark.createDataFrame(rows, CRIME_INCIDENTS).repartition(40).write.parquet(f"{scratch}/source")
+    ingest_table(spark, "crime_incidents", f"{scratch}/source", f"{scratch}/stored")
+    files = [f for _, _, names in os.walk(f"{scratch}/stored") for f in names if f.endswith(".parquet")]
+    assert len(files) <= 8
+
+
+def test_empty_ingested_table_can_be_reported_on(spark, scratch):
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/raw/{name}.parquet")
+        ingest_table(spark, name, f"{scratch}/raw/{name}.parquet", f"{scratch}/tables/{name}")
+    assert jobs.crime_hotspots(spark, f"{scratch}/tables", save=False).count() == 0
+
+
+def test_sqlite_fraction_in_an_integer_column_fails_and_names_are_escaped(spark, scratch):
+    with sqlite3.connect(f"{scratch}/a#b.db") as con:
+        con.execute("CREATE TABLE population (neighbourhood_name, canadian_citizen, non_canadian_citizen, no_response)")
+        con.execute("INSERT INTO population VALUES ('A', 3.7, 0, 0)")
+    con.close()
+    table = read_database_table(spark, f"{scratch}/a#b.db", "population")
+    with pytest.raises(Exception, match="3.7"):
+        table.collect()
