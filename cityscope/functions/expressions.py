@@ -32,7 +32,8 @@ def floor_div(value: Column | str, divisor: int) -> Column:
     if divisor <= 0:
         raise ValueError("divisor must be positive")
     v = _col(value)
-    return ((v - F.pmod(v, F.lit(divisor))) / F.lit(divisor)).cast("long")
+    whole = F.call_function("div", v, F.lit(divisor))
+    return F.when((v < 0) & (v % divisor != 0), whole - 1).otherwise(whole)
 
 
 def stepped_radius(value: Column | str, bucket: int = 50, step: int = 45) -> Column:
@@ -81,5 +82,5 @@ def spelling_key(value: Column | str, fold: str = "upper") -> Column:
     Composition has no Spark built-in, so it runs as an Arrow-batched pandas
     UDF; apply the key to distinct values (after aggregation), not to raw rows.
     """
-    spaced = F.regexp_replace(F.trim(_nfc(_col(value))), r"\s+", " ")
+    spaced = F.trim(F.regexp_replace(_nfc(_col(value)), r"\s+", " "))
     return F.upper(spaced) if fold == "upper" else F.lower(spaced)

@@ -74,31 +74,28 @@ def crime_hotspots_any_spelling(
     records count when their type has the same spelling key (Unicode form,
     outer and repeated spaces, case) as the type asked for.
 
-    One scan sums incidents per (name, type). The matching spellings are
-    found among the distinct type values (a second, narrow scan of the type
-    column only), so the key's Python step sees each type value once; they
-    are joined to the sums with an inner join, which the optimizer does not
-    push below the aggregation.
+    The matching spellings are found among the distinct type values in a
+    narrow scan of the type column, so the key's Python step sees each value
+    once. Only rows of these types are joined, summed and shuffled.
     """
     check_n(n)
     rows = filter_year_range(incidents, start_year, end_year).where(
         F.col("crime_type").isNotNull()
     )
-    by_type = sum_by(rows, [KEY, "crime_type"], "incidents_count", "total_incidents")
     target = (
         incidents.sparkSession.range(1)
         .select(spelling_key(F.lit(crime_type), fold="lower"))
         .scalar()
     )
     spellings = (
-        by_type.select("crime_type")
+        rows.select("crime_type")
         .distinct()
         .where(spelling_key("crime_type", fold="lower") == target)
     )
     pooled = sum_by(
-        by_type.join(spellings, on="crime_type", how="inner"),
+        rows.join(spellings, on="crime_type", how="inner"),
         [KEY],
-        "total_incidents",
+        "incidents_count",
         "total_incidents",
     )
     winners = top_n_with_ties(pooled, "total_incidents", n)
@@ -174,14 +171,14 @@ FROM ({CRIME_HOTSPOTS_SQL})
 CRIME_HOTSPOTS_ANY_SPELLING_SQL = """
 WITH keyed AS (
     SELECT neighbourhood_name, incidents_count,
-           lower(regexp_replace(trim(nfc_normalize(crime_type), ' '), '\\s+', ' ', 'g')) AS type_key
+           lower(trim(regexp_replace(nfc_normalize(crime_type), '\\s+', ' ', 'g'), ' ')) AS type_key
     FROM crime_incidents
     WHERE year BETWEEN {start_year} AND {end_year} AND crime_type IS NOT NULL
 ),
 totals AS (
     SELECT neighbourhood_name, CAST(sum(incidents_count) AS BIGINT) AS total_incidents
     FROM keyed
-    WHERE type_key = lower(regexp_replace(trim(nfc_normalize({crime_type}), ' '), '\\s+', ' ', 'g'))
+    WHERE type_key = lower(trim(regexp_replace(nfc_normalize({crime_type}), '\\s+', ' ', 'g'), ' '))
     GROUP BY neighbourhood_name
 ),
 placed AS (

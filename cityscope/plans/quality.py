@@ -174,7 +174,7 @@ def crime_type_spellings(incidents: DataFrame, start_year: int, end_year: int) -
     )
 
 
-_DUCK_NAME_KEY = "upper(regexp_replace(trim(nfc_normalize({c}), ' '), '\\s+', ' ', 'g'))"
+_DUCK_NAME_KEY = "upper(trim(regexp_replace(nfc_normalize({c}), '\\s+', ' ', 'g'), ' '))"
 
 # Reference SQL (DuckDB) for names that match a dimension only after normalising spelling.
 NAME_SPELLING_MATCHES_SQL = f"""
@@ -202,7 +202,7 @@ WHERE NOT EXISTS (
 CRIME_TYPE_SPELLINGS_SQL = """
 WITH totals AS (
     SELECT crime_type, count(incidents_count) AS records, sum(incidents_count) AS incidents,
-           lower(regexp_replace(trim(nfc_normalize(crime_type), ' '), '\\s+', ' ', 'g')) AS type_key
+           lower(trim(regexp_replace(nfc_normalize(crime_type), '\\s+', ' ', 'g'), ' ')) AS type_key
     FROM crime_incidents
     WHERE year BETWEEN {start_year} AND {end_year} AND crime_type IS NOT NULL
     GROUP BY crime_type

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cityscope.functions.expressions import fixed_decimals, floor_div, stepped_radius
+from cityscope.functions.expressions import fixed_decimals, floor_div, spelling_key, stepped_radius
 from cityscope.plans import hotspots, markers, monthly, population, quality, rates
 
 
@@ -250,3 +250,14 @@ def test_hotspots_any_spelling_pool_variants(make_tables):
     got = [(r.neighbourhood_name, r.total_incidents)
            for r in hotspots.crime_hotspots_any_spelling(incidents, coords, 2015, 2015, "MÉFAIT", 1).collect()]
     assert got == [("C", 10)]
+
+
+def test_spelling_key_ignores_tabs_around_a_type(spark):
+    df = spark.createDataFrame([("\tAssault\n",), (" assault",), ("As  sault",)], "t string")
+    assert [r[0] for r in df.select(spelling_key("t")).collect()] == ["ASSAULT", "ASSAULT", "AS SAULT"]
+
+
+def test_floor_division_is_exact_for_large_values(spark):
+    values = [2**62 + 49, -(2**62) - 1, 2**55 + 1, -50, -51]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    assert [r[0] for r in df.select(floor_div("v", 50)).collect()] == [v // 50 for v in values]
