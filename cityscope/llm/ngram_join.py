@@ -248,14 +248,20 @@ def similarity_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> Da
         F.first("n_shingles").alias("n"), *[F.first(f"p{i}").alias(f"p{i}") for i in range(PARITY_WORDS)]
     )
     entries = index_entries(docs, n, percent)
-    shared = entries.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("_last")).where("hub < _last")
-    entries = stored(entries.join(shared.drop("_last"), "key"))
+    # Each entry picks its hub by a hash of its own, so that the members of many
+    # common entries meet many hubs.
+    shared = entries.groupBy("key").agg(
+        F.min(F.struct(F.xxhash64("key", "set_id"), "set_id"))["set_id"].alias("hub"),
+        F.min("set_id").alias("_lo"), F.max("set_id").alias("_hi"),
+    ).where("_lo < _hi")
+    entries = stored(entries.join(shared.select("key", "hub"), "key"))
 
     def sized(side: str, name: str) -> DataFrame:
         return nodes.withColumnRenamed("set_id", name).alias(side)
 
     spokes = stored(
-        entries.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
+        entries.where("set_id <> hub")
+        .select(F.least("hub", "set_id").alias("a"), F.greatest("hub", "set_id").alias("b")).distinct()
         .join(sized("l", "a"), "a").join(sized("r", "b"), "b")
         .where(_may_be_similar(percent)).select("a", "b")
     )
