@@ -120,7 +120,8 @@ def document_sets(docs: DataFrame, n: int) -> DataFrame:
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             grams = np.unique(ngrams(word_hashes(text), n))
             rows.append((doc_id, len(grams), set_id(grams) if len(grams) else None, *parity(grams)))
-        return pd.DataFrame(rows, columns=columns).astype({"set_id": "Int64"})
+        # As objects, since a null would turn a column of 64-bit ids into floats.
+        return pd.DataFrame(rows, columns=columns, dtype=object)
 
     columns = ["doc_id", "n_shingles", "set_id", *(f"p{i}" for i in range(PARITY_WORDS))]
     kind = docs.schema["doc_id"].dataType.simpleString()
