@@ -70,7 +70,8 @@ def host_levels(host: Column) -> dict[str, Column]:
 
 def prior_strength(counts: DataFrame) -> DataFrame:
     """One row: how many pages the level above is worth as evidence for the
-    members of this level (``n`` pages each, ``bad`` of them bad)."""
+    members of this level (``n`` pages each, ``bad`` of them bad). It counts as
+    two pages at least, so that a single bad page convicts no host."""
     sums = counts.agg(
         F.count("*").alias("g"), F.sum("n").alias("all"), F.sum("bad").alias("all_bad"),
         F.sum(F.col("n") * F.col("n")).alias("squares"), F.sum(F.col("bad") * F.col("bad") / F.col("n")).alias("s"),
@@ -79,7 +80,7 @@ def prior_strength(counts: DataFrame) -> DataFrame:
     chance = p * (1 - p)
     spread = F.col("s") - F.col("all") * p * p - chance * (F.col("g") - 1)
     room = chance * (F.col("all") - F.col("squares") / F.col("all") - (F.col("g") - 1))
-    alike = F.when(room > 0, F.greatest(F.lit(1e-4), F.least(F.lit(0.99), spread / room))).otherwise(1e-4)
+    alike = F.when(room > 0, F.greatest(F.lit(1e-4), F.least(F.lit(1 / 3), spread / room))).otherwise(1e-4)
     return sums.select((1 / alike - 1).alias("strength"), F.coalesce(p, F.lit(0.0)).alias("overall"))
 
 
