@@ -235,13 +235,15 @@ def labelled_cutoffs(measures: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with their columns.
-    Texts are measured where they are read and never moved."""
-    rows = docs.select(
-        F.struct(*docs.columns).alias("_row"), "doc_id", "text", stratum(F.col("lang")).alias("stratum")
-    )
-    measures = stored(text_measures(rows.drop("_row")).drop("text"))
-    cutoffs = stored(labelled_cutoffs(measures, labels))
-    return judge(text_measures(rows), cutoffs).where("kept").select("_row.*")
+
+    The verdicts are stored before they are used: a filter on measures that are
+    still to be computed would compute them again for every word."""
+    measures = stored(text_measures(docs.select(
+        "doc_id", "text", stratum(F.col("lang")).alias("stratum"), F.xxhash64("text").alias("_hash")
+    )).drop("text"))
+    good = judge(measures, labelled_cutoffs(measures, labels)).where("kept")
+    good = good.select(F.col("doc_id").alias("_doc"), "_hash")
+    return docs.join(good, (docs.doc_id == good["_doc"]) & (F.xxhash64(docs.text) == good["_hash"]), "left_semi")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
