@@ -14,18 +14,23 @@ and return the stored rows; ``save=False`` returns the lazy plan instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityscope.operators.filters import check_year_range
 from cityscope.operators.ranking import check_n
+from cityscope.plans import deliveries as delivery_plans
 from cityscope.plans import hotspots as hotspot_plans
 from cityscope.plans import markers as marker_plans
 from cityscope.plans import monthly as monthly_plans
 from cityscope.plans import population as population_plans
 from cityscope.plans import quality as quality_plans
 from cityscope.plans import rates as rate_plans
-from cityscope.schemas import TABLE_SCHEMAS
+from cityscope.plans import surroundings as surrounding_plans
+from cityscope.plans import unusual as unusual_plans
+from cityscope.schemas import CRIME_DELIVERIES, TABLE_SCHEMAS
 from cityscope.session import shared_folder
 from cityscope.sinks import read_run, save_run
 from cityscope.sources.database import ingest_database_file as ingest_database
@@ -36,6 +41,9 @@ START_YEAR = 2012
 END_YEAR = 2018
 CRIME_TYPE = "Assault"
 N = 10
+# Reports across neighbourhood borders and alerts cover every recorded year.
+FIRST_YEAR = 2009
+LAST_YEAR = 2024
 # Legacy map layers drew at most this many hotspot and crime-rate markers.
 MAP_LIMIT = 5
 
@@ -630,3 +638,67 @@ def crime_type_spellings(
     """Crime-type values grouped by spelling key."""
     _years(start_year, end_year)
     return quality_plans.crime_type_spellings(read_incidents(spark, root), start_year, end_year)
+
+
+# ---------------------------------------------------------------- surroundings
+
+
+def hotspot_areas(
+    spark: SparkSession,
+    root: str,
+    crime_type: str = CRIME_TYPE,
+    start_year: int = FIRST_YEAR,
+    end_year: int = LAST_YEAR,
+    min_incidents: int = 500,
+    distance_km: float = 2,
+) -> DataFrame:
+    """Adjoining hotspots of a crime type joined into areas."""
+    return surrounding_plans.hotspot_areas(
+        read_incidents(spark, root), read_coordinates(spark, root), crime_type, start_year, end_year,
+        min_incidents, distance_km,
+    )
+
+
+def surrounding_crime_rate(
+    spark: SparkSession, root: str, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR, radius_km: float = 2
+) -> DataFrame:
+    """Incidents per resident around every located neighbourhood."""
+    return surrounding_plans.surrounding_crime_rate(
+        read_incidents(spark, root), read_population(spark, root), read_coordinates(spark, root),
+        start_year, end_year, radius_km,
+    )
+
+
+def incident_map_tiles(
+    spark: SparkSession, root: str, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR
+) -> DataFrame:
+    """Incidents per map tile at every zoom level, for a heat map."""
+    return surrounding_plans.incident_map_tiles(
+        read_incidents(spark, root), read_coordinates(spark, root), start_year, end_year
+    )
+
+
+def unusual_months(
+    spark: SparkSession, root: str, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR, threshold: float = 3
+) -> DataFrame:
+    """Months with far more incidents than a neighbourhood usually has."""
+    _years(start_year, end_year)
+    return unusual_plans.unusual_months(read_incidents(spark, root), start_year, end_year, threshold)
+
+
+# ---------------------------------------------------------------- delivery feed
+
+
+def current_crime_records(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every record of the delivery feed in its latest version. Name a
+    ``target`` to go on with the table there; without one, a new table is
+    made from the whole feed."""
+    target = target or f"{shared_folder(spark)}/cityscope/current_crime_records/{uuid.uuid4().hex}"
+    # A stream takes a pattern or a folder, not the path of one file.
+    return delivery_plans.update_current_records(spark, f"{root.rstrip('/')}/crime_deliveries*.parquet", target)
+
+
+def expected_month_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records per month, and how many to expect once late ones have arrived."""
+    feed = f"{root.rstrip('/')}/crime_deliveries.parquet"
+    return delivery_plans.expected_month_records(scan_table(spark, feed, CRIME_DELIVERIES))

@@ -35,6 +35,15 @@ COORDINATES = T.StructType(
     ]
 )
 
+# The nightly feed: one row is one delivery of a numbered count record.
+CRIME_DELIVERIES = T.StructType(
+    [
+        T.StructField("record_id", T.LongType(), True),
+        T.StructField("delivered_at", T.TimestampNTZType(), True),
+        *CRIME_INCIDENTS.fields,
+    ]
+)
+
 # The census columns whose sum is a neighbourhood's resident total.
 CENSUS_COLUMNS = ("canadian_citizen", "non_canadian_citizen", "no_response")
 

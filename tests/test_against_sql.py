@@ -9,17 +9,21 @@ import os
 import pytest
 
 from cityscope import jobs
+from cityscope.plans import deliveries as D
 from cityscope.plans import hotspots as H
 from cityscope.plans import markers as K
 from cityscope.plans import monthly as M
 from cityscope.plans import population as P
 from cityscope.plans import quality as Q
 from cityscope.plans import rates as R
+from cityscope.plans import surroundings as S
+from cityscope.plans import unusual as U
 from oracle import diff_rows, duck_for_paths, run_sql
 
 Y = dict(start_year=jobs.START_YEAR, end_year=jobs.END_YEAR)
 T = dict(Y, crime_type=jobs.CRIME_TYPE)
 N = dict(n=jobs.N)
+ALL = dict(start_year=jobs.FIRST_YEAR, end_year=jobs.LAST_YEAR)
 
 # job name -> (reference SQL, parameters, whether row order is part of the result)
 CASES = {
@@ -63,9 +67,14 @@ CASES = {
     "monthly_profile_by_year": (M.MONTHLY_PROFILE_BY_YEAR_SQL, T, True),
     "crime_rate_ranking_with_ties": (R.CRIME_RATE_RANKING_WITH_TIES_SQL, dict(Y, **N), False),
     "crime_hotspots_any_spelling": (H.CRIME_HOTSPOTS_ANY_SPELLING_SQL, dict(T, **N), False),
+    "surrounding_crime_rate": (S.SURROUNDING_CRIME_RATE_SQL, dict(ALL, radius_km=2), False),
+    "incident_map_tiles": (S.INCIDENT_MAP_TILES_SQL, ALL, False),
+    "unusual_months": (U.UNUSUAL_MONTHS_SQL, dict(ALL, threshold=3), False),
+    "current_crime_records": (D.CURRENT_CRIME_RECORDS_SQL, {}, False),
+    "expected_month_records": (D.EXPECTED_MONTH_RECORDS_SQL, {}, False),
 }
 
-TABLES = ("crime_incidents", "population", "coordinates")
+TABLES = ("crime_incidents", "population", "coordinates", "crime_deliveries")
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
