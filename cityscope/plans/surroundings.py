@@ -20,6 +20,27 @@ MAX_ZOOM = 14
 # Rounding may not put two points further apart in cells than they are.
 MARGIN = 1 + 1e-6
 
+HOTSPOT_AREAS_SQL = """
+WITH RECURSIVE place AS (
+    SELECT neighbourhood_name AS name, min((latitude, longitude)) AS spot
+    FROM coordinates WHERE latitude <> 0 AND longitude <> 0 GROUP BY ALL
+), hotspot AS (
+    SELECT name, any_value(radians(spot[1])) AS lat, any_value(radians(spot[2])) AS lon, sum(incidents_count) AS total
+    FROM crime_incidents JOIN place ON name = neighbourhood_name
+    WHERE crime_type = {crime_type} AND year BETWEEN {start_year} AND {end_year}
+    GROUP BY name HAVING sum(incidents_count) >= {min_incidents}
+), near AS (
+    SELECT a.name AS a, b.name AS b
+    FROM hotspot a JOIN hotspot b ON 2 * 6371 * asin(sqrt(
+        sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2)) <= {distance_km}
+), reached AS (
+    SELECT a, b FROM near UNION SELECT reached.a, near.b FROM reached JOIN near ON reached.b = near.a
+)
+SELECT a, any_value(own.total), min(b), count(*), sum(other.total)
+FROM reached JOIN hotspot own ON own.name = a JOIN hotspot other ON other.name = b
+GROUP BY a
+"""
+
 SURROUNDING_CRIME_RATE_SQL = """
 WITH place AS (
     SELECT neighbourhood_name AS name, min((latitude, longitude)) AS spot

@@ -67,6 +67,9 @@ CASES = {
     "monthly_profile_by_year": (M.MONTHLY_PROFILE_BY_YEAR_SQL, T, True),
     "crime_rate_ranking_with_ties": (R.CRIME_RATE_RANKING_WITH_TIES_SQL, dict(Y, **N), False),
     "crime_hotspots_any_spelling": (H.CRIME_HOTSPOTS_ANY_SPELLING_SQL, dict(T, **N), False),
+    "hotspot_areas": (
+        S.HOTSPOT_AREAS_SQL, dict(ALL, crime_type=jobs.CRIME_TYPE, min_incidents=500, distance_km=2), False,
+    ),
     "surrounding_crime_rate": (S.SURROUNDING_CRIME_RATE_SQL, dict(ALL, radius_km=2), False),
     "incident_map_tiles": (S.INCIDENT_MAP_TILES_SQL, ALL, False),
     "unusual_months": (U.UNUSUAL_MONTHS_SQL, dict(ALL, threshold=3), False),
