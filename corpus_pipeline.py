@@ -17,13 +17,17 @@ from cityscope.llm import mixing, ngram_join, pieces, quality, secrets
 from cityscope.llm.tables import read_table
 from cityscope.session import shared_folder
 
+# Near copies in training data share 80 % of their runs of five words.
+COPY_WORDS = 5
+COPY_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return quality.keep_good(docs, read_table(spark, root, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return ngram_join.one_of_each(docs)
+    return ngram_join.one_of_each(docs, COPY_WORDS, COPY_PERCENT)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -101,7 +101,8 @@ def test_personal_data_spans():
     assert not personal_data.find_spans("4539 1488 0343 6468 and 1.2.3 and 555-010-9999 " + "a" * 200_000 + "1" * 200_000)
 
 
-def test_similarity_groups_match_brute_force(spark):
+@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
+def test_similarity_groups_match_brute_force(spark, n, percent):
     draw, texts = random.Random(5), []
     for family in range(12):
         base = prose(family, draw.choice([3, 12, 60, 200])).split()
@@ -114,15 +115,15 @@ def test_similarity_groups_match_brute_force(spark):
     sets = []
     for text in texts:
         w = WORD.findall((text or "").lower())
-        sets.append({tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if w else set())
+        sets.append({tuple(w[i:i + n]) for i in range(max(1, len(w) - n + 1))} if w else set())
     root = list(range(len(texts)))
     for i in root:
         for j in range(i):
             common = len(sets[i] & sets[j])
-            if common and 100 * common >= 90 * (len(sets[i]) + len(sets[j]) - common) and root[i] != root[j]:
+            if common and 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common) and root[i] != root[j]:
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
-    got = ngram_join.similarity_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = ngram_join.similarity_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), n, percent)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == {
         i: (len(s), root[i]) for i, s in enumerate(sets)}
 
