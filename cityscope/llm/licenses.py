@@ -1,32 +1,27 @@
 """License scans: which known license texts a document holds.
 
-Texts are read as runs of five words. Every template is cut into windows of a
-length near its own, and a document into overlapping windows of the same
-lengths. MinHash bands retrieve the templates that a window may come from; the
-number of bands is set so that a window at the stated similarity collides
-almost surely. A retrieved template counts only if enough of its runs of words
-really stand around the window.
+Texts are read as runs of five words. Every run of a document is looked up among
+those of all templates; a bit table skips nearly all others. A template counts
+if enough of its different runs stand close together. Every run is looked up, so
+no place is missed, whatever its offset or the length of the text.
 """
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from cityscope.llm.ngram_join import mixed, ngrams, word_hashes
+from cityscope.llm.ngram_join import ngrams, word_hashes
 from cityscope.llm.tables import read_table
 
 WORDS = 5
 CONTAINED = 0.8
-WINDOW_SIMILARITY = 0.7
-BAND_ROWS = 2
-MISSED = 0.001
-LONGEST_WINDOW = 64
-SEGMENT = 1 << 16
+SPREAD = 3  # a template's runs may lie scattered over so many times its length
+TABLE_BITS = 18
 PUNCTUATION = str.maketrans("", "", ".,;:!?\"'()<>*/#")
 
 # Notices and the telling passages of common licenses.
@@ -63,12 +58,6 @@ TEMPLATES = {
 }
 
 
-def bands_needed(similarity: float, rows: int, missed: float) -> int:
-    """Bands of ``rows`` hashes of which, but for a chance of ``missed``, one
-    at least is equal for two windows of this similarity."""
-    return math.ceil(math.log(missed) / math.log(1 - similarity**rows))
-
-
 def runs(text: str | None) -> np.ndarray:
     """Hash of every run of five words, in order; none for shorter texts."""
     words = word_hashes((text or "").translate(PUNCTUATION))
@@ -78,58 +67,55 @@ def runs(text: str | None) -> np.ndarray:
 class TemplateIndex:
     def __init__(self, templates: Mapping[str, str]):
         self.names = list(templates)
-        self.runs = [runs(text) for text in templates.values()]
-        bands = bands_needed(WINDOW_SIMILARITY, BAND_ROWS, MISSED)
-        self.factors = mixed(np.arange(1, 2 * bands * BAND_ROWS + 1, dtype=np.uint64)).reshape(2, -1, 1)
-        windows = [min(LONGEST_WINDOW, 1 << int(math.log2(len(r)))) for r in self.runs]
-        self.windows = sorted(set(windows))
-        self.found: dict[int, set[int]] = {}
-        for template, (own, window) in enumerate(zip(self.runs, windows)):
-            for keys in self.band_keys(own, {window}).values():
-                for key in keys.ravel().tolist():
-                    self.found.setdefault(key, set()).add(template)
-        self.keys = np.array(sorted(self.found), np.uint64)
-        self.maybe = np.zeros(1 << 18, bool)  # skips nearly all windows
-        self.maybe[(self.keys >> np.uint64(46)).astype(np.int64)] = True
-
-    def band_keys(self, own: np.ndarray, windows: Iterable[int]) -> dict[int, np.ndarray]:
-        """For each window length, the band keys (bands x windows) at every
-        start; minima of doubled windows come from those of the halves."""
-        least = (own * (self.factors[0] | np.uint64(1)) + self.factors[1])
-        least ^= least >> np.uint64(32)
-        least *= np.uint64(0x9E3779B97F4A7C15)
-        out, length = {}, 1
-        while length <= max(windows) and least.shape[1]:
-            if length in windows:
-                keys = least[0::2] * np.uint64(0xBF58476D1CE4E5B9) + (least[1::2] ^ np.uint64(length))
-                out[length] = mixed(keys)
-            least = np.minimum(least[:, :-length], least[:, length:])
-            length *= 2
-        return out
+        whole = [runs(text) for text in templates.values()]
+        self.lengths = [len(own) for own in whole]
+        self.runs = [np.unique(own) for own in whole]
+        self.holders: dict[int, list[int]] = {}
+        for template, own in enumerate(self.runs):
+            for run in own.tolist():
+                self.holders.setdefault(run, []).append(template)
+        self.maybe = np.zeros(1 << TABLE_BITS, bool)
+        self.maybe[self.slots(np.fromiter(self.holders, np.uint64, len(self.holders)))] = True
+
+    @staticmethod
+    def slots(own: np.ndarray) -> np.ndarray:
+        return (own >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(name, share of the template found, first word, words) per template."""
         own = runs(text)
-        best: dict[int, tuple[float, int, int]] = {}
-        for start in range(0, len(own), SEGMENT):
-            segment = own[start:start + SEGMENT + LONGEST_WINDOW]
-            for length, keys in self.band_keys(segment, self.windows).items():
-                keys = keys[:, ::max(1, length // 2)]  # windows overlap by half
-                hits = np.nonzero(self.maybe[(keys >> np.uint64(46)).astype(np.int64)])
-                for band, window in zip(*hits):
-                    at = start + int(window) * max(1, length // 2)
-                    for template in self.found.get(int(keys[band, window]), ()):
-                        self.verify(own, at, template, best)
-        return [(self.names[t], *best[t]) for t in sorted(best)]
-
-    def verify(self, own: np.ndarray, at: int, template: int, best: dict[int, tuple[float, int, int]]) -> None:
-        wanted = self.runs[template]
-        first = max(0, at - len(wanted))
-        present = np.isin(own[first:at + 2 * len(wanted)], wanted)
-        places = first + np.nonzero(present)[0]
-        share = len(np.unique(own[places])) / len(np.unique(wanted)) if len(places) else 0.0
-        if share >= CONTAINED and share > best.get(template, (0.0,))[0]:
-            best[template] = (share, int(places[0]), int(places[-1] - places[0]) + WORDS)
+        places: dict[int, list[tuple[int, int]]] = {}
+        for at in np.nonzero(self.maybe[self.slots(own)])[0].tolist():
+            run = int(own[at])
+            for template in self.holders.get(run, ()):
+                places.setdefault(template, []).append((at, run))
+        found = []
+        for template in sorted(places):
+            n, first, last = fullest_span(places[template], SPREAD * self.lengths[template])
+            share = n / len(self.runs[template])
+            if share >= CONTAINED:
+                found.append((self.names[template], share, first, last - first + WORDS))
+        return found
+
+
+def fullest_span(places: list[tuple[int, int]], longest: int) -> tuple[int, int, int]:
+    """Different runs, first and last position of the span of up to ``longest``
+    positions that holds the most different runs; the shortest such span, then
+    the first. ``places`` are (position, run) in order."""
+    inside: Counter[int] = Counter()
+    best, left = (0, 0, 0), 0
+    for at, run in places:
+        inside[run] += 1
+        while places[left][0] <= at - longest or inside[places[left][1]] > 1:
+            gone = places[left][1]
+            inside[gone] -= 1
+            if not inside[gone]:
+                del inside[gone]
+            left += 1
+        first = places[left][0]
+        if (len(inside), first - at) > (best[0], best[1] - best[2]):
+            best = (len(inside), first, at)
+    return best
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:

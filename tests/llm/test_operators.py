@@ -204,3 +204,14 @@ def test_nearest_matches_brute_force(spark):
 def test_licenses_found_at_their_place(docs):
     found = {(r.doc_id, r.license, r.first_word) for r in licenses.scan_licenses(docs).collect()}
     assert found == {(15, "MIT notice", 0), (16, "Apache-2.0 notice", 60)}
+
+
+def test_licenses_found_at_any_offset_and_in_short_texts():
+    notice = licenses.TEMPLATES["GPL-3.0 notice"]
+    with np.errstate(over="ignore"):
+        index = licenses.TemplateIndex(licenses.TEMPLATES)
+        for before in range(300):
+            text = f"{prose(before, before)} {notice}"
+            assert index.find(text) == [("GPL-3.0 notice", 1.0, before, 12)]
+        assert index.find(notice.rsplit(" ", 1)[0]) == [("GPL-3.0 notice", 7 / 8, 0, 11)]
+        assert index.find(notice.rsplit(" ", 2)[0]) == []
