@@ -1,8 +1,9 @@
 """Secret scans: patterns find candidates, a random forest removes false alarms.
 
-A candidate is a run of 16 or more key characters with a digit. Most are commit
-hashes, checksums, identifiers or parts of paths. A random forest tells them
-from secrets by length, changes between kinds of characters, common letter
+A candidate is a run of 16 or more key characters with a digit, or any value
+assigned to a telling name such as password or key, whatever its length and
+characters. Most are commit hashes, checksums, identifiers, parts of paths or
+placeholders. A random forest tells them from secrets by length, changes between kinds of characters, common letter
 pairs, words of a dictionary within the candidate, the path around it and the
 neighbouring words. It learns from labelled findings; ``starter_findings`` are
 made from formats and serve until a team has reviewed findings of its own.
@@ -22,6 +23,13 @@ from pyspark.sql import functions as F
 from cityscope.llm.tables import WORD, read_table
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+NAMED = r"(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credential)s?[0-9]*[\"']?[ \t]*(?:=>|:=|[=:])[ \t]*"
+# A name, then a quoted value or one up to white space, without closing marks.
+ASSIGNED = (
+    rf"({NAMED})"
+    r"""("(?:[^"\\\n]|\\.)++"|'(?:[^'\\\n]|\\.)++'|[^\x20\x09-\x0D]*[^\x20\x09-\x0D,;.)\]}>"'])"""
+)
+MARK = "\ue000"  # put before assigned values while their words are counted
 MASK = "[secret]"
 MAX_TRAINING_ROWS = 20_000
 TREES = 40
@@ -37,25 +45,65 @@ DICTIONARY = (
     "default value type class function return import export module version release update "
     "service server client request response content header table column number string"
 ).split()
+COMMON = (
+    "sunshine dragon hunter monkey football letmein welcome summer shadow princess orange coffee "
+    "purple tiger freedom whatever master winter flower cookie correct horse battery staple"
+).split()
 TELLING = r"pass(?:word|wd|phrase)?\b|pwd|secret|token|api[ _-]?key|access[ _-]?key|auth|credential|private|bearer"
 HARMLESS = r"commit|sha-?[0-9]|md5|checksum|digest|revision|uuid|guid|etag|build|version|invoice|order|isbn"
+REFERENCE = (
+    r"(?i)^(?:[$<%{(*]|https?:|(?:null|none|nil|true|false|undefined|empty|required|optional|hidden|x+)$)"
+    r"|^[a-z_.]+[(\[]|^[a-z_]+(?:\.[a-z_]+)+$"
+)
 ISSUED = r"^(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abp]-|sk_live_|glpat-)"
 
 
+def is_suspect() -> Column:
+    """Whether the text holds a candidate; false for null."""
+    return F.coalesce(F.col("text").rlike(CANDIDATE) | F.col("text").rlike(ASSIGNED), F.lit(False))
+
+
 def findings(docs: DataFrame) -> DataFrame:
-    """doc_id, position (of the word), value, word and near (words around it)
-    of every candidate in ``docs`` (doc_id, text)."""
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    placed = F.transform("words", lambda w, i: F.struct(
-        i.alias("position"), w.alias("word"),
-        F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1), F.get("words", i + 1)).alias("near"),
-    ))
+    """doc_id, position (of the word), value, word, near (words around it) and
+    lead (name before an assigned value, else empty) of every candidate in
+    ``docs`` (doc_id, text). An assigned value may hold others."""
+    marked = F.regexp_replace(F.translate("text", MARK, "?"), ASSIGNED, f"$1{MARK}$2")
+
+    def plain(word: Column) -> Column:
+        return F.replace(word, F.lit(MARK), F.lit(""))
+
+    def placed(word: Column, i: Column) -> Column:
+        return F.struct(
+            i.alias("position"), plain(word).alias("word"),
+            plain(F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1), F.get("words", i + 1))).alias("near"),
+            F.regexp_count(word, F.lit(MARK)).alias("marks"),
+        )
+
+    def found(at: Column, value: Column, lead: Column) -> Column:
+        return F.struct(at["position"].alias("position"), at["word"].alias("word"), at["near"].alias("near"), value.alias("value"), lead.alias("lead"))
+
+    runs = F.flatten(F.transform(F.filter("placed", lambda p: p["word"].rlike(CANDIDATE)), lambda p: F.transform(
+        F.regexp_extract_all(p["word"], F.lit(CANDIDATE), F.lit(0)), lambda value: found(p, value, F.lit(""))
+    )))
+    # One place for each mark, in the order of the assignments.
+    places = F.flatten(F.transform(F.filter("placed", lambda p: p["marks"] > 0), lambda p: F.array_repeat(p, p["marks"])))
+    assigned = F.transform(F.arrays_zip(
+        places.alias("at"),
+        F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(1)).alias("lead"),
+        F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(2)).alias("value"),
+    ), lambda a: found(a["at"], a["value"], a["lead"]))
     return (
-        docs.where(F.col("text").rlike(CANDIDATE))
-        .select("doc_id", words.alias("words"))
-        .select("doc_id", F.explode(F.filter(placed, lambda p: p["word"].rlike(CANDIDATE))).alias("at"))
+        docs.where(is_suspect())
+        .select("doc_id", "text", F.regexp_extract_all(marked, F.lit(WORD), F.lit(0)).alias("words"))
+        .select("doc_id", "text", F.transform("words", placed).alias("placed"))
+        .select("doc_id", F.explode(F.concat(runs, assigned)).alias("at"))
         .select("doc_id", "at.*")
-        .withColumn("value", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))))
+        .withColumn("quoted", (F.col("lead") != "") & F.col("value").rlike("[\"']$"))
+        .withColumn("lead", F.when(F.col("quoted"), F.concat("lead", F.substring("value", 1, 1))).otherwise(F.col("lead")))
+        .withColumn("value", F.when(F.col("quoted"), F.expr("substring(value, 2, length(value) - 2)")).otherwise(F.col("value")))
+        .drop("quoted")
+        # Runs are candidates by themselves.
+        .where((F.col("lead") == "") | ~F.col("value").rlike(f"^{CANDIDATE}$"))
     )
 
 
@@ -71,6 +119,7 @@ def features() -> dict[str, Column]:
         "digits": share("[0-9]"),
         "capitals": share("[A-Z]"),
         "symbols": share("[+/_=-]"),
+        "punctuation": share(r"[^\p{L}\p{N} +/_=-]"),
         "hexadecimal": value.rlike("^[0-9a-f]+$").cast("double"),
         "transitions": share(
             "(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
@@ -81,6 +130,8 @@ def features() -> dict[str, Column]:
         "path": F.regexp_count("word", F.lit("/")).cast("double"),
         "file": F.col("word").rlike(r"://|\.[a-z]{2,4}\b").cast("double"),
         "assigned": F.col("word").rlike("[=:]").cast("double"),
+        "named": around.rlike(NAMED).cast("double"),
+        "reference": value.rlike(REFERENCE).cast("double"),
         "telling": around.rlike(TELLING).cast("double"),
         "harmless": around.rlike(HARMLESS).cast("double"),
     }
@@ -93,15 +144,23 @@ def _vectors(found: DataFrame) -> DataFrame:
     ).drop(*[f"f_{c}" for c in columns])
 
 
-def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def starter_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
     """Findings in usual formats (word, near, value, secret 1 or 0), made from
-    hashes of the row number: no real credential is among them."""
+    hashes of the row number and common words: no real credential is among them."""
     def text(salt: str, length: int) -> Column:
         return F.substring(F.sha2(F.concat(F.lit(salt), F.col("id").cast("string")), 256), 1, length)
 
     def base64(salt: str, length: int) -> Column:
         return F.substring(F.regexp_replace(F.base64(F.unhex(text(salt, 64))), "[+/=]", "x"), 1, length)
 
+    def one_of(salt: int, *choices: str) -> Column:
+        return F.get(F.array(*[F.lit(c) for c in choices]), F.pmod(F.hash("id", F.lit(salt)), F.lit(len(choices))))
+
+    def common(salt: int) -> Column:
+        return one_of(salt, *COMMON)
+
+    symbol = one_of(2, *"!@#$%&*.?~^")
+    usual = one_of(3, *DICTIONARY)
     upper = F.substring(F.translate(F.upper(base64("u", 40)), "0189", "2345"), 1, 16)
     plain = F.get(F.array(*[F.lit(w) for w in ("in the", "see also", "of that", "and with")]), F.pmod(F.hash("id"), F.lit(4)))
     name = F.get(F.array(*[F.lit(w) for w in ("password", "secret", "api_key", "auth_token", "passwd")]), F.pmod(F.hash("id", F.lit(1)), F.lit(5)))
@@ -115,6 +174,20 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (1, base64("k", 40), "{name}=", "", plain),
         (1, F.concat(F.lit("ghp_"), base64("g", 36)), "", "", plain),
         (1, base64("s", 32), "", "", F.concat(name, F.lit(":"))),
+        (1, F.concat(F.initcap(common(4)), symbol, F.pmod("id", F.lit(97))), "{name}=", "", plain),
+        (1, common(5), "{name}=", "", plain),
+        (1, F.concat(common(6), symbol, common(7)), "", "", F.concat(name, F.lit(":"))),
+        (1, F.concat_ws(" ", common(8), common(9), common(10)), '{name}="', '"', plain),
+        (1, F.translate(text("l", 10), "0123456789", "GhkMprTuvW"), '{name}="', '"', plain),
+        (1, F.concat(text("v", 7), symbol, base64("w", 9)), "{name}=", "", plain),
+        (1, F.concat(base64("y", 6), symbol, text("z", 3)), "key=", "", plain),
+        (0, usual, "key=", "", plain),
+        (0, usual, "{name}=", "", plain),
+        (0, usual, "", "", F.concat(name, F.lit(":"))),
+        (0, common(11), "", "", F.lit("key:")),
+        (0, F.concat(F.lit("${"), F.upper(usual), F.lit("}")), "{name}=", "", plain),
+        (0, F.concat(one_of(12, "os.environ[", "getenv(", "config.get("), usual), "", ")", F.concat(name, F.lit(" ="))),
+        (0, one_of(13, "null", "None", "true", "required", "<hidden>", "xxxx", "****"), "{name}=", "", plain),
         (0, text("h", 40), "", "", F.lit("commit by")),
         (0, text("m", 32), "", "", F.lit("md5 checksum")),
         (0, whole, "", "", plain),
@@ -145,29 +218,35 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> RandomFores
     return forest.fit(_vectors(sample))
 
 
+def _secrets(docs: DataFrame, model: RandomForestClassificationModel, threshold: float) -> DataFrame:
+    scored = model.transform(_vectors(findings(docs)))
+    return scored.withColumn("score", F.round(vector_to_array("probability")[1], 4)).where(F.col("score") >= threshold)
+
+
 def scan_secrets(docs: DataFrame, model: RandomForestClassificationModel, threshold: float = 0.5) -> DataFrame:
-    """doc_id, position (of the word, from 0), secret and score of every
-    candidate in ``docs`` (doc_id, text) that the model takes for a secret.
+    """doc_id, position (of the word where it starts, from 0), secret and score
+    of every candidate in ``docs`` (doc_id, text) that the model takes for a
+    secret.
 
     Null and empty texts have none, repeated rows are reported each, and other
     columns are ignored."""
-    scored = model.transform(_vectors(findings(docs)))
-    return (
-        scored.withColumn("score", F.round(vector_to_array("probability")[1], 4))
-        .where(F.col("score") >= threshold)
-        .select("doc_id", "position", F.col("value").alias("secret"), "score")
-    )
+    return _secrets(docs, model, threshold).select("doc_id", "position", F.col("value").alias("secret"), "score")
 
 
-def mask_secrets(docs: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+def mask_secrets(docs: DataFrame, model: RandomForestClassificationModel, threshold: float = 0.5) -> DataFrame:
     """``docs`` with every secret in a text replaced by MASK. All rows stay; only
-    the texts that hold candidates are joined with what was found in them."""
-    has_candidate = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    suspects = docs.where(has_candidate)
-    secrets = scan_secrets(suspects, model).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("secret").alias("_secrets"))
-    longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(longest_first, F.col("text"), lambda text, s: F.replace(text, s, F.lit(MASK)))
-    return docs.where(~has_candidate).unionByName(
+    the texts that hold candidates are joined with what was found in them.
+
+    Assigned values may be common words, so they are masked after their name only."""
+    suspects = docs.where(is_suspect())
+    secrets = _secrets(suspects, model, threshold).groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.collect_set(F.struct(F.concat("lead", "value").alias("whole"), "lead")).alias("_secrets")
+    )
+    longest_first = F.array_sort("_secrets", lambda a, b: F.length(b["whole"]) - F.length(a["whole"]))
+    masked = F.aggregate(
+        longest_first, F.col("text"), lambda text, s: F.replace(text, s["whole"], F.concat(s["lead"], F.lit(MASK)))
+    )
+    return docs.where(~is_suspect()).unionByName(
         suspects.join(secrets, F.col("doc_id") == F.col("_doc"), "left")
         .withColumn("text", F.coalesce(masked, "text")).select(*docs.columns)
     )

@@ -215,3 +215,21 @@ def test_licenses_found_at_any_offset_and_in_short_texts():
             assert index.find(text) == [("GPL-3.0 notice", 1.0, before, 12)]
         assert index.find(notice.rsplit(" ", 1)[0]) == [("GPL-3.0 notice", 7 / 8, 0, 11)]
         assert index.find(notice.rsplit(" ", 2)[0]) == []
+
+
+def test_assigned_secrets_of_any_length_and_characters(spark, model):
+    # Passwords made up for the test.
+    texts = {
+        "log in with password=Rabbit!7 now": "Rabbit!7",
+        "the db_password: rainbow@bridge": "rainbow@bridge",
+        '{"user":"ann","secret":"my blue  garden"}': "my blue  garden",
+        "token = 'q8$Zr%1x'": "q8$Zr%1x",
+        "passwd=kitchen": "kitchen",
+        "password=ab12cd34!ef56ab78@cd90ef12": "ab12cd34!ef56ab78@cd90ef12",
+    }
+    harmless = ["key: value", "password=${DB_PASSWORD}", "token = None", "the key = index of a kitchen"]
+    docs = spark.createDataFrame(list(enumerate([*texts, *harmless])), "doc_id long, text string")
+    found = {(r.doc_id, r.secret) for r in secrets.scan_secrets(docs, model).collect()}
+    assert found == set(enumerate(texts.values()))
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs, model).collect()}
+    assert masked == dict(enumerate([*[t.replace(s, secrets.MASK) for t, s in texts.items()], *harmless]))
