@@ -105,8 +105,8 @@ def find_spans(text: str) -> list[tuple[int, int, str, float]]:
             if match[1] is None or not kind.check(match[0]):
                 continue
             start, end = match.span()
-            around = text[max(0, start - CONTEXT_CHARS):start]
-            score = kind.score + CONTEXT_BONUS * bool(near.search(around))
+            before, after = text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS]
+            score = kind.score + CONTEXT_BONUS * bool(near.search(before) or near.search(after))
             if score >= THRESHOLD:
                 found.append((start, end, kind.name, min(score, 1.0)))
     return sorted(found, key=lambda s: (s[0], _RANK[s[2]]))

@@ -101,6 +101,11 @@ def test_personal_data_spans():
     assert not personal_data.find_spans("4539 1488 0343 6468 and 1.2.3 and 555-010-9999 " + "a" * 200_000 + "1" * 200_000)
 
 
+def test_personal_data_with_context_behind_it():
+    found = personal_data.find_spans("555-010-9999 (mobile)") + personal_data.find_spans("123-45-6789 is my SSN")
+    assert [kind for _, _, kind, _ in found] == ["local_phone", "ssn"]
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_similarity_groups_match_brute_force(spark, n, percent):
     draw, texts = random.Random(5), []
