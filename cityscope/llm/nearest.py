@@ -1,10 +1,11 @@
-"""Exact top-k search by inner product over vector-approximation files.
-
-Vectors are kept in blocks, each with a small copy that holds one byte per
-component: the cell of its value. A query first scans the cells, which bound
-every inner product from above and below, and then reads exact vectors in order
-of their upper bounds until the k-th best result beats all bounds left. Blocks
-of queries meet blocks of vectors, and the best k of each meeting are merged.
+"""Exact top-k search by inner product with vector approximations.
+
+Blocks of queries meet blocks of vectors. At each meeting, every component of
+the vectors is reduced to one byte: the cell of its value. The cells bound every
+inner product from above. Exact products are then computed in order of these
+bounds until the k-th best result beats all bounds left, and the best k of each
+meeting are merged. The cells save exact products, not reading: they are not
+stored, and the whole vectors come to every meeting.
 """
 
 from __future__ import annotations
