@@ -67,7 +67,7 @@ class Formatter:
     def __init__(self, template: Callable[[Sequence[Turn]], str]) -> None:
         self.template = template
         self.turns: list[Turn] = []
-        self.before = template([])
+        self.before = self.opening = template([])  # an opening belongs to the first turn's span
         self.length = 0
 
     def _added(self, turn: Turn) -> str:
@@ -88,12 +88,11 @@ class Formatter:
         one, two = (self._added((role, probe)) for probe in PROBES)
         start = len(os.path.commonprefix((one, two)))
         end = len(span) - len(os.path.commonprefix((one[::-1], two[::-1])))
-        if not self.length and self.before and not self.turns:
-            span, start, end = self.before + span, start + len(self.before), end + len(self.before)
         self.turns.append((role, text))
-        self.before = self.template(self.turns)
-        self.length += len(span)
-        return span, start, end
+        self.before += span
+        opening, self.opening = self.opening, ""
+        self.length += len(opening) + len(span)
+        return opening + span, len(opening) + start, len(opening) + end
 
 
 def format_conversations(
@@ -149,12 +148,12 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state = object(), None
 
-        def result(states: list) -> pa.RecordBatch:
-            rows = [(c, n, t.hexdigest(), k, s.hexdigest(), size) for c, n, t, k, s, size in states]
-            return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names)
+        def result(done: list) -> pa.RecordBatch:
+            rows = [(c, n, turns.hexdigest(), chars, loss.hexdigest(), size) for c, n, turns, chars, loss, size in done]
+            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
 
         for batch in batches:
-            done = []
+            done, kinds = [], [batch.schema.field(0).type, *other_kinds]
             for conv_id, span, start, first, last, learned in zip(*(batch.column(i).to_pylist() for i in (0, 3, 4, 5, 6, 7))):
                 if conv_id != current:
                     done += [state] if state else []
@@ -172,14 +171,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             yield result([state])
 
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    kinds = [formatted_id(formatted), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    other_kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
     conv_id = formatted.schema["conv_id"].dataType.simpleString()
     return formatted.mapInArrow(read, f"conv_id {conv_id}, n_turns long, turns_sha256 string, loss_chars long, "
                                       "loss_sha256 string, formatted_chars long")
-
-
-def formatted_id(formatted: DataFrame) -> pa.DataType:
-    """Arrow's type of the conversation ids."""
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    return to_arrow_type(formatted.schema["conv_id"].dataType)
