@@ -7,7 +7,7 @@ size, however many texts there are:
    below the least count rule out all their runs.
 2. Runs are proposed as candidates if their own bucket and every run within them
    passed, since no phrase is more frequent than its parts.
-3. Tries of candidates go to all tasks. All positions of a text take their next
+3. Tries of candidates, built in tasks too, go to all tasks. All positions of a text take their next
    step through a trie together, word by word, and the phrases reached are
    counted. Each task sends one sum per phrase.
 
@@ -18,6 +18,7 @@ phrases are looked at.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import repeat
@@ -172,7 +173,18 @@ class Trie:
             for shift in self.shifts if len(longer) else ():
                 digit = code[longer, size] >> shift & (1 << DIGIT_BITS) - 1
                 state[longer] = self._add(state[longer], digit)
-        self._grow(self.end + (2 << DIGIT_BITS))
+        size = self.end + (1 << DIGIT_BITS)  # room for a digit after any base
+        self._grow(size)
+        self.base, self.owner, self.phrase = (a[:size].copy() for a in (self.base, self.owner, self.phrase))
+
+    def saved(self) -> bytes:
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def load(cls, saved: bytes) -> Trie:
+        trie = cls.__new__(cls)
+        vars(trie).update(pickle.loads(saved))
+        return trie
 
     def _grow(self, size: int) -> None:
         if size > len(self.base):
@@ -227,20 +239,25 @@ def phrase_counts(docs: DataFrame, proposed: DataFrame, longest: int) -> DataFra
     phrases (id, lang, phrase)."""
     context = docs.sparkSession.sparkContext
     n_tries = -(-proposed.count() // TRIE_PHRASES)
+    number = F.pmod(F.xxhash64("id"), F.lit(n_tries)).cast("int")
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        trie = Trie(list(zip(rows["lang"], rows["phrase"])))
+        return pd.DataFrame({"trie": [trie.saved()], "ids": [rows["id"].to_numpy(np.int64).tobytes()]})
+
+    tries = proposed.withColumn("number", number).groupBy("number").applyInPandas(build, "trie binary, ids binary")
     counted = []
-    for number in range(n_tries):
-        rows = proposed.where(F.pmod(F.xxhash64("id"), F.lit(n_tries)) == number).toPandas()
-        ids = np.concatenate(([-1], rows["id"].to_numpy(np.int64)))
-        trie = context.broadcast((Trie(list(zip(rows["lang"], rows["phrase"]))), ids))
+    for row in stored(tries).toLocalIterator() if n_tries else ():
+        trie = context.broadcast((bytes(row["trie"]), bytes(row["ids"])))
 
         def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, ids = trie.value
-            total = np.zeros(len(ids), np.int64)
+            own, ids = Trie.load(trie.value[0]), np.frombuffer(trie.value[1], np.int64)
+            total = np.zeros(len(ids) + 1, np.int64)
             for lang, words in chunks(batches):
                 found = own.count(lang, words, longest)
                 total[:len(found)] += found
-            used = 1 + np.flatnonzero(total[1:])
-            yield pd.DataFrame({"id": ids[used], "a": total[used]})
+            used = np.flatnonzero(total[1:])
+            yield pd.DataFrame({"id": ids[used], "a": total[used + 1]})
 
         counted.append(stored(docs.mapInPandas(count, "id long, a long").groupBy("id").agg(F.sum("a").alias("a"))))
         trie.destroy()
