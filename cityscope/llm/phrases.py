@@ -1,10 +1,10 @@
 """Phrases whose words occur together more often than their parts suggest.
 
-The texts are read three times, each time in tasks that need memory of a fixed
+The texts are read several times, each time in tasks that need memory of a fixed
 size, however many texts there are:
 
-1. Every run of words is counted in the bucket of its hash. Buckets that stay
-   below the least count rule out all their runs.
+1. Words and pairs are counted in the buckets of their hashes, then longer runs
+   likewise. Buckets that stay below the least count rule out all their runs.
 2. Runs are proposed as candidates if their own bucket and every run within them
    passed, since no phrase is more frequent than its parts.
 3. Tries of candidates, built in tasks too, go to all tasks. All positions of a text take their next
@@ -37,10 +37,11 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 COVERED_PERCENT = 100
 TOP = 2000
-CHUNK_CHARS = 1 << 22
-BYTES_PER_BUCKET = 128
-BUCKET_BITS = (12, 24)  # least and most
-SLICE_BITS = 12
+CHUNK_CHARS = 1 << 21
+BYTES_PER_BUCKET = 64
+SLICE_BITS = 16
+MAX_BITS = 24
+SLICES = "slice int, used binary, times binary"
 TRIE_PHRASES = 1 << 19
 DIGIT_BITS = 8
 
@@ -85,52 +86,93 @@ def runs(lang: str, words: list[bytes], longest: int) -> Iterator[tuple[np.ndarr
         whole = whole[:-1] & is_word[size:]
 
 
-def frequent_buckets(docs: DataFrame, bits: int, min_count: int, longest: int) -> np.ndarray:
-    """One bit for each bucket of each length: whether its runs occur often
-    enough together. The array's size depends on ``bits`` only."""
+def sliced(total: np.ndarray) -> pd.DataFrame:
+    """The counts above zero, in one row for each stretch of the array."""
+    rows = []
+    for i, first in enumerate(range(0, len(total), 1 << SLICE_BITS)):
+        part = total[first:first + (1 << SLICE_BITS)]
+        used = np.flatnonzero(part)
+        if len(used):
+            rows.append((i, used.astype(np.uint16).tobytes(), part[used].tobytes()))
+    return pd.DataFrame(rows, columns=["slice", "used", "times"])
+
+
+def sums(batches: Iterable[pd.DataFrame], kind: type, most: int) -> dict[int, np.ndarray]:
+    """Each stretch added up over all tasks, sums over ``most`` cut to it."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for i, used, times in zip(batch["slice"], batch["used"], batch["times"]):
+            part = total.setdefault(i, np.zeros(1 << SLICE_BITS, kind))
+            place = np.frombuffer(used, np.uint16)
+            part[place] = np.minimum(part[place] + np.frombuffer(times, kind), most)
+    return total
+
+
+def safe_runs(
+    lang: str, words: list[bytes], longest: int, frequent: np.ndarray, bits: int,
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For 1 to ``longest`` words: hashes and buckets of all runs, and which of
+    them may be frequent by the rows of ``frequent``, one for each length known
+    so far."""
+    safe = None
+    for size, (hashes, whole) in enumerate(runs(lang, words, longest)):
+        bucket = (hashes >> np.uint64(64 - bits)).astype(np.uint32)
+        safe = whole if safe is None else whole & safe[:-1] & safe[1:]
+        if size < len(frequent):
+            safe = safe & (frequent[size][bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 == 1)
+        yield hashes, bucket, safe
+
+
+def frequent_buckets(docs: DataFrame, bits: int, min_count: int, longest: int, known: np.ndarray) -> np.ndarray:
+    """``known`` with a row for each further length up to ``longest``. A row has
+    one bit for each bucket: whether its runs occur often enough together. The
+    size of the array depends on ``bits`` only; a task sends no more than it read."""
     full = min(min_count, 127)  # so that two sums fit in a byte
+    lengths = longest - len(known)
     slices = 1 << (bits - SLICE_BITS)
+    frequent = docs.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((longest, 1 << bits), np.uint8)
+        total = np.zeros((lengths, 1 << bits), np.uint8)
         with np.errstate(over="ignore"):
             for lang, words in chunks(batches):
-                for row, (hashes, whole) in zip(total, runs(lang, words, longest)):
-                    found = np.bincount((hashes[whole] >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
-                    np.minimum(row + np.minimum(found, full), full, out=row, casting="unsafe")
-        parts = total.reshape(longest * slices, 1 << SLICE_BITS)
-        used = np.flatnonzero(parts.any(1))
-        yield pd.DataFrame({"slice": used, "counts": [parts[i].tobytes() for i in used]})
+                found = list(safe_runs(lang, words, longest, frequent.value, bits))[-lengths:]
+                for row, (_, bucket, safe) in zip(total, found):
+                    used, times = np.unique(bucket[safe], return_counts=True)
+                    row[used] = np.minimum(row[used] + np.minimum(times, full), full)
+        yield sliced(total.ravel())
 
-    def add(a: bytes, b: bytes) -> bytes:
-        return np.minimum(np.frombuffer(a, np.uint8) + np.frombuffer(b, np.uint8), full).tobytes()
+    def add(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sums(batches, np.uint8, full)
+        yield pd.DataFrame({"slice": list(total), "bits": [np.packbits(part >= full).tobytes() for part in total.values()]})
 
-    sums = docs.mapInPandas(count, "slice int, counts binary").rdd.map(lambda r: (r[0], bytes(r[1]))).reduceByKey(add)
-    bit_rows = np.zeros((longest * slices, (1 << SLICE_BITS) // 8), np.uint8)
-    for i, row in sums.mapValues(lambda c: np.packbits(np.frombuffer(c, np.uint8) >= full).tobytes()).collect():
-        bit_rows[i] = np.frombuffer(row, np.uint8)
-    return bit_rows.reshape(longest, -1)
+    added = np.zeros((lengths * slices, (1 << SLICE_BITS) // 8), np.uint8)
+    counted = docs.mapInPandas(count, SLICES).repartition("slice")
+    for i, row in counted.mapInPandas(add, "slice int, bits binary").collect():
+        added[i] = np.frombuffer(row, np.uint8)
+    return np.concatenate((known, added.reshape(lengths, -1)))
 
 
 def candidates(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
     """lang and phrase of every run of words that may be frequent, and for each
     lang a row with the empty phrase and the number of words in ``total``."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(max((size // BYTES_PER_BUCKET).bit_length(), BUCKET_BITS[0]), BUCKET_BITS[1])
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_buckets(docs, bits, min_count, longest))
+    bits = min(max((size // BYTES_PER_BUCKET).bit_length(), SLICE_BITS), MAX_BITS)
+    known = np.zeros((0, (1 << bits) // 8), np.uint8)
+    # Single words and pairs first: they leave few longer runs to be counted.
+    for reach in sorted({min(2, longest), longest}):
+        known = frequent_buckets(docs, bits, min_count, reach, known)
+    frequent = docs.sparkSession.sparkContext.broadcast(known)
 
     def propose(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with np.errstate(over="ignore"):
             for lang, words in chunks(batches):
-                found, safe, total = [], None, 0
-                for size, (hashes, whole) in enumerate(runs(lang, words, longest), 1):
-                    place = (hashes >> np.uint64(64 - bits)).astype(np.int64)
-                    bit = frequent.value[size - 1][place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1
-                    total = total or int(whole.sum())
-                    safe = whole & (bit == 1) & (True if safe is None else safe[:-1] & safe[1:])
+                found = []
+                for size, (hashes, _, safe) in enumerate(safe_runs(lang, words, longest, frequent.value, bits), 1):
                     at = np.flatnonzero(safe)
                     first = at[np.unique(hashes[at], return_index=True)[1]]
                     found += [b" ".join(words[i:i + size]).decode("utf-8", "surrogatepass") for i in first.tolist()]
+                total = len(words) - words.count(END)
                 yield pd.DataFrame({"lang": lang, "phrase": ["", *found], "total": [total, *repeat(0, len(found))]})
 
     return docs.mapInPandas(propose, "lang string, phrase string, total long").groupBy("lang", "phrase").agg(
@@ -252,14 +294,19 @@ def phrase_counts(docs: DataFrame, proposed: DataFrame, longest: int) -> DataFra
 
         def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, ids = Trie.load(trie.value[0]), np.frombuffer(trie.value[1], np.int64)
-            total = np.zeros(len(ids) + 1, np.int64)
+            total = np.zeros(len(ids) + 1, np.int64)  # the first for words of no phrase
             for lang, words in chunks(batches):
                 found = own.count(lang, words, longest)
                 total[:len(found)] += found
-            used = np.flatnonzero(total[1:])
-            yield pd.DataFrame({"id": ids[used], "a": total[used + 1]})
+            yield sliced(total[1:])
+
+        def add(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            ids = np.frombuffer(trie.value[1], np.int64)
+            for i, part in sums(batches, np.int64, np.iinfo(np.int64).max).items():
+                used = np.flatnonzero(part)
+                yield pd.DataFrame({"id": ids[(i << SLICE_BITS) + used], "a": part[used]})
 
-        counted.append(stored(docs.mapInPandas(count, "id long, a long").groupBy("id").agg(F.sum("a").alias("a"))))
+        counted.append(stored(docs.mapInPandas(count, SLICES).repartition("slice").mapInPandas(add, "id long, a long")))
         trie.destroy()
     if not counted:
         return proposed.select("lang", "phrase", F.lit(0).cast("long").alias("a"))
