@@ -165,13 +165,18 @@ def candidates(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast(known)
 
     def propose(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(0, np.uint64)
         with np.errstate(over="ignore"):
             for lang, words in chunks(batches):
-                found = []
+                found, known = [], [seen]
                 for size, (hashes, _, safe) in enumerate(safe_runs(lang, words, longest, frequent.value, bits), 1):
                     at = np.flatnonzero(safe)
-                    first = at[np.unique(hashes[at], return_index=True)[1]]
+                    own, first = np.unique(hashes[at], return_index=True)
+                    new = np.isin(own, seen, assume_unique=True, invert=True)
+                    known.append(own[new])
+                    first = at[first[new]]
                     found += [b" ".join(words[i:i + size]).decode("utf-8", "surrogatepass") for i in first.tolist()]
+                seen = np.sort(np.concatenate(known))
                 total = len(words) - words.count(END)
                 yield pd.DataFrame({"lang": lang, "phrase": ["", *found], "total": [total, *repeat(0, len(found))]})
 
