@@ -85,8 +85,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = K, scale: int = SCALE
     Components count as floor(scale * x). Ties go to the smaller vec_id. Vectors
     that are null or hold a null or non-finite component take no part; only
     vectors of the same length are compared. A query with fewer than k others
-    gets all. Other columns are ignored."""
-    whole = whole_vectors(vectors, scale)
+    gets all. A row repeated with the same vec_id and components counts once.
+    Other columns are ignored."""
+    whole = whole_vectors(vectors, scale).dropDuplicates(["vec_id", "v"])
     lane = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))
     queries = blocks(whole.where(is_query), QUERY_ROWS).select(
         "width", lane.alias("lane"), F.col("ids").alias("query_ids"), F.col("data").alias("query_data")

@@ -40,6 +40,11 @@ WORD_BUCKETS = 1 << 20
 CLASS_STEP = 1.5
 FILTER_BITS = 1 << 23
 PARITY_WORDS = 4
+WIDE_PARITY_WORDS = 32
+
+
+NARROW = [f"p{i}" for i in range(PARITY_WORDS)]
+WIDE = [f"w{i}" for i in range(WIDE_PARITY_WORDS)]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -93,10 +98,10 @@ def index_keys(grams: np.ndarray, rare: np.ndarray, percent: int = PERCENT) -> n
     return np.concatenate(keys)
 
 
-def parity(grams: np.ndarray) -> np.ndarray:
-    """256 bits, one for each residue, odd or even. Two sets differ in at least
-    as many n-grams as these differ in bits."""
-    odd = np.bincount((grams >> np.uint64(8)).astype(np.uint8), minlength=64 * PARITY_WORDS) & 1
+def parity(grams: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
+    """64 bits for each of ``words``, one for each residue, odd or even. Two sets
+    differ in at least as many n-grams as these differ in bits."""
+    odd = np.bincount((grams >> np.uint64(8)).astype(np.int64) & 64 * words - 1, minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -113,17 +118,18 @@ def set_id(grams: np.ndarray) -> int:
 
 
 def document_sets(docs: DataFrame, n: int) -> DataFrame:
-    """doc_id, the size of its set, the set's id (null: empty) and parity."""
+    """doc_id, the size of its set, the set's id (null: empty), and its parity
+    in few and in many bits."""
 
     def scan(batch: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             grams = np.unique(ngrams(word_hashes(text), n))
-            rows.append((doc_id, len(grams), set_id(grams) if len(grams) else None, *parity(grams)))
+            rows.append((doc_id, len(grams), set_id(grams) if len(grams) else None, *parity(grams), *parity(grams, WIDE_PARITY_WORDS)))
         # As objects, since a null would turn a column of 64-bit ids into floats.
         return pd.DataFrame(rows, columns=columns, dtype=object)
 
-    columns = ["doc_id", "n_shingles", "set_id", *(f"p{i}" for i in range(PARITY_WORDS))]
+    columns = ["doc_id", "n_shingles", "set_id", *NARROW, *WIDE]
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_shingles long, set_id long, " + ", ".join(f"{c} long" for c in columns[3:])
     return _texts(docs.select("doc_id", "text"), scan, schema)
@@ -227,10 +233,10 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> Da
     )
 
 
-def _may_be_similar(percent: int) -> Column:
+def _may_be_similar(percent: int, parities: list[str]) -> Column:
     """Whether sizes and parities of the sets l and r allow it."""
     size = F.col("l.n") + F.col("r.n")
-    apart = sum((F.bit_count(F.col(f"l.p{i}").bitwiseXOR(F.col(f"r.p{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
+    apart = sum((F.bit_count(F.col(f"l.{p}").bitwiseXOR(F.col(f"r.{p}"))) for p in parities), F.lit(0))
     apart = F.greatest(apart, F.abs(F.col("l.n") - F.col("r.n")))
     return apart * (100 + percent) <= size * (100 - percent)
 
@@ -246,9 +252,10 @@ def similarity_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> Da
     links. Repeated rows are linked like copies; other columns are ignored."""
     sets = stored(document_sets(docs, n))
     nodes = sets.where("n_shingles > 0").groupBy("set_id").agg(
-        F.first("n_shingles").alias("n"), *[F.first(f"p{i}").alias(f"p{i}") for i in range(PARITY_WORDS)]
+        F.first("n_shingles").alias("n"), *[F.first(p).alias(p) for p in NARROW + WIDE]
     )
-    entries = index_entries(docs, n, percent)
+    # Dealt by key once, for finding the hubs and for meeting them.
+    entries = index_entries(docs, n, percent).repartition("key")
     # Each entry picks its hub by a hash of its own, so that the members of many
     # common entries meet many hubs.
     shared = entries.groupBy("key").agg(
@@ -258,24 +265,24 @@ def similarity_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> Da
     entries = stored(entries.join(shared.select("key", "hub"), "key"))
 
     def sized(side: str, name: str) -> DataFrame:
-        return nodes.withColumnRenamed("set_id", name).alias(side)
+        return nodes.select(F.col("set_id").alias(name), "n", *NARROW).alias(side)
 
     spokes = stored(
         entries.where("set_id <> hub")
         .select(F.least("hub", "set_id").alias("a"), F.greatest("hub", "set_id").alias("b")).distinct()
         .join(sized("l", "a"), "a").join(sized("r", "b"), "b")
-        .where(_may_be_similar(percent)).select("a", "b")
+        .where(_may_be_similar(percent, NARROW)).select("a", "b")
     )
     links = stored(similar_pairs(docs, spokes, n, percent))
     merged = connected_components(links).withColumnRenamed("id", "set_id")
     # Entries whose members are not all in one component by now.
     placed = entries.join(merged, "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
     split = placed.groupBy("key").agg(F.min("root").alias("_lo"), F.max("root").alias("_hi")).where("_lo < _hi").select("key")
-    members = stored(placed.join(split, "key").join(nodes, "set_id"))
+    members = placed.join(split, "key").join(nodes.select("set_id", "n", *WIDE), "set_id").repartition("key")
     rest = (
         members.alias("l").join(members.alias("r"), (
             (F.col("l.key") == F.col("r.key")) & (F.col("l.set_id") < F.col("r.set_id"))
-            & (F.col("l.root") != F.col("r.root")) & _may_be_similar(percent)
+            & (F.col("l.root") != F.col("r.root")) & _may_be_similar(percent, WIDE)
         ))
         .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).distinct()
         .join(spokes, ["a", "b"], "left_anti")
@@ -294,12 +301,18 @@ def similarity_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> Da
 
 def one_of_each(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` without near copies: of every group of linked
-    documents the one with the smallest doc_id stays. A row repeated with the
+    documents the one with the smallest doc_id stays, a null one only if it has
+    no other. Texts that share a doc_id are told apart; a row repeated with the
     same doc_id and text stays once."""
-    groups = similarity_groups(docs, n, percent)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    key = F.xxhash64("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull())
+    keyed = docs.select(key.alias("doc_id"), "text")
+    groups = similarity_groups(keyed, n, percent).select(F.col("doc_id").alias("_key"), "component_id")
+    first = (
+        docs.select("doc_id", key.alias("_key")).join(groups, "_key").groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"].alias("_key"))
+    )
+    kept = docs.withColumn("_key", key).join(first.select("_key"), "_key", "left_semi")
+    return kept.dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -237,7 +237,8 @@ def mask_secrets(docs: DataFrame, model: RandomForestClassificationModel, thresh
     """``docs`` with every secret in a text replaced by MASK. All rows stay; only
     the texts that hold candidates are joined with what was found in them.
 
-    Assigned values may be common words, so they are masked after their name only."""
+    Assigned values may be common words, so they are masked after their name only.
+    Rows with the same doc_id, and those without one, share what is masked."""
     suspects = docs.where(is_suspect())
     secrets = _secrets(suspects, model, threshold).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_set(F.struct(F.concat("lead", "value").alias("whole"), "lead")).alias("_secrets")
@@ -247,7 +248,7 @@ def mask_secrets(docs: DataFrame, model: RandomForestClassificationModel, thresh
         longest_first, F.col("text"), lambda text, s: F.replace(text, s["whole"], F.concat(s["lead"], F.lit(MASK)))
     )
     return docs.where(~is_suspect()).unionByName(
-        suspects.join(secrets, F.col("doc_id") == F.col("_doc"), "left")
+        suspects.join(secrets, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
         .withColumn("text", F.coalesce(masked, "text")).select(*docs.columns)
     )
 

@@ -72,9 +72,10 @@ def prior_strength(counts: DataFrame) -> DataFrame:
     """One row: how many pages the level above is worth as evidence for the
     members of this level (``n`` pages each, ``bad`` of them bad). It counts as
     two pages at least, so that a single bad page convicts no host."""
+    n, bad = F.col("n").cast("double"), F.col("bad").cast("double")  # squares may pass 64 bits
     sums = counts.agg(
         F.count("*").alias("g"), F.sum("n").alias("all"), F.sum("bad").alias("all_bad"),
-        F.sum(F.col("n") * F.col("n")).alias("squares"), F.sum(F.col("bad") * F.col("bad") / F.col("n")).alias("s"),
+        F.sum(n * n).alias("squares"), F.sum(bad * bad / n).alias("s"),
     )
     p = F.col("all_bad") / F.col("all")
     chance = p * (1 - p)

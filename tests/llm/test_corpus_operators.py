@@ -238,3 +238,24 @@ def test_assigned_secrets_of_any_length_and_characters(spark, model):
     assert found == set(enumerate(texts.values()))
     masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs, model).collect()}
     assert masked == dict(enumerate([*[t.replace(s, secrets.MASK) for t, s in texts.items()], *harmless]))
+
+
+def test_rows_without_or_with_shared_ids(spark, model):
+    text = prose(8, 60)
+    rows = [(None, text), (4, text), (4, prose(9, 60)), (5, prose(9, 60)), (None, prose(10, 60)), (None, prose(10, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in ngram_join.one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[1], rows[2], rows[4]], key=str)
+    one = spark.createDataFrame([(None, "password=Rabbit!7 ok")], "doc_id long, text string")  # made up
+    assert secrets.mask_secrets(one, model).first().text == f"password={secrets.MASK} ok"
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(0, [1.0, 0.0])] * 3 + [(1, [0.5, 0.0])] * 4 + [(2, [0.25, 0.0])]
+    got = nearest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 2)
+    assert [tuple(r)[:3] for r in got.orderBy("rank").collect()] == [(0, 1, 1), (0, 2, 2)]
+
+
+def test_reputation_of_billions_of_pages(spark):
+    counts = spark.createDataFrame([(4_000_000_000, 1_000_000), (4_000_000_000, 3_900_000_000)], "n long, bad long")
+    assert url_filter.prior_strength(counts).first().strength > 0
