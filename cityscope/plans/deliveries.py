@@ -88,7 +88,7 @@ def _last_version(spark: SparkSession, target: str) -> int | None:
 
 
 def _month_number(at: str) -> str:
-    return f"year({at}) * 12 + month({at})"
+    return f"year({at}) * 12L + month({at})"  # any INT may stand for a year
 
 
 def expected_month_records(deliveries: DataFrame) -> DataFrame:
@@ -101,9 +101,9 @@ def expected_month_records(deliveries: DataFrame) -> DataFrame:
     delays = (
         deliveries.where("year IS NOT NULL AND month BETWEEN 1 AND 12 AND delivered_at IS NOT NULL")
         .groupBy("record_id", "year", "month").agg(F.min("delivered_at").alias("at"))
-        .withColumn("delay", F.expr(f"{_month_number('at')} - (year * 12 + month)")).where("delay >= 0")
+        .withColumn("delay", F.expr(f"{_month_number('at')} - (year * 12L + month)")).where("delay >= 0")
         .groupBy("year", "month", "delay").agg(F.count("*").alias("n"))
-        .withColumn("age", latest - F.expr("year * 12 + month"))
+        .withColumn("age", latest - F.expr("year * 12L + month"))
     )
     by_age = (
         delays.withColumn("d", F.explode(F.sequence("delay", "age"))).groupBy("d")

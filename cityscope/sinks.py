@@ -8,6 +8,7 @@ stored whole or not at all and an earlier run is never overwritten.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -27,8 +28,9 @@ def _path(spark: SparkSession, path: str):
 
 
 def rename_new(spark: SparkSession, source: str, target: str) -> bool:
-    """Rename ``source`` to ``target``; False if ``target`` exists or ``source``
-    does not. Nothing is ever replaced or moved into an existing folder."""
+    """Rename ``source`` to ``target``; False if ``target`` exists. Nothing is
+    ever replaced or moved into an existing folder. A missing ``source`` is an
+    error, so that callers who try again don't do so for ever."""
     sc, jvm = spark.sparkContext, spark.sparkContext._jvm
     old, new = _path(spark, source), _path(spark, target)
     files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(old.toUri(), sc._jsc.hadoopConfiguration())
@@ -38,8 +40,10 @@ def rename_new(spark: SparkSession, source: str, target: str) -> bool:
         return True
     except Py4JJavaError as error:
         kind = error.java_exception.getClass().getSimpleName()
-        if kind in ("FileAlreadyExistsException", "FileNotFoundException"):
+        if kind == "FileAlreadyExistsException":
             return False
+        if kind == "FileNotFoundException":
+            raise FileNotFoundError(source) from error
         raise
 
 
@@ -49,7 +53,8 @@ def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
     The earlier copy is set aside as ``<target>.replaced-<id>`` and left there for
     the owner to remove. Of overlapping calls, the last one's copy stays whole."""
     while not rename_new(spark, staged, target):
-        rename_new(spark, target, f"{target}.replaced-{uuid.uuid4().hex}")
+        with contextlib.suppress(FileNotFoundError):  # another call has set it aside
+            rename_new(spark, target, f"{target}.replaced-{uuid.uuid4().hex}")
 
 
 def restore_folder(spark: SparkSession, target: str) -> None:
@@ -59,7 +64,8 @@ def restore_folder(spark: SparkSession, target: str) -> None:
     if not fs.exists(path):
         aside = fs.globStatus(_path(spark, f"{target}.replaced-*")) or []
         for status in sorted(aside, key=lambda s: -s.getModificationTime())[:1]:
-            rename_new(spark, status.getPath().toString(), target)
+            with contextlib.suppress(FileNotFoundError):  # restored by another call
+                rename_new(spark, status.getPath().toString(), target)
 
 
 def existing_runs(spark: SparkSession, root: str, report: str) -> list[int]:
