@@ -21,13 +21,19 @@ from pyspark.sql import functions as F
 
 from cityscope.operators.filters import check_year_range
 from cityscope.operators.ranking import check_n
+from cityscope.plans import corrections as correction_plans
+from cityscope.plans import cube as cube_plans
 from cityscope.plans import deliveries as delivery_plans
+from cityscope.plans import districts as district_plans
+from cityscope.plans import history as history_plans
 from cityscope.plans import hotspots as hotspot_plans
+from cityscope.plans import levels as level_plans
 from cityscope.plans import markers as marker_plans
 from cityscope.plans import monthly as monthly_plans
 from cityscope.plans import population as population_plans
 from cityscope.plans import quality as quality_plans
 from cityscope.plans import rates as rate_plans
+from cityscope.plans import smoothing as smoothing_plans
 from cityscope.plans import surroundings as surrounding_plans
 from cityscope.plans import unusual as unusual_plans
 from cityscope.schemas import CRIME_DELIVERIES, TABLE_SCHEMAS
@@ -640,6 +646,12 @@ def crime_type_spellings(
     return quality_plans.crime_type_spellings(read_incidents(spark, root), start_year, end_year)
 
 
+def neighbourhood_name_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Census names that misspelt names of the other tables most likely mean."""
+    sources = [read_incidents(spark, root), read_coordinates(spark, root), read_deliveries(spark, root)]
+    return correction_plans.neighbourhood_name_corrections(sources, read_population(spark, root))
+
+
 # ---------------------------------------------------------------- surroundings
 
 
@@ -686,9 +698,53 @@ def unusual_months(
     return unusual_plans.unusual_months(read_incidents(spark, root), start_year, end_year, threshold)
 
 
+def level_changes(
+    spark: SparkSession, root: str, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR, min_months: int = 12
+) -> DataFrame:
+    """Months from which a neighbourhood's incidents stay higher or lower."""
+    _years(start_year, end_year)
+    return level_plans.level_changes(read_incidents(spark, root), start_year, end_year, min_months)
+
+
+def smoothed_crime_rates(
+    spark: SparkSession, root: str, start_year: int = LAST_YEAR, end_year: int = LAST_YEAR
+) -> DataFrame:
+    """Incidents per resident, corrected for chance."""
+    _years(start_year, end_year)
+    return smoothing_plans.smoothed_crime_rates(
+        read_incidents(spark, root), read_population(spark, root), start_year, end_year
+    )
+
+
+def incident_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents by year, month and type with all subtotals."""
+    return cube_plans.incident_cube(read_incidents(spark, root))
+
+
+def patrol_districts(
+    spark: SparkSession, root: str, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR, districts: int = 50
+) -> DataFrame:
+    """Compact districts with nearly the same number of incidents each."""
+    _years(start_year, end_year)
+    return district_plans.patrol_districts(
+        read_incidents(spark, root), read_coordinates(spark, root), start_year, end_year, districts
+    )
+
+
 # ---------------------------------------------------------------- delivery feed
 
 
+def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return scan_table(spark, f"{root.rstrip('/')}/crime_deliveries.parquet", CRIME_DELIVERIES)
+
+
+def crime_record_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every version of each delivered record, stored in the new folder
+    ``target``; ``records_as_of`` reads any night's table from there."""
+    target = target or f"{shared_folder(spark)}/cityscope/crime_record_history/{uuid.uuid4().hex}"
+    return history_plans.write_history(history_plans.crime_record_history(read_deliveries(spark, root)), target)
+
+
 def current_crime_records(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Every record of the delivery feed in its latest version. Name a
     ``target`` to go on with the table there; without one, a new table is
@@ -700,5 +756,4 @@ def current_crime_records(spark: SparkSession, root: str, target: str | None = N
 
 def expected_month_records(spark: SparkSession, root: str) -> DataFrame:
     """Records per month, and how many to expect once late ones have arrived."""
-    feed = f"{root.rstrip('/')}/crime_deliveries.parquet"
-    return delivery_plans.expected_month_records(scan_table(spark, feed, CRIME_DELIVERIES))
+    return delivery_plans.expected_month_records(read_deliveries(spark, root))

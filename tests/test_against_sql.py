@@ -9,6 +9,9 @@ import os
 import pytest
 
 from cityscope import jobs
+from cityscope.plans.cube import INCIDENT_CUBE_SQL
+from cityscope.plans.history import CRIME_RECORD_HISTORY_SQL
+from cityscope.plans.smoothing import SMOOTHED_CRIME_RATES_SQL
 from cityscope.plans import deliveries as D
 from cityscope.plans import hotspots as H
 from cityscope.plans import markers as K
@@ -75,6 +78,9 @@ CASES = {
     "unusual_months": (U.UNUSUAL_MONTHS_SQL, dict(ALL, threshold=3), False),
     "current_crime_records": (D.CURRENT_CRIME_RECORDS_SQL, {}, False),
     "expected_month_records": (D.EXPECTED_MONTH_RECORDS_SQL, {}, False),
+    "crime_record_history": (CRIME_RECORD_HISTORY_SQL, {}, False),
+    "smoothed_crime_rates": (SMOOTHED_CRIME_RATES_SQL, dict(start_year=2024, end_year=2024), False),
+    "incident_cube": (INCIDENT_CUBE_SQL, {}, False),
 }
 
 TABLES = ("crime_incidents", "population", "coordinates", "crime_deliveries")
