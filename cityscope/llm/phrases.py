@@ -19,6 +19,7 @@ phrases are looked at.
 from __future__ import annotations
 
 import pickle
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import repeat
@@ -76,7 +77,8 @@ def chunks(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]]
 def runs(lang: str, words: list[bytes], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For 1 to ``longest`` words: the hash of the run that starts at each token,
     and whether it lies within a piece."""
-    seed = xxhash.xxh3_64_intdigest(lang.encode("utf-8", "surrogatepass"))
+    # Not a word's hash: a language may be named like one of its words.
+    seed = xxhash.xxh3_64_intdigest(lang.encode("utf-8", "surrogatepass"), seed=1)
     single = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     is_word = single != np.uint64(xxhash.xxh3_64_intdigest(END))
     hashes, whole = mixed(single ^ np.uint64(seed)), is_word
@@ -168,19 +170,35 @@ def candidates(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
         seen = np.zeros(0, np.uint64)
         with np.errstate(over="ignore"):
             for lang, words in chunks(batches):
-                found, known = [], [seen]
+                found, new = defaultdict(list), [seen]
                 for size, (hashes, _, safe) in enumerate(safe_runs(lang, words, longest, frequent.value, bits), 1):
                     at = np.flatnonzero(safe)
                     own, first = np.unique(hashes[at], return_index=True)
-                    new = np.isin(own, seen, assume_unique=True, invert=True)
-                    known.append(own[new])
-                    first = at[first[new]]
-                    found += [b" ".join(words[i:i + size]).decode("utf-8", "surrogatepass") for i in first.tolist()]
-                seen = np.sort(np.concatenate(known))
+                    unseen = ~np.isin(own, seen)
+                    new.append(own[unseen])
+                    for part, i in zip((new[-1] >> np.uint64(56)).tolist(), at[first[unseen]].tolist()):
+                        found[part].append(b" ".join(words[i:i + size]))
+                seen = np.concatenate(new)
+                lists = [b"\n".join(phrases).decode("utf-8", "surrogatepass") for phrases in found.values()]
                 total = len(words) - words.count(END)
-                yield pd.DataFrame({"lang": lang, "phrase": ["", *found], "total": [total, *repeat(0, len(found))]})
-
-    return docs.mapInPandas(propose, "lang string, phrase string, total long").groupBy("lang", "phrase").agg(
+                yield pd.DataFrame({
+                    "part": [0, *found], "lang": lang, "phrases": [None, *lists], "total": [total, *repeat(0, len(found))],
+                })
+
+    def unite(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[str, set[str]] = defaultdict(set)
+        totals: Counter = Counter()
+        for batch in batches:
+            for lang, phrases, total in zip(batch["lang"], batch["phrases"], batch["total"]):
+                totals[lang] += total
+                if phrases:
+                    found[lang].update(phrases.split("\n"))
+        for lang, total in totals.items():
+            yield pd.DataFrame({"lang": lang, "phrase": ["", *found[lang]], "total": [total, *repeat(0, len(found[lang]))]})
+
+    # Tasks send lists, one for each part of the hashes, rather than a row for each phrase.
+    lists = docs.mapInPandas(propose, "part int, lang string, phrases string, total long").repartition("part")
+    return lists.mapInPandas(unite, "lang string, phrase string, total long").groupBy("lang", "phrase").agg(
         F.sum("total").alias("total")
     )
 

@@ -38,7 +38,7 @@ def brute_force(rows, min_count, longest, covered_percent, top):
 
 def made_texts():
     draw = random.Random(4)
-    words = ["the", "of", "New", "york", "city", "Ünï", " x", "a\x1cb", "漢字", "z" * 300]
+    words = ["the", "en", "de", "New", "york", "city", "Ünï", " x", "a\x1cb", "漢字", "z" * 300]
     for i in range(400):
         marks = [draw.choice([" ", " ", "  ", "\t", ", ", ".\n", "!"]) for _ in range(60)]
         text = "".join(draw.choice(words) + mark for mark in marks)
