@@ -2,11 +2,13 @@
 
 The mix takes a stated multiple of all words. Sources share it by weight; none
 gets more than a stated multiple of its own words, and the excess is reshared
-among the others. Within a source every document gets the same expected number
-of copies, target / source words: the whole part is certain, and the fraction p
-is drawn by Pareto order sampling. Documents are ranked by the odds of a random
-number u over the odds of p, and the lowest ranks are taken until the source's
-remaining words are reached, to the nearest document.
+among the others. Within a source every document gets the whole copies that
+target / source words allows. For the words still missing, long documents are
+likelier to be taken once more than short ones: p, the inclusion probability,
+rises with the number of words, and is set so that the expected words are those
+missing. Pareto order sampling draws with these probabilities: documents are
+ranked by the odds of a random number u over the odds of p, and the lowest ranks
+are taken until the missing words are reached, to the nearest document.
 
 The random number is a hash of the document id and a seed, so reruns agree. The
 cut is found by counting words per slice of the ranking, twice, and ordering
@@ -26,12 +28,21 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_COPIES = 2
 SLICES = 4096
+TYPICAL_WORDS = 200  # a document of this size has half the longest one's weight
+WEIGHT_STEPS = 1000
+
+
+def size_weight(size: Column) -> Column:
+    """From 0 for no words to nearly WEIGHT_STEPS for very many. Whole numbers, so
+    that their sums are the same in whatever order rows come."""
+    return F.floor(size * WEIGHT_STEPS / (size + TYPICAL_WORDS))
 
 
 def source_targets(
     sizes: DataFrame, weights: Sequence[float], share: float, max_copies: float
 ) -> DataFrame:
-    """source, source_size and target of every source.
+    """source, source_size, target and mean_weight (of a word, by the size of its
+    document) of every source.
 
     Sources in order of code points, null last, take ``weights`` in turn. With
     sources in the order in which they reach their cap, the first one that
@@ -45,7 +56,10 @@ def source_targets(
     total = F.sum("source_size").over(everywhere)
     return (
         sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
+        .agg(
+            F.sum("size").alias("source_size"),
+            F.coalesce(F.try_divide(F.sum(F.col("size") * size_weight(F.col("size"))), F.sum("size")), F.lit(0.0)).alias("mean_weight"),
+        )
         .withColumn("weight", turn)
         .withColumn("cap", F.col("source_size") * float(max_copies))
         .withColumn("fills_at", F.col("cap") / F.col("weight"))
@@ -56,12 +70,20 @@ def source_targets(
             F.when(F.col("level") <= F.col("fills_at"), F.struct("fills_at", "level"))
         ).over(everywhere)["level"])
         .select(
-            "source", "source_size",
+            "source", "source_size", "mean_weight",
             F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target"),
         )
     )
 
 
+def inclusion(part: Column, size: Column, mean_weight: Column) -> Column:
+    """Probability that a document is taken once more, when ``part`` of its
+    source's words are missing. Weighted by size, it averages ``part``; the slope
+    is the steepest that keeps it between 0 and 1."""
+    lean = (size_weight(size) - mean_weight) / WEIGHT_STEPS
+    return F.when(size > 0, part + F.least(part, 1 - part) * lean).otherwise(0.0)
+
+
 def pareto_rank(p: Column, *key: Column, seed: int) -> Column:
     """Rank in [0, 1) of the document with this key: x / (1 + x) of
     x = odds(u) / odds(p), which orders documents as x does."""
@@ -76,8 +98,8 @@ def mix_sources(
     max_copies: float = MAX_COPIES,
     seed: int = 17,
 ) -> DataFrame:
-    """doc_id, source, size, source_size, target and copies of every row of
-    ``docs`` (doc_id, text, source).
+    """doc_id, source, size, source_size, target, expected (copies on average over
+    all seeds) and copies of every row of ``docs`` (doc_id, text, source).
 
     Size counts the words of the whole text, none for null. A null source is a
     source. Rows without words and sources without words get no copies beyond
@@ -91,7 +113,7 @@ def mix_sources(
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     ranked = (
         _with_source(sizes, targets.withColumn("rate", rate).withColumn("certain", F.floor("rate")))
-        .withColumn("part", F.col("rate") - F.col("certain"))
+        .withColumn("part", inclusion(F.col("rate") - F.col("certain"), F.col("size"), F.col("mean_weight")))
         .withColumn("rank", pareto_rank(F.col("part"), F.col("doc_id"), seed=seed))
         .withColumn("slice", F.floor(F.col("rank") * SLICES))
         .withColumn("fine", F.floor(F.col("rank") * SLICES * SLICES))
@@ -115,7 +137,7 @@ def mix_sources(
         ranked.where(last).withColumn("drawn", before + F.col("size") / 2 <= F.col("left"))
     )
     return drawn.select(
-        "doc_id", "source", "size", "source_size", "target",
+        "doc_id", "source", "size", "source_size", "target", (F.col("certain") + F.col("part")).alias("expected"),
         (F.col("certain") + F.col("drawn").cast("int")).cast("int").alias("copies"),
     )
 

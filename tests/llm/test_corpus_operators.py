@@ -145,6 +145,25 @@ def test_mix_meets_targets(spark):
         assert target <= 2 * own[0].source_size and all(0 <= r.copies <= 2 for r in own)
 
 
+def test_mix_takes_documents_as_often_as_their_probability_says(spark):
+    texts = {size: prose(size, size) for size in (0, 10, 100, 1000)}
+    rows = [(i, texts[(10, 10, 100, 1000, 0)[i % 5]], "big" if i % 4 else "small") for i in range(24000)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), seed=5)
+    found = {
+        (r.source, r["size"]): r for r in mixed.groupBy("source", "size").agg(
+            F.count("*").alias("n"), F.avg("copies").alias("copies"), F.min("expected").alias("expected"),
+            F.max("expected").alias("most"), F.first("target").alias("target")).collect()
+    }
+    for source in ("big", "small"):
+        own = {size: r for (name, size), r in found.items() if name == source}
+        assert sum(r.n * size * r.expected for size, r in own.items()) == pytest.approx(own[0].target)
+        for size, r in own.items():
+            p = r.expected % 1
+            assert r.expected == r.most and abs(r.copies - r.expected) <= 5 * (p * (1 - p) / r.n) ** 0.5 + 0.01, (source, size)
+        if own[10].expected % 1:
+            assert own[10].expected + 0.1 < own[100].expected < own[1000].expected - 0.1
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [prose(i % 700, 5 + i % 50) for i in range(1500)]
     rows = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 6).collect()
