@@ -30,11 +30,14 @@ from cityscope.plans import hotspots as hotspot_plans
 from cityscope.plans import levels as level_plans
 from cityscope.plans import markers as marker_plans
 from cityscope.plans import monthly as monthly_plans
+from cityscope.plans import nearest as nearest_plans
 from cityscope.plans import population as population_plans
 from cityscope.plans import quality as quality_plans
+from cityscope.plans import quantiles as quantile_plans
 from cityscope.plans import rates as rate_plans
 from cityscope.plans import smoothing as smoothing_plans
 from cityscope.plans import surroundings as surrounding_plans
+from cityscope.plans import together as together_plans
 from cityscope.plans import unusual as unusual_plans
 from cityscope.schemas import CRIME_DELIVERIES, TABLE_SCHEMAS
 from cityscope.session import shared_folder
@@ -721,6 +724,35 @@ def incident_cube(spark: SparkSession, root: str) -> DataFrame:
     return cube_plans.incident_cube(read_incidents(spark, root))
 
 
+def count_quantiles(
+    spark: SparkSession,
+    root: str,
+    first: tuple[int, int] = (2020, 3),
+    last: tuple[int, int] = (2022, 8),
+    quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
+    target: str | None = None,
+) -> DataFrame:
+    """Typical and extreme counts of each crime type between two months. The
+    monthly summaries go to the new folder ``target``, from which
+    ``quantiles.count_quantiles`` answers any other range."""
+    target = target or f"{shared_folder(spark)}/cityscope/month_summaries/{uuid.uuid4().hex}"
+    quantile_plans.write_summaries(quantile_plans.month_summaries(read_incidents(spark, root)), target)
+    return quantile_plans.count_quantiles(spark, target, first, last, quantiles)
+
+
+def types_rising_together(
+    spark: SparkSession, root: str, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR, min_share: float = 0.0002
+) -> DataFrame:
+    """Crime types that peak in the same neighbourhoods and months."""
+    _years(start_year, end_year)
+    return together_plans.types_rising_together(read_incidents(spark, root), start_year, end_year, min_share)
+
+
+def nearest_neighbourhoods(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The nearest other neighbourhoods of each one, at any distance."""
+    return nearest_plans.nearest_neighbourhoods(read_coordinates(spark, root), k)
+
+
 def patrol_districts(
     spark: SparkSession, root: str, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR, districts: int = 50
 ) -> DataFrame:
