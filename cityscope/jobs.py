@@ -35,6 +35,7 @@ from cityscope.plans import population as population_plans
 from cityscope.plans import quality as quality_plans
 from cityscope.plans import quantiles as quantile_plans
 from cityscope.plans import rates as rate_plans
+from cityscope.plans import silences as silence_plans
 from cityscope.plans import smoothing as smoothing_plans
 from cityscope.plans import surroundings as surrounding_plans
 from cityscope.plans import together as together_plans
@@ -789,3 +790,11 @@ def current_crime_records(spark: SparkSession, root: str, target: str | None = N
 def expected_month_records(spark: SparkSession, root: str) -> DataFrame:
     """Records per month, and how many to expect once late ones have arrived."""
     return delivery_plans.expected_month_records(read_deliveries(spark, root))
+
+
+def overdue_deliveries(spark: SparkSession, root: str, days: int = 90, target: str | None = None) -> DataFrame:
+    """Neighbourhoods silent for more than ``days`` days, and since when. Name a
+    ``target`` to go on with the table there; without one, a new table is made
+    from the whole feed."""
+    target = target or f"{shared_folder(spark)}/cityscope/overdue_deliveries/{uuid.uuid4().hex}"
+    return silence_plans.update_silences(spark, f"{root.rstrip('/')}/crime_deliveries*.parquet", target, days)

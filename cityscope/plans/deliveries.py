@@ -75,13 +75,14 @@ def update_current_records(
         .option("checkpointLocation", f"{target}/_progress").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    newest = _last_version(spark, target)
+    newest = last_version(spark, target)
     if newest is None:  # nothing delivered yet
         return spark.createDataFrame([], CRIME_DELIVERIES)
     return spark.read.schema(CRIME_DELIVERIES).parquet(f"{path}{newest}")
 
 
-def _last_version(spark: SparkSession, target: str) -> int | None:
+def last_version(spark: SparkSession, target: str) -> int | None:
+    """Number of the newest ``version=`` folder under ``target``, if any."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/version=*")
     found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
     return max((int(f.getPath().getName().partition("=")[2]) for f in found or ()), default=None)

@@ -11,6 +11,7 @@ import pytest
 from cityscope import jobs
 from cityscope.plans.cube import INCIDENT_CUBE_SQL
 from cityscope.plans.history import CRIME_RECORD_HISTORY_SQL
+from cityscope.plans.silences import OVERDUE_DELIVERIES_SQL
 from cityscope.plans.smoothing import SMOOTHED_CRIME_RATES_SQL
 from cityscope.plans import deliveries as D
 from cityscope.plans import hotspots as H
@@ -81,6 +82,7 @@ CASES = {
     "crime_record_history": (CRIME_RECORD_HISTORY_SQL, {}, False),
     "smoothed_crime_rates": (SMOOTHED_CRIME_RATES_SQL, dict(start_year=2024, end_year=2024), False),
     "incident_cube": (INCIDENT_CUBE_SQL, {}, False),
+    "overdue_deliveries": (OVERDUE_DELIVERIES_SQL, dict(days=90), False),
 }
 
 TABLES = ("crime_incidents", "population", "coordinates", "crime_deliveries")
