@@ -184,16 +184,21 @@ def index_entries(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.select("text").mapInPandas(scan, "key long, set_id long")
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+def _place(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
+
+
+def similar_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The rows of ``pairs`` (a, b: set ids) whose whole sets are similar.
 
-    Only sets named in the pairs are moved: a bit table of fixed size, filled
-    from the pairs, tells the tasks which texts can matter."""
-    bit = F.pmod(F.col("id"), F.lit(FILTER_BITS))
+    ``nodes`` names one document for each set. Only the texts of those in the
+    pairs are read into sets and moved: a bit table of fixed size, filled from
+    the pairs, tells the tasks which documents can matter."""
     words = (
-        pairs.select(F.explode(F.array("a", "b")).alias("id"))
-        .groupBy(F.shiftright(bit, 6).alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(id, {FILTER_BITS}) & 63))")).alias("bits"))
+        pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        .join(nodes, "set_id").select(_place("doc_id").alias("bit"))
+        .groupBy(F.shiftright("bit", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits"))
         .collect()
     )
     table = np.zeros(FILTER_BITS // 64, np.int64)
@@ -205,12 +210,12 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> Da
         seen: set[int] = set()
         with np.errstate(over="ignore"):
             for batch in batches:
+                place = batch["place"].to_numpy()
                 rows = []
-                for text in batch["text"]:
+                for text in batch.loc[wanted.value[place >> 6] >> (place & 63) & 1 == 1, "text"]:
                     grams = np.unique(ngrams(word_hashes(text), n))
                     own = set_id(grams)
-                    place = own % FILTER_BITS
-                    if int(wanted.value[place >> 6]) >> (place & 63) & 1 and own not in seen:
+                    if own not in seen:
                         seen.add(own)
                         rows.append((own, grams.tobytes()))
                 yield pd.DataFrame(rows, columns=["id", "grams"])
@@ -224,7 +229,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> Da
                 alike.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.loc[alike, ["a", "b"]]
 
-    sets = docs.select("text").mapInPandas(collect, "id long, grams binary").dropDuplicates(["id"])
+    sets = docs.select(_place("doc_id").alias("place"), "text").mapInPandas(collect, "id long, grams binary").dropDuplicates(["id"])
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b")
@@ -252,7 +257,7 @@ def similarity_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> Da
     links. Repeated rows are linked like copies; other columns are ignored."""
     sets = stored(document_sets(docs, n))
     nodes = sets.where("n_shingles > 0").groupBy("set_id").agg(
-        F.first("n_shingles").alias("n"), *[F.first(p).alias(p) for p in NARROW + WIDE]
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *[F.first(p).alias(p) for p in NARROW + WIDE]
     )
     # Dealt by key once, for finding the hubs and for meeting them.
     entries = index_entries(docs, n, percent).repartition("key")
@@ -273,7 +278,7 @@ def similarity_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> Da
         .join(sized("l", "a"), "a").join(sized("r", "b"), "b")
         .where(_may_be_similar(percent, NARROW)).select("a", "b")
     )
-    links = stored(similar_pairs(docs, spokes, n, percent))
+    links = stored(similar_pairs(docs, nodes, spokes, n, percent))
     merged = connected_components(links).withColumnRenamed("id", "set_id")
     # Entries whose members are not all in one component by now.
     placed = entries.join(merged, "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
@@ -287,7 +292,7 @@ def similarity_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> Da
         .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).distinct()
         .join(spokes, ["a", "b"], "left_anti")
     )
-    more = similar_pairs(docs, stored(rest), n, percent)
+    more = similar_pairs(docs, nodes, stored(rest), n, percent)
     merged = connected_components(links.unionByName(more)).withColumnRenamed("id", "set_id")
     grouped = stored(
         sets.select("doc_id", "n_shingles", "set_id").join(merged, "set_id", "left")
