@@ -246,6 +246,20 @@ def _may_be_similar(percent: int, parities: list[str]) -> Column:
     return apart * (100 + percent) <= size * (100 - percent)
 
 
+def joined_components(merged: DataFrame, links: DataFrame) -> DataFrame:
+    """``merged`` (set_id and root of every set that is not its own root) after
+    further ``links``. Only components that these touch are looked at again."""
+    roots = links
+    for end in ("a", "b"):
+        of_end = merged.select(F.col("set_id").alias(end), "root")
+        roots = roots.join(of_end, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    above = connected_components(roots)
+    raised = merged.join(above.select(F.col("id").alias("root"), F.col("root").alias("top")), "root", "left")
+    return raised.select("set_id", F.coalesce("top", "root").alias("root")).unionByName(
+        above.select(F.col("id").alias("set_id"), "root")
+    )
+
+
 def similarity_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id,
     text): the size of its set of word n-grams, and the smallest doc_id that
@@ -292,8 +306,7 @@ def similarity_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> Da
         .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).distinct()
         .join(spokes, ["a", "b"], "left_anti")
     )
-    more = similar_pairs(docs, nodes, stored(rest), n, percent)
-    merged = connected_components(links.unionByName(more)).withColumnRenamed("id", "set_id")
+    merged = joined_components(merged, similar_pairs(docs, nodes, stored(rest), n, percent))
     grouped = stored(
         sets.select("doc_id", "n_shingles", "set_id").join(merged, "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))

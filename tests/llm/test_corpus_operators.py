@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cityscope.llm import licenses, mixing, nearest, ngram_join, personal_data, pieces, quality, secrets, sharding, url_filter
+from cityscope.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, size string, root int, kept string"
@@ -164,6 +165,16 @@ def test_mix_takes_documents_as_often_as_their_probability_says(spark):
             assert own[10].expected + 0.1 < own[100].expected < own[1000].expected - 0.1
 
 
+def test_later_links_join_components(spark):
+    pairs = [(9, 8), (8, 7), (5, 4), (3, 2)]
+    merged = connected_components(spark.createDataFrame(pairs, "a long, b long")).withColumnRenamed("id", "set_id")
+    later = spark.createDataFrame([(9, 5), (4, 8), (4, 1), (6, 10)], "a long, b long")
+    got = ngram_join.joined_components(merged, later).collect()
+    assert sorted(map(tuple, got)) == [(3, 2), (4, 1), (5, 1), (7, 1), (8, 1), (9, 1), (10, 6)]
+    unchanged = ngram_join.joined_components(merged, later.limit(0)).collect()
+    assert sorted(map(tuple, unchanged)) == [(3, 2), (5, 4), (8, 7), (9, 7)]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [prose(i % 700, 5 + i % 50) for i in range(1500)]
     rows = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 6).collect()
