@@ -79,6 +79,26 @@ def test_text_measures_match_plain_python(docs):
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
 
 
+def test_symbols_and_base_rules_match_plain_python(spark):
+    draw = random.Random(7)
+    texts = [None, "", "a " * 19, "a " * 20]
+    for _ in range(60):  # about 30 % of the words in repeated runs, more or less
+        run = [draw.choice(["x#", "*$y", "%&", "<z>|", "plain"]) + str(draw.random()) for _ in range(draw.randint(8, 12))]
+        rest = [str(draw.random()) for _ in range(draw.randint(0, 60))]
+        texts.append(" ".join(run + rest + run))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = quality.text_measures(rows).withColumn("base_failed", quality.base_failed()).collect()
+    failed = {}
+    for row in got:
+        text = texts[row.doc_id] or ""
+        words = WORD.findall(text)
+        windows = collections.Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
+        repeated = {k for i in range(len(words) - 7) if windows[tuple(words[i:i + 8])] > 1 for k in range(i, i + 8)}
+        failed[row.doc_id] = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+        assert (row.n_symbols, row.base_failed) == (sum(map(text.count, "#*$%&|<>")), failed[row.doc_id])
+    assert len(got) == len(texts) and 10 < sum(failed.values()) < 55
+
+
 def test_binomial_tail_is_exact(spark):
     from math import comb
     cases = [(0, 10), (1, 300), (3, 1000), (5, 1000)]
@@ -212,6 +232,31 @@ def test_urls_by_rule_and_reputation(spark):
         4: ("", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("x.com", "", None, "allow")}
 
 
+def test_url_parts_and_rules_match_plain_python(spark):
+    draw = random.Random(11)
+    hosts = ["org", "example.org", "www.Example.ORG", "notexample.org", "a.com", "com", "com.net", "x.test", ""]
+    paths = ["", "/", "/es/", "/es", "/en/1", "/en/12/x", "/en/2", "/fr/a", "/de/b", "/DE/b", "/es/://b.com/fr/"]
+    urls = [
+        draw.choice(["http", "HTTPS", ""]) + draw.choice(["://", "://", "://", ":/"]) + draw.choice(hosts)
+        + draw.choice(paths) + draw.choice(["", "?q=/de/", "#/es/", "?a#b"]) for _ in range(400)
+    ]
+    want = {}
+    for number, url in enumerate(urls):
+        _, mark, rest = url.partition("://")
+        rest = re.split(r"[?#]", rest)[0] if mark else ""
+        host, slash, path = rest.partition("/")
+        host, path = host.lower(), slash + path
+        fits = [
+            (len(h + p), h + p, verdict) for verdict, h, p in url_filter.RULES
+            if (host == h or host.endswith(f".{h}")) and path.startswith(p)
+        ]
+        want[number] = (host, path, *(max(fits)[1:] if fits else (None, "allow")))
+    got = url_filter.filter_urls(
+        spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
+        spark.createDataFrame([], "url string, bad boolean")).collect()
+    assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in got} == want
+
+
 def test_encoding_round_trip_and_best_score(docs, vocabulary):
     assert {r.restored for r in pieces.encode_texts(docs, vocabulary).collect()} == {True}
     encoder = pieces.Encoder(vocabulary)
