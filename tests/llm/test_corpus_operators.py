@@ -185,6 +185,36 @@ def test_mix_takes_documents_as_often_as_their_probability_says(spark):
             assert own[10].expected + 0.1 < own[100].expected < own[1000].expected - 0.1
 
 
+def checksum_holds(number):
+    """Luhn's rule: doubled every second digit from the right, digits add up to tens."""
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(number))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def test_personal_spans_match_plain_search(spark):
+    draw = random.Random(13)
+    made_up = ["4539 1488 0343 6467", "4539-1488-0343-6468", "10.0.0.255", "10.0.0.256", "1.2.3.4.5", "a.b@c-d.example.org", "x@y",
+               "@", "+49 (30) 1234-5678", "+1.2", "+123456789012345678", "é", "\U0001f600", " ", "  ", ", ", "\n", "7", "0", ".", "-", "+", "mail"]
+    texts = ["".join(draw.choices(made_up, k=draw.randint(0, 14))) for _ in range(400)]
+    rules = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda span, number: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda span, number: max(map(int, span.split("."))) <= 255),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda span, number: 12 <= len(number) <= 19 and checksum_holds(number)),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda span, number: 9 <= len(number) <= 15),
+    ]
+    got = personal_data.personal_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(got) == len(texts)
+    found = collections.Counter()
+    for row in got:
+        want = {
+            (kind, m.start(), m.end()) for kind, pattern, holds in rules for m in re.finditer(pattern, texts[row.doc_id])
+            if holds(m[0], re.sub("[^0-9]", "", m[0]))
+        }
+        found.update(kind for kind, _, _ in want)
+        assert {(s.kind, s.start, s.end) for s in row.spans if s.kind in personal_data.BASE} == want, texts[row.doc_id]
+    assert min(found[kind] for kind, _, _ in rules) > 20
+
+
 def test_later_links_join_components(spark):
     pairs = [(9, 8), (8, 7), (5, 4), (3, 2)]
     merged = connected_components(spark.createDataFrame(pairs, "a long, b long")).withColumnRenamed("id", "set_id")
