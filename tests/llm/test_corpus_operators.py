@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -226,10 +227,13 @@ def test_later_links_join_components(spark):
 
 
 def test_shards_are_even_and_keep_copies_together(spark):
-    texts = [prose(i % 700, 5 + i % 50) for i in range(1500)]
+    texts = [prose(i % 700, 5 + i % 50) for i in range(1500)] + [None, "", "é\U0001f600", None]
     rows = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 6).collect()
     loads, places, slots = collections.Counter(), collections.defaultdict(set), collections.defaultdict(list)
+    assert len(rows) == len(texts)
     for r in rows:
+        data = (texts[r.doc_id] or "").encode()
+        assert (r.size, r.text_crc32) == (len(data) + 8, zlib.crc32(data))
         loads[r.shard] += r.size
         places[texts[r.doc_id]].add(r.shard)
         slots[r.shard].append(r.slot)
