@@ -30,7 +30,8 @@ def neighbourhood_name_corrections(sources: list[DataFrame], population: DataFra
 
     Distance is the number of letters to insert, delete or replace, whatever the
     case. Names meet through an index of their spellings with letters deleted,
-    so that each is compared with few others, however many there are."""
+    so that each is compared with few others, however many there are. The index
+    has hundreds of rows for each name, so it is merged and never broadcast."""
     census = population.where(F.col(KEY).isNotNull()).select(F.col(KEY).alias("census_name")).distinct()
     names = reduce(DataFrame.unionByName, [s.select(KEY).distinct() for s in sources]).where(F.col(KEY).isNotNull())
     misspelt = names.distinct().join(census, F.col(KEY) == F.col("census_name"), "left_anti")
@@ -40,7 +41,7 @@ def neighbourhood_name_corrections(sources: list[DataFrame], population: DataFra
     }
     distance = F.levenshtein(F.upper(KEY), F.upper("census_name"), MAX_DISTANCE)  # -1 beyond it
     near = (
-        spelt[KEY].join(spelt["census_name"], "_spelling").select(KEY, "census_name").distinct()
+        spelt[KEY].join(spelt["census_name"].hint("merge"), "_spelling").select(KEY, "census_name").distinct()
         .withColumn("distance", distance).where("distance >= 0")
     )
     closest = F.min("distance").over(Window.partitionBy(KEY))

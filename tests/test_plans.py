@@ -112,3 +112,13 @@ def test_spelling_hotspots_key_only_distinct_types(spark, root):
     assert sum("incidents_count" in l for l in scans) == 1, plan
     python_inputs = [l for l in plan.splitlines() if "ArrowEvalPython" in l]
     assert python_inputs, plan
+
+
+def joins_on(df, column):
+    """The kinds of join in the plan that compare ``column``."""
+    lines = [line.lstrip(" :+-*()0123456789") for line in plan_text(df).splitlines()]
+    return {line.split()[0] for line in lines if "Join" in line.split("[")[0] and column in line}
+
+
+def test_index_of_misspelt_names_is_never_broadcast(spark, root):
+    assert joins_on(jobs.neighbourhood_name_corrections(spark, root), "_spelling#") == {"SortMergeJoin"}
