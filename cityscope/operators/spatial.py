@@ -31,7 +31,8 @@ def with_cells(points: DataFrame, side_km: float) -> DataFrame:
 
 def at_cells_around(points: DataFrame, reach: int) -> DataFrame:
     """Each row once for every cube at most ``reach`` away from its own, which
-    the cell columns then name."""
+    the cell columns then name. These are many more rows than ``points`` has, so
+    joins merge them and never broadcast them."""
     for c in CELL:
         points = points.withColumn(c, F.explode(F.sequence(F.col(c) - reach, F.col(c) + reach)))
-    return points
+    return points.hint("merge")

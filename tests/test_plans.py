@@ -122,3 +122,7 @@ def joins_on(df, column):
 
 def test_index_of_misspelt_names_is_never_broadcast(spark, root):
     assert joins_on(jobs.neighbourhood_name_corrections(spark, root), "_spelling#") == {"SortMergeJoin"}
+
+
+def test_cells_around_places_are_never_broadcast(spark, root):
+    assert joins_on(jobs.surrounding_crime_rate(spark, root), "cell_x#") == {"SortMergeJoin"}
