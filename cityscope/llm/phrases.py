@@ -11,16 +11,18 @@ size, however many texts there are:
    step through a trie together, word by word, and the phrases reached are
    counted. Each task sends one sum per phrase.
 
-A trie holds a bounded number of candidates; if there are more, the third step
-is repeated with the next trie. Counts are exact: buckets only decide which
-phrases are looked at.
+A trie holds a bounded number of candidates. Large collections have many more, and
+a reading for each trie would make the work grow with the square of their size.
+If more buckets than that are frequent, one reading replaces the last two steps:
+tasks send the phrases that they find together with their counts, and these are
+added up. Counts are exact: buckets only decide which phrases are looked at.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import repeat
 
@@ -41,9 +43,11 @@ TOP = 2000
 CHUNK_CHARS = 1 << 21
 BYTES_PER_BUCKET = 64
 SLICE_BITS = 16
-MAX_BITS = 24
+MAX_BITS = 26
 SLICES = "slice int, used binary, times binary"
 TRIE_PHRASES = 1 << 19
+TASK_PHRASES = 1 << 20
+PART_BITS = 10
 DIGIT_BITS = 8
 
 # Marks the end of a piece. The byte occurs in no UTF-8 text.
@@ -155,15 +159,108 @@ def frequent_buckets(docs: DataFrame, bits: int, min_count: int, longest: int, k
     return np.concatenate((known, added.reshape(lengths, -1)))
 
 
-def candidates(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
-    """lang and phrase of every run of words that may be frequent, and for each
-    lang a row with the empty phrase and the number of words in ``total``."""
+def frequent_runs(docs: DataFrame, min_count: int, longest: int) -> np.ndarray:
+    """The frequent buckets of all lengths up to ``longest``; more for larger texts."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max((size // BYTES_PER_BUCKET).bit_length(), SLICE_BITS), MAX_BITS)
     known = np.zeros((0, (1 << bits) // 8), np.uint8)
     # Single words and pairs first: they leave few longer runs to be counted.
     for reach in sorted({min(2, longest), longest}):
         known = frequent_buckets(docs, bits, min_count, reach, known)
+    return known
+
+
+def bucket_bits(known: np.ndarray) -> int:
+    return (8 * known.shape[1]).bit_length() - 1
+
+
+class Tally:
+    """Counts of phrases, which are told apart by their hashes."""
+
+    def __init__(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # by hash
+        self.phrases: list[bytes] = []
+        self.times = np.zeros(0, np.int64)
+
+    def add(self, hashes: np.ndarray, times: np.ndarray, spell: Callable[[np.ndarray], Iterable[bytes]]) -> None:
+        """``hashes`` ascend; ``spell`` gives the phrases at some of their places."""
+        at = np.searchsorted(self.hashes, hashes)
+        old = np.zeros(len(at), bool)
+        inside = at < len(self.hashes)
+        old[inside] = self.hashes[at[inside]] == hashes[inside]
+        self.times[self.ids[at[old]]] += times[old]
+        new = np.flatnonzero(~old)
+        self.ids = np.insert(self.ids, at[new], len(self.phrases) + np.arange(len(new)))
+        self.hashes = np.insert(self.hashes, at[new], hashes[new])
+        self.times = np.concatenate((self.times, times[new]))
+        self.phrases.extend(spell(new))
+
+    def lists(self) -> Iterator[tuple[int, str, bytes]]:
+        """Phrases and counts by the first bits of their hashes."""
+        part = (self.hashes >> np.uint64(64 - PART_BITS)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        for first, ids in zip(starts, np.split(self.ids, starts[1:])):
+            if len(ids):
+                phrases = b"\n".join(map(self.phrases.__getitem__, ids.tolist()))
+                yield int(part[first]), phrases.decode("utf-8", "surrogatepass"), self.times[ids].tobytes()
+
+
+def listed_counts(docs: DataFrame, known: np.ndarray, min_count: int, longest: int) -> DataFrame:
+    """lang, phrase and a, its occurrences within pieces, of all phrases that
+    occur ``min_count`` times or more, and for each lang a row with the empty
+    phrase and the number of words. The texts are read once."""
+    bits = bucket_bits(known)
+    frequent = docs.sparkSession.sparkContext.broadcast(known)
+    columns = ["part", "lang", "phrases", "times"]
+
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tallies: dict[str, Tally] = defaultdict(Tally)
+        totals: Counter = Counter()
+
+        def sent() -> pd.DataFrame:
+            rows = [(part, lang, *rest) for lang, tally in tallies.items() for part, *rest in tally.lists()]
+            tallies.clear()
+            return pd.DataFrame(rows, columns=columns)
+
+        with np.errstate(over="ignore"):
+            for lang, words in chunks(batches):
+                totals[lang] += len(words) - words.count(END)
+                for size, (hashes, _, safe) in enumerate(safe_runs(lang, words, longest, frequent.value, bits), 1):
+                    at = np.flatnonzero(safe)
+                    own, first, times = np.unique(hashes[at], return_index=True, return_counts=True)
+                    at = at[first]
+                    tallies[lang].add(own, times, lambda new: [b" ".join(words[i:i + size]) for i in at[new].tolist()])
+                if sum(len(tally.phrases) for tally in tallies.values()) >= TASK_PHRASES:
+                    yield sent()
+        yield sent()
+        rows = [(0, lang, None, np.int64(total).tobytes()) for lang, total in totals.items()]
+        yield pd.DataFrame(rows, columns=columns)
+
+    def add(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[str, Counter] = defaultdict(Counter)
+        totals: Counter = Counter()
+        for batch in batches:
+            for lang, phrases, times in zip(batch["lang"], batch["phrases"], batch["times"]):
+                times = np.frombuffer(times, np.int64).tolist()
+                if phrases is None:
+                    totals[lang] += times[0]
+                    continue
+                own = found[lang]
+                for phrase, n in zip(phrases.split("\n"), times, strict=True):
+                    own[phrase] += n
+        yield pd.DataFrame({"lang": list(totals), "phrase": "", "a": list(totals.values())})
+        for lang, own in found.items():
+            often = [(lang, phrase, n) for phrase, n in own.items() if n >= min_count]
+            yield pd.DataFrame(often, columns=["lang", "phrase", "a"])
+
+    lists = docs.mapInPandas(count, "part int, lang string, phrases string, times binary").repartition("part")
+    return lists.mapInPandas(add, "lang string, phrase string, a long")
+
+
+def candidates(docs: DataFrame, known: np.ndarray, longest: int) -> DataFrame:
+    """lang and phrase of every run of words that may be frequent, and for each
+    lang a row with the empty phrase and the number of words in ``total``."""
+    bits = bucket_bits(known)
     frequent = docs.sparkSession.sparkContext.broadcast(known)
 
     def propose(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -353,9 +450,15 @@ def mine_phrases(
     A to Z count in lower case. Null texts are empty, and a null lang is
     ``und``. Repeated rows count each; other columns are ignored."""
     docs = docs.where("text IS NOT NULL").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    proposed = stored(candidates(docs, min_count, longest).withColumn("id", F.monotonically_increasing_id()))
-    words = proposed.where("phrase = ''").select("lang", F.col("total").alias("n"))
-    counts = stored(phrase_counts(docs, proposed.where("phrase <> ''"), longest).where(F.col("a") >= min_count))
+    known = frequent_runs(docs, min_count, longest)
+    if np.bitwise_count(known).sum() > TRIE_PHRASES:
+        listed = stored(listed_counts(docs, known, min_count, longest))
+        words = listed.where("phrase = ''").select("lang", F.col("a").alias("n"))
+        counts = listed.where("phrase <> ''")
+    else:
+        proposed = stored(candidates(docs, known, longest).withColumn("id", F.monotonically_increasing_id()))
+        words = proposed.where("phrase = ''").select("lang", F.col("total").alias("n"))
+        counts = stored(phrase_counts(docs, proposed.where("phrase <> ''"), longest).where(F.col("a") >= min_count))
     spelt = F.split("phrase", " ")
     several = counts.withColumn("words", spelt).where(F.size("words") > 1)
     # A phrase inside a longer one lies in one that is a single word longer and

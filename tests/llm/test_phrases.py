@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cityscope.llm import phrases
 
@@ -70,3 +71,19 @@ def test_trie_finds_exactly_its_phrases():
     want = Counter(" ".join(w.decode() for w in text[i:i + k]) for k in range(1, 5) for i in range(len(text) - k + 1))
     got = np.pad(count[1:], (0, len(own) + 1 - len(count)))
     assert got.tolist() == [want[phrase] for _, phrase in own]
+
+
+def test_texts_are_read_equally_often_for_any_number_of_phrases(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 50)
+    monkeypatch.setattr(phrases, "TASK_PHRASES", 100)
+    rows, read = list(made_texts()), spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        read.add(1)
+        return text
+
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    docs = docs.withColumn("text", F.udf(seen, "string").asNondeterministic()("text"))
+    got = phrases.mine_phrases(docs, 5).collect()
+    assert {tuple(row) for row in got} == brute_force(rows, 5, 5, 100, 2000)
+    assert read.value <= 5 * len(rows)
