@@ -22,15 +22,30 @@ def incident_cube(incidents: DataFrame) -> DataFrame:
     """Records, incidents and neighbourhoods for each combination of year, month
     and crime type, and for each subtotal over one, two or all of them.
 
-    A flag such as all_years tells a subtotal from the rows without a value. The
-    records are added up once for each neighbourhood; all subtotals come from
-    these sums."""
-    sums = incidents.groupBy(*LEVELS, KEY).agg(F.count("*").alias("records"), F.sum("incidents_count").alias("incidents"))
-    sets = [[*kept, KEY] for size in range(len(LEVELS) + 1) for kept in combinations(LEVELS, size)]
-    by_name = sums.groupingSets([[F.col(c) for c in s] for s in sets], *LEVELS, KEY).agg(
-        *[(F.grouping(c) == 1).alias(flag) for c, flag in LEVELS.items()],
-        F.sum("records").alias("records"), F.sum("incidents").alias("incidents"),
+    A flag such as all_years tells a subtotal from the rows without a value.
+    Records and incidents of all subtotals come from the smallest groups. For the
+    neighbourhoods, each name's groups come together once, with its months as
+    bits, and all its subtotals are found there."""
+    sums = incidents.groupBy(*LEVELS).agg(F.count("*").alias("records"), F.sum("incidents_count").alias("incidents"))
+    months = (
+        incidents.where(F.col(KEY).isNotNull())
+        .groupBy(KEY, "year", "crime_type", F.expr("shiftright(month, 6)").alias("_from"))
+        .agg(F.expr("bit_or(shiftleft(1L, month & 63))").alias("_months"))
+        .repartition(KEY)
     )
-    return by_name.groupBy(*LEVELS.values(), *LEVELS).agg(
+    month = F.expr("""explode(if(_from IS NULL, array(CAST(NULL AS INT)),
+        transform(filter(sequence(0, 63), b -> getbit(_months, b) = 1), b -> _from * 64 + b)))""")
+    names = _with_subtotals(months.select(KEY, "year", "crime_type", month.alias("month"))).distinct()
+    none = {"records": F.lit(0).cast("long"), "incidents": F.lit(None).cast("long")}
+    rows = _with_subtotals(sums).withColumn(KEY, F.lit(None).cast("string")).unionByName(names.withColumns(none))
+    return rows.groupBy(*LEVELS.values(), *LEVELS).agg(
         F.sum("records").alias("records"), F.sum("incidents").alias("incidents"), F.count(KEY).alias("neighbourhoods")
     )
+
+
+def _with_subtotals(rows: DataFrame) -> DataFrame:
+    """Each row once for every subset of the levels, with NULL for the others."""
+    subsets = [kept for size in range(len(LEVELS) + 1) for kept in combinations(LEVELS, size)]
+    flags = [F.struct(*[F.lit(c not in kept).alias(flag) for c, flag in LEVELS.items()]) for kept in subsets]
+    every = rows.withColumn("_all", F.explode(F.array(*flags))).select("*", "_all.*").drop("_all")
+    return every.withColumns({c: F.when(~F.col(flag), F.col(c)) for c, flag in LEVELS.items()})

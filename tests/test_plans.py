@@ -126,3 +126,8 @@ def test_index_of_misspelt_names_is_never_broadcast(spark, root):
 
 def test_cells_around_places_are_never_broadcast(spark, root):
     assert joins_on(jobs.surrounding_crime_rate(spark, root), "cell_x#") == {"SortMergeJoin"}
+
+
+def test_cube_brings_each_name_together_once(spark, root):
+    exchanges = [line for line in plan_text(jobs.incident_cube(spark, root)).splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("neighbourhood_name#" in line and "all_years#" in line for line in exchanges)
