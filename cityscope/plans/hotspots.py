@@ -76,7 +76,8 @@ def crime_hotspots_any_spelling(
 
     The matching spellings are found among the distinct type values in a
     narrow scan of the type column, so the key's Python step sees each value
-    once. Only rows of these types are joined, summed and shuffled.
+    once. These few values go to the records, which are summed before they are
+    shuffled.
     """
     check_n(n)
     rows = filter_year_range(incidents, start_year, end_year).where(
@@ -93,7 +94,7 @@ def crime_hotspots_any_spelling(
         .where(spelling_key("crime_type", fold="lower") == target)
     )
     pooled = sum_by(
-        rows.join(spellings, on="crime_type", how="inner"),
+        rows.join(F.broadcast(spellings), on="crime_type", how="inner"),
         [KEY],
         "incidents_count",
         "total_incidents",

@@ -131,3 +131,12 @@ def test_cells_around_places_are_never_broadcast(spark, root):
 def test_cube_brings_each_name_together_once(spark, root):
     exchanges = [line for line in plan_text(jobs.incident_cube(spark, root)).splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and not any("neighbourhood_name#" in line and "all_years#" in line for line in exchanges)
+
+
+def test_spellings_go_to_the_records_of_large_tables(spark, root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        assert joins_on(jobs.crime_hotspots_any_spelling(spark, root), "crime_type#") == {"BroadcastHashJoin"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
