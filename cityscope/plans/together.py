@@ -21,9 +21,13 @@ def peaks(incidents: DataFrame, start_year: int, end_year: int) -> DataFrame:
     rows = filter_year_range(incidents, start_year, end_year).where(
         F.col(KEY).isNotNull() & F.col("crime_type").isNotNull() & F.col("month").between(1, 12)
     )
-    at = ((F.col("year") - start_year) * 12 + F.col("month") - 1).cast("int")
-    exact = F.coalesce(F.sum("incidents_count"), F.lit(0)).cast("decimal(18,0)")
-    series = rows.groupBy(KEY, "crime_type", at.alias("at")).agg(exact.alias("total")).groupBy(KEY, "crime_type").agg(
+    by_month = [F.sum(F.when(F.col("month") == m, F.col("incidents_count"))) for m in range(1, 13)]
+    years = rows.groupBy(KEY, "crime_type", "year").agg(F.array(*by_month).alias("months"))
+    # All later groups lie within a neighbourhood, so its years move only once.
+    totals = years.repartition(KEY).select(KEY, "crime_type", "year", F.posexplode("months").alias("_month", "total"))
+    at = ((F.col("year") - start_year) * 12 + F.col("_month")).cast("int")
+    exact = F.col("total").cast("decimal(18,0)")
+    series = totals.where("total IS NOT NULL").select(KEY, "crime_type", at.alias("at"), exact.alias("total")).groupBy(KEY, "crime_type").agg(
         F.collect_list(F.struct("at", "total")).alias("series"),  # at most one for each month
         F.sum("total").cast("decimal(18,0)").alias("sum"),
         F.sum(F.col("total") * F.col("total")).cast("decimal(34,0)").alias("squares"),
@@ -49,7 +53,7 @@ def types_rising_together(incidents: DataFrame, start_year: int, end_year: int,
     neighbourhoods and months with a peak, how often they do, and how many times
     as often as if they were independent."""
     shared_folder(incidents.sparkSession)
-    cases = peaks(incidents, start_year, end_year).groupBy(KEY, "at").agg(F.collect_set("crime_type").alias("items")).checkpoint()
+    cases = peaks(incidents, start_year, end_year).groupBy(KEY, "at").agg(F.collect_set("crime_type").alias("items")).select("items").checkpoint()
     n = cases.count()
     # Slightly less, since the share is rounded up to whole cases inside.
     found = FPGrowth(minSupport=min_share * (1 - 1e-9), minConfidence=1.0).fit(cases).freqItemsets.checkpoint()

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from cityscope import jobs
+from cityscope.plans.together import peaks
 
 
 def build(spark, root, name):
@@ -140,3 +141,8 @@ def test_spellings_go_to_the_records_of_large_tables(spark, root):
         assert joins_on(jobs.crime_hotspots_any_spelling(spark, root), "crime_type#") == {"BroadcastHashJoin"}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_peaks_of_a_neighbourhood_stay_together(spark, root):
+    found = peaks(jobs.read_incidents(spark, root), 2009, 2024).groupBy("neighbourhood_name", "at").count()
+    assert plan_text(found).count("Exchange hashpartitioning") == 2
