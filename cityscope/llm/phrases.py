@@ -248,7 +248,7 @@ def listed_counts(docs: DataFrame, known: np.ndarray, min_count: int, longest: i
                 own = found[lang]
                 for phrase, n in zip(phrases.split("\n"), times, strict=True):
                     own[phrase] += n
-        yield pd.DataFrame({"lang": list(totals), "phrase": "", "a": list(totals.values())})
+        yield pd.DataFrame([(lang, "", total) for lang, total in totals.items()], columns=["lang", "phrase", "a"])
         for lang, own in found.items():
             often = [(lang, phrase, n) for phrase, n in own.items() if n >= min_count]
             yield pd.DataFrame(often, columns=["lang", "phrase", "a"])

@@ -84,6 +84,10 @@ def test_texts_are_read_equally_often_for_any_number_of_phrases(spark, monkeypat
 
     docs = spark.createDataFrame(rows, "text string, lang string")
     docs = docs.withColumn("text", F.udf(seen, "string").asNondeterministic()("text"))
-    got = phrases.mine_phrases(docs, 5).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # some tasks get no sums
+    try:
+        got = phrases.mine_phrases(docs, 5).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert {tuple(row) for row in got} == brute_force(rows, 5, 5, 100, 2000)
     assert read.value <= 5 * len(rows)
