@@ -18,7 +18,7 @@ from cityscope.session import build_session
 from cityscope.sinks import save_run
 
 _HELPERS = {
-    "read_input", "read_incidents", "read_population", "read_coordinates", "ingest_database", "ingest_table", "read_stored",
+    "read_input", "read_incidents", "read_population", "read_coordinates", "read_deliveries", "ingest_database", "ingest_table", "read_stored",
 }
 
 
