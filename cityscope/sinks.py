@@ -68,6 +68,13 @@ def restore_folder(spark: SparkSession, target: str) -> None:
                 rename_new(spark, status.getPath().toString(), target)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove ``folder`` if it exists. Only for folders that the caller has made."""
+    fs, path = _fs(spark, folder)
+    if fs.exists(path):
+        fs.delete(path, True)
+
+
 def existing_runs(spark: SparkSession, root: str, report: str) -> list[int]:
     """Run numbers of ``report`` under ``root`` that are stored or claimed."""
     numbers = set()
@@ -94,7 +101,6 @@ def save_run(df: DataFrame, root: str, report: str, format: str = "parquet") ->
     """Store ``df`` as a new numbered run of ``report`` and return its path."""
     spark = df.sparkSession
     staging = f"{root}/{report}/_staging-{uuid.uuid4().hex}"
-    fs, staging_path = _fs(spark, staging)
     try:
         df.write.format(format).mode("errorifexists").save(staging)
         while True:
@@ -104,8 +110,7 @@ def save_run(df: DataFrame, root: str, report: str, format: str = "parquet") ->
                 return final
     finally:
         # Only this call's own staging directory is ever removed.
-        if fs.exists(staging_path):
-            fs.delete(staging_path, True)
+        remove_folder(spark, staging)
 
 
 def read_run(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:

@@ -4,12 +4,14 @@ import os
 import sqlite3
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from cityscope import jobs
 from cityscope.schemas import COORDINATES, CRIME_INCIDENTS, POPULATION, TABLE_SCHEMAS
 from cityscope.sinks import existing_runs, read_run, restore_folder, save_run
+from cityscope.sources import ingest
 from cityscope.sources.database import ingest_database_file, read_database_table
 from cityscope.sources.ingest import ingest_table
 from cityscope.sources.tables import SchemaMismatch, scan_table
@@ -279,3 +281,40 @@ def test_sqlite_fraction_in_an_integer_column_fails_and_names_are_escaped(spark,
     table = read_database_table(spark, f"{scratch}/a#b.db", "population")
     with pytest.raises(Exception, match="3.7"):
         table.collect()
+
+
+def test_partitioned_ingest_moves_no_rows_between_tasks(spark, scratch, monkeypatch):
+    rows = [("A", 2015 + i % 4, 1, "Assault", i) for i in range(400)]
+    spark.createDataFrame(rows, CRIME_INCIDENTS).repartition(8).write.parquet(f"{scratch}/source")
+    plans = []
+    write = DataFrameWriter.parquet
+
+    def recorded(self, path, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    stored = ingest_table(spark, "crime_incidents", f"{scratch}/source", f"{scratch}/stored")
+    assert plans and not [p for p in plans if "Exchange" in p]
+    assert rows_of(stored) == sorted(rows, key=repr)
+    assert sorted(os.listdir(scratch)) == ["source", "stored"]
+
+
+def test_large_years_take_several_ordered_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "FILE_ROWS", 50)
+    monkeypatch.setattr(ingest, "MERGED_AT_ONCE", 2)
+    years = [2015] * 200 + [2016] * 20 + [None] * 5 + [-1]
+    rows = [("A", year, 1, "ABC"[i % 3], i) for i, year in enumerate(years)]
+    spark.createDataFrame(rows, CRIME_INCIDENTS).repartition(8).write.parquet(f"{scratch}/source")
+    stored = ingest_table(spark, "crime_incidents", f"{scratch}/source", f"{scratch}/stored")
+    assert rows_of(stored) == sorted(rows, key=repr)
+    files = {
+        d: [f"{scratch}/stored/{d}/{f}" for f in os.listdir(f"{scratch}/stored/{d}") if f.endswith(".parquet")]
+        for d in os.listdir(f"{scratch}/stored") if d.startswith("year=")
+    }
+    counts = {d: len(names) for d, names in files.items()}
+    assert 1 < counts.pop("year=2015") <= 4
+    assert counts == {"year=2016": 1, "year=-1": 1, "year=__HIVE_DEFAULT_PARTITION__": 1}
+    for name in sum(files.values(), []):
+        types = [r.crime_type for r in spark.read.parquet(name).coalesce(1).collect()]
+        assert types == sorted(types)
