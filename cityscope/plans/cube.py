Incident cube: keep months as bits until each name's subtotals are found

Symptom: incident_cube spills in the stage that finds each name's subtotals, and spends most of its time there.
Evidence: that stage held a row for each name, month and subtotal. On 252 million records (0.9 GB, 6 cores, 5.4 GB heap) 79 of its 110 tasks spilled 6,751 MB before the run was stopped at 900 s, and a task held up to 1,002 MB.
Fix: the subtotals over years and types are found with up to sixteen months as bits of one row; months become rows only when names are counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3945 -> 1164 s, shuffle 5.87 -> 5.87 GB, spill 11.93 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 104 -> 24 s, peak JVM execution memory of a task 3012 -> 906 MB; at 6 GB of input CPU 22146 -> 5896 s, shuffle 36.07 -> 36.08 GB, spill 74.43 -> 0.00 GB, read 7.51 -> 7.51 GB, longest task 114 -> 17 s, peak JVM execution memory of a task 3012 -> 906 MB; with hot keys, at 1 GB of input CPU 3233 -> 1230 s, shuffle 5.24 -> 5.24 GB, spill 11.24 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 97 -> 26 s, peak JVM execution memory of a task 3541 -> 940 MB.

@@ -24,28 +24,35 @@ def incident_cube(incidents: DataFrame) -> DataFrame:
 
     A flag such as all_years tells a subtotal from the rows without a value.
     Records and incidents of all subtotals come from the smallest groups. For the
-    neighbourhoods, each name's groups come together once, with its months as
-    bits, and all its subtotals are found there."""
+    neighbourhoods, each name's groups come together once, and its months stay
+    bits until its subtotals over years and types are found."""
     sums = incidents.groupBy(*LEVELS).agg(F.count("*").alias("records"), F.sum("incidents_count").alias("incidents"))
+    # Sixteen months share a row. Records of months beyond 0 to 15 also count in the row from 0, without a bit there,
+    # so each name has exactly one row from 0 in a group, which stands for the subtotal over all months.
     months = (
         incidents.where(F.col(KEY).isNotNull())
-        .groupBy(KEY, "year", "crime_type", F.expr("shiftright(month, 6)").alias("_from"))
-        .agg(F.expr("bit_or(shiftleft(1L, month & 63))").alias("_months"))
+        .withColumn("_from", F.expr("explode(if(month BETWEEN 0 AND 15, array(0), array(0, shiftright(month, 4))))"))
+        .groupBy(KEY, "year", "crime_type", "_from")
+        .agg(F.expr("bit_or(if(_from <=> shiftright(month, 4), shiftleft(1, month & 15), 0))").alias("_months"))
         .repartition(KEY)
     )
-    month = F.expr("""explode(if(_from IS NULL, array(CAST(NULL AS INT)),
-        transform(filter(sequence(0, 63), b -> getbit(_months, b) = 1), b -> _from * 64 + b)))""")
-    names = _with_subtotals(months.select(KEY, "year", "crime_type", month.alias("month"))).distinct()
+    groups = [KEY, "all_years", "all_types", "year", "crime_type"]
+    names = (
+        _with_subtotals(months, "year", "crime_type").groupBy(*groups, "_from").agg(F.bit_or("_months").alias("_months"))
+        .withColumn("_bit", F.expr("explode(sequence(-1, 15))"))  # -1: all months
+        .where("CASE WHEN _bit = -1 THEN _from = 0 WHEN _from IS NULL THEN _bit = 0 ELSE getbit(_months, _bit) = 1 END")
+        .select(*groups, F.expr("_bit = -1").alias("all_months"), F.expr("if(_bit = -1, NULL, _from * 16 + _bit)").alias("month"))
+    )
     none = {"records": F.lit(0).cast("long"), "incidents": F.lit(None).cast("long")}
-    rows = _with_subtotals(sums).withColumn(KEY, F.lit(None).cast("string")).unionByName(names.withColumns(none))
+    rows = _with_subtotals(sums, *LEVELS).withColumn(KEY, F.lit(None).cast("string")).unionByName(names.withColumns(none))
     return rows.groupBy(*LEVELS.values(), *LEVELS).agg(
         F.sum("records").alias("records"), F.sum("incidents").alias("incidents"), F.count(KEY).alias("neighbourhoods")
     )
 
 
-def _with_subtotals(rows: DataFrame) -> DataFrame:
+def _with_subtotals(rows: DataFrame, *levels: str) -> DataFrame:
     """Each row once for every subset of the levels, with NULL for the others."""
-    subsets = [kept for size in range(len(LEVELS) + 1) for kept in combinations(LEVELS, size)]
-    flags = [F.struct(*[F.lit(c not in kept).alias(flag) for c, flag in LEVELS.items()]) for kept in subsets]
+    subsets = [kept for size in range(len(levels) + 1) for kept in combinations(levels, size)]
+    flags = [F.struct(*[F.lit(c not in kept).alias(LEVELS[c]) for c in levels]) for kept in subsets]
     every = rows.withColumn("_all", F.explode(F.array(*flags))).select("*", "_all.*").drop("_all")
-    return every.withColumns({c: F.when(~F.col(flag), F.col(c)) for c, flag in LEVELS.items()})
+    return every.withColumns({c: F.when(~F.col(LEVELS[c]), F.col(c)) for c in levels})

@@ -134,6 +134,13 @@ def test_cube_brings_each_name_together_once(spark, root):
     assert exchanges and not any("neighbourhood_name#" in line and "all_years#" in line for line in exchanges)
 
 
+def test_cube_holds_no_row_for_each_month_of_a_name(spark, root):
+    lines = plan_text(jobs.incident_cube(spark, root)).splitlines()
+    keys = [line.split("], functions=")[0] for line in lines if "HashAggregate(keys=" in line]
+    by_name = [k for k in keys if "neighbourhood_name#" in k]
+    assert by_name and not any("month#" in k for k in by_name)
+
+
 def test_spellings_go_to_the_records_of_large_tables(spark, root):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
