@@ -79,7 +79,10 @@ def _write_partitioned(
         with _settings(spark, maxConcurrentOutputFileWriters="100"):
             df.write.option("maxRecordsPerFile", FILE_ROWS).partitionBy(*partition_by).parquet(pieces)
         written = read_stored(spark, pieces, schema)
-        values = written.groupBy(*partition_by).agg(F.count("*").alias("n_rows")).collect()
+        # Parquet's second reader takes row counts from the files' footers and reads no rows for them.
+        with _settings(spark, sources_useV1SourceList="", parquet_aggregatePushdown="true"):
+            counted = read_stored(spark, pieces, schema).groupBy(*partition_by).agg(F.count("*").alias("n_rows"))
+            values = counted.collect()
         with _settings(spark, files_maxPartitionBytes="16m"):
             for start in range(0, max(len(values), 1), MERGED_AT_ONCE):
                 merged = written.limit(0)

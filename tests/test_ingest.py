@@ -318,3 +318,21 @@ def test_large_years_take_several_ordered_files(spark, scratch, monkeypatch):
     for name in sum(files.values(), []):
         types = [r.crime_type for r in spark.read.parquet(name).coalesce(1).collect()]
         assert types == sorted(types)
+
+
+def test_written_rows_are_counted_without_reading_them(spark, scratch, monkeypatch):
+    spark.createDataFrame(ODD_RECORDS, CRIME_INCIDENTS).write.parquet(f"{scratch}/source")
+    plans = []
+    frame = type(spark.range(0))
+    collect = frame.collect
+
+    def recorded(self):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return collect(self)
+
+    monkeypatch.setattr(frame, "collect", recorded)
+    before = spark.conf.get("spark.sql.sources.useV1SourceList")
+    stored = ingest_table(spark, "crime_incidents", f"{scratch}/source", f"{scratch}/stored")
+    assert len(plans) == 1 and "PushedAggregation: [COUNT(*)]" in plans[0]
+    assert spark.conf.get("spark.sql.sources.useV1SourceList") == before
+    assert rows_of(stored) == sorted(ODD_RECORDS, key=repr)
